@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import analytics, purchases as purch
+from cartwise.operators import analytics, catalog, neighbors, purchases as purch
 from cartwise.sources.tables import Shop
 
 
@@ -111,3 +111,77 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return analytics.cold_start_report(shop.customers, shop.products, shop.purchases,
                                        shop.customer_embeddings, shop.product_embeddings)
+
+
+# ------------------------------------------------------------------- lookups
+# Id sets come from the purchase feed: the products and customers the newest
+# purchases touch are the ones a page or a refresh needs.
+
+def list_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.list_products(Shop(spark, data_dir).products, category="Electronics")
+
+
+def products_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.products_by_id(shop.products, catalog.requested_ids(shop.purchase_feed, "product_id"))
+
+
+def customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.customers_by_id(shop.customers, catalog.requested_ids(shop.purchase_feed, "customer_id"))
+
+
+def product_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.product_embedding_lookup(shop.product_embeddings,
+                                            catalog.requested_ids(shop.purchase_feed, "product_id"))
+
+
+def customer_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.customer_embedding_lookup(shop.customer_embeddings,
+                                             catalog.requested_ids(shop.purchase_feed, "customer_id"))
+
+
+def product_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.product_text(Shop(spark, data_dir).products)
+
+
+def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.purchase_history(shop.purchases, shop.products)
+
+
+def purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.purchased_products(shop.purchases, shop.products)
+
+
+def purchase_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return catalog.purchase_embeddings(shop.purchases, shop.product_embeddings)
+
+
+# -------------------------------------------------------- neighbour searches
+
+def customer_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.customer_knn(Shop(spark, data_dir).customer_embeddings)
+
+
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.similar_customers(Shop(spark, data_dir).customer_embeddings)
+
+
+def product_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return neighbors.product_knn(shop.customer_embeddings, shop.product_embeddings, shop.purchases)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return neighbors.similar_products(shop.product_embeddings, shop.products)
+
+
+def neighbor_product_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return neighbors.neighbor_product_quantities(shop.customer_embeddings, shop.purchases)

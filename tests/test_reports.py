@@ -3,6 +3,7 @@
 import pytest
 
 from cartwise.operators import analytics as A
+from cartwise.operators import catalog as C
 from cartwise.operators import purchases as P
 from cartwise.plans import jobs
 from oracle import assert_same, duck
@@ -29,6 +30,15 @@ CASES = [
     (jobs.embedding_counts, A.EMBEDDING_COUNTS_SQL),
     (jobs.dataset_metrics, A.DATASET_METRICS_SQL),
     (jobs.cold_start_report, A.COLD_START_REPORT_SQL),
+    (jobs.list_products, C.LIST_PRODUCTS_SQL),
+    (jobs.products_by_id, C.PRODUCTS_BY_ID_SQL),
+    (jobs.customers_by_id, C.CUSTOMERS_BY_ID_SQL),
+    (jobs.product_embedding_lookup, C.PRODUCT_EMBEDDING_LOOKUP_SQL),
+    (jobs.customer_embedding_lookup, C.CUSTOMER_EMBEDDING_LOOKUP_SQL),
+    (jobs.product_text, C.PRODUCT_TEXT_SQL),
+    (jobs.purchase_history, C.PURCHASE_HISTORY_SQL),
+    (jobs.purchased_products, C.PURCHASED_PRODUCTS_SQL),
+    (jobs.purchase_embeddings, C.PURCHASE_EMBEDDINGS_SQL),
 ]
 
 
