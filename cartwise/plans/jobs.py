@@ -9,8 +9,9 @@ operator; call the operators directly for other settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwise.operators import analytics, catalog, neighbors, purchases as purch
+from cartwise.operators import analytics, catalog, neighbors, recommend, purchases as purch
 from cartwise.sources.tables import Shop
 
 
@@ -185,3 +186,73 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_product_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return neighbors.neighbor_product_quantities(shop.customer_embeddings, shop.purchases)
+
+
+# ------------------------------------------------------------- recommenders
+
+def _tables(spark: SparkSession, data_dir: str, materialize: bool = False) -> recommend.ScoreTables:
+    shop = Shop(spark, data_dir)
+    return recommend.ScoreTables(shop.customers, shop.customer_embeddings, shop.purchases,
+                                 shop.product_embeddings, shop.products, materialize=materialize)
+
+
+def cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return recommend.cf_scores(shop.customer_embeddings, shop.purchases)
+
+
+def exclude_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates: every customer paired with the ten best sellers."""
+    shop = Shop(spark, data_dir)
+    pop = recommend.popular_list(shop.purchases, 10)
+    candidates = recommend.for_each_customer(shop.customers, pop, 10, F.lit(0.0))
+    return recommend.exclude_purchased(candidates.select("customer_id", "product_id"), shop.purchases)
+
+
+def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    scores = recommend.cf_scores(shop.customer_embeddings, shop.purchases)
+    return recommend.popular_fallback(shop.customers, scores, shop.purchases)
+
+
+def popular_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    scores = recommend.cf_scores(shop.customer_embeddings, shop.purchases)
+    return recommend.popular_backfill(scores, shop.purchases)
+
+
+def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return recommend.recommend_popular(shop.customers, shop.purchases)
+
+
+def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriches the best-seller lists, standing in for any recommendation table."""
+    shop = Shop(spark, data_dir)
+    return recommend.enrich_recommendations(recommend.recommend_popular(shop.customers, shop.purchases),
+                                            shop.products)
+
+
+def recommend_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).cf_lists(5)
+
+
+def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).content_lists(5)
+
+
+def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_hybrid(_tables(spark, data_dir))
+
+
+def recommend_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entry point with its defaults: hybrid lists of five."""
+    return recommend.recommend(_tables(spark, data_dir))
+
+
+def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.compare_strategies(_tables(spark, data_dir, materialize=True))
+
+
+def product_page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_page_recommendations(_tables(spark, data_dir))

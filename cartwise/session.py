@@ -65,3 +65,13 @@ def local_path(path: str) -> str:
             path = path[1:]
     return path
 
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a costly intermediate is read several times; a lost executor
+    then rereads the files instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
