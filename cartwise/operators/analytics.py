@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.frames import side_by_side
 from cartwise.functions.money import MONEY, mean_money, monthly_rate
 from cartwise.functions.ranking import global_top_k
 from cartwise.functions.times import DEFAULT_AS_OF, minus_days, ntz
@@ -22,14 +23,6 @@ SEGMENTS = ("Heavy (15+)", "Regular (5-14)", "Light (2-4)", "One-time (1)")
 NO_PURCHASE_SEGMENT = "None (0)"
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates side by side."""
-    out = frames[0].withColumn("_one", F.lit(1))
-    for frame in frames[1:]:
-        out = out.join(frame.withColumn("_one", F.lit(1)), "_one")
-    return out.drop("_one")
-
-
 # ---------------------------------------------------------------- popularity
 
 def product_purchase_counts(purchases: DataFrame) -> DataFrame:
@@ -260,7 +253,7 @@ def matrix_stats(purchases: DataFrame) -> DataFrame:
 def embedding_counts(product_embeddings: DataFrame, customer_embeddings: DataFrame,
                      model_versions: DataFrame) -> DataFrame:
     """Row counts of the stored vector tables and the model registry."""
-    return _one_row(product_embeddings.agg(F.count(F.lit(1)).alias("product_embeddings")),
+    return side_by_side(product_embeddings.agg(F.count(F.lit(1)).alias("product_embeddings")),
                     customer_embeddings.agg(F.count(F.lit(1)).alias("customer_embeddings")),
                     model_versions.agg(F.count(F.lit(1)).alias("model_versions")))
 
@@ -276,7 +269,7 @@ def dataset_metrics(products: DataFrame, customers: DataFrame, purchases: DataFr
     avg = F.when(n_cust > 0, F.round(F.col("total_purchases").cast("decimal(38,18)")
                                      / F.when(n_cust > 0, n_cust).otherwise(1).cast("decimal(20,0)"), 2)
                  ).otherwise(F.lit(0)).cast(MONEY)
-    return (_one_row(products.agg(F.count(F.lit(1)).alias("total_products")),
+    return (side_by_side(products.agg(F.count(F.lit(1)).alias("total_products")),
                      customers.agg(F.count(F.lit(1)).alias("total_customers")),
                      distinct_purchases(purchases).agg(F.count(F.lit(1)).alias("total_purchases")),
                      _matrix_counts(purchases),
@@ -299,7 +292,7 @@ def cold_start_report(customers: DataFrame, products: DataFrame, purchases: Data
     def count_anti(left: DataFrame, right: DataFrame, key: str, name: str) -> DataFrame:
         return left.join(right, key, "left_anti").agg(F.count(F.lit(1)).alias(name))
 
-    return _one_row(count_anti(cust_ids, buyers, "customer_id", "customers_without_purchases"),
+    return side_by_side(count_anti(cust_ids, buyers, "customer_id", "customers_without_purchases"),
                     count_anti(cust_ids, cust_vec, "customer_id", "customers_without_vector"),
                     count_anti(prod_ids, sold, "product_id", "products_unsold"),
                     count_anti(prod_ids, prod_vec, "product_id", "products_without_vector"),

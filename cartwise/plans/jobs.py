@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import analytics, catalog, neighbors, recommend, purchases as purch
+from cartwise.operators import (analytics, catalog, customer_vectors, neighbors, purchases as purch, recommend,
+                                 text_vectors)
 from cartwise.sources.tables import Shop
 
 
@@ -256,3 +257,32 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_page_recommendations(_tables(spark, data_dir))
+
+
+# ------------------------------------------------------------------- vectors
+
+def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_vectors.product_terms(Shop(spark, data_dir).products)
+
+
+def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_vectors.tfidf_vocabulary(Shop(spark, data_dir).products)
+
+
+def product_tfidf_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of a training that is not registered yet, so no version is stamped."""
+    return text_vectors.product_tfidf_embeddings(Shop(spark, data_dir).products)
+
+
+def purchase_embeddings_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_vectors.purchase_embeddings_cf(Shop(spark, data_dir).purchases)
+
+
+def preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return customer_vectors.preference_embeddings(shop.purchases, shop.product_embeddings)
+
+
+def recency_weighted_preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return customer_vectors.recency_weighted_preference_embeddings(shop.purchases, shop.product_embeddings)
