@@ -8,12 +8,16 @@ operator; call the operators directly for other settings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import (analytics, catalog, customer_vectors, neighbors, purchases as purch, recommend,
                                  text_vectors)
+from cartwise.session import new_run_dir
 from cartwise.sources.tables import Shop
+from cartwise.streaming import feed
 
 
 # ------------------------------------------------------------ purchase tables
@@ -286,3 +290,42 @@ def preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_weighted_preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return customer_vectors.recency_weighted_preference_embeddings(shop.purchases, shop.product_embeddings)
+
+
+# ------------------------------------------------------------ purchase feed
+
+def _feed_pipeline(spark: SparkSession, data_dir: str, job: str, follow: tuple[str, ...]) -> feed.FeedPipeline:
+    shop = Shop(spark, data_dir)
+    pipeline = feed.FeedPipeline(spark, new_run_dir(spark, job), shop.purchases, shop.customers, shop.products,
+                                 shop.product_embeddings, shop.customer_embeddings, follow=follow)
+    pipeline.run(data_dir, pattern="purchase_feed.parquet")
+    return pipeline
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return feed.feed_quality_report(feed.read_feed(spark, data_dir, "purchase_feed.parquet"), shop.purchases,
+                                    shop.customers, shop.products)
+
+
+def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed_pipeline(spark, data_dir, "stream_purchase_ingest", ()).purchases_after()
+
+
+def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed_pipeline(spark, data_dir, "stream_customer_features", ("features",)).features_after()
+
+
+def stream_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analytics at the end of the feed (2026-01-01) from the stream-kept features."""
+    features = stream_customer_features(spark, data_dir)
+    return analytics.analytics_from_features(Shop(spark, data_dir).customers, features,
+                                             dt.datetime(2026, 1, 1))
+
+
+def stream_customer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed_pipeline(spark, data_dir, "stream_customer_embeddings", ("vectors",)).customer_embeddings_after()
+
+
+def stream_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed_pipeline(spark, data_dir, "stream_popular_products", ("counts",)).popular_after()
