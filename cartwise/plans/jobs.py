@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import (analytics, catalog, customer_vectors, neighbors, purchases as purch, recommend,
-                                 text_vectors)
+from cartwise.operators import (analytics, catalog, customer_vectors, neighbors, purchases as purch, quality,
+                                 recommend, text_vectors)
+from cartwise.plans import maintenance
 from cartwise.session import new_run_dir
+from cartwise.sources.schemas import PRIMARY_KEYS
+from cartwise.sources.store import Store
 from cartwise.sources.tables import Shop
 from cartwise.streaming import feed
 
@@ -329,3 +332,87 @@ def stream_customer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_pipeline(spark, data_dir, "stream_popular_products", ("counts",)).popular_after()
+
+
+# ------------------------------------------------------ maintenance jobs
+# Each run writes into a fresh store below the shared checkpoint folder.
+
+def _store(spark: SparkSession, job: str) -> Store:
+    return Store(spark, new_run_dir(spark, job))
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return maintenance.rebuild_customer_features(_store(spark, "customer_features"), shop.customers, shop.products,
+                                                 shop.purchases, dt.datetime(2025, 10, 1))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return quality.constraint_violations({name: shop.table(name) for name in PRIMARY_KEYS})
+
+
+def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return maintenance.ingest_snapshot(_store(spark, "ingest_snapshot"), shop.products, shop.customers,
+                                       shop.purchases)
+
+
+def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes the accounts marked inactive (NULL is not inactive)."""
+    shop = Shop(spark, data_dir)
+    keys = shop.customers.where(F.col("is_active") == F.lit(False)).select("customer_id")
+    return maintenance.cascade_delete_customers(_store(spark, "cascade_delete_customers"), keys, shop.customers,
+                                                shop.purchases, shop.customer_embeddings)
+
+
+def cascade_delete_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes model version 3 and its vectors."""
+    shop = Shop(spark, data_dir)
+    return maintenance.cascade_delete_model_version(_store(spark, "cascade_delete_model_version"), 3,
+                                                    shop.model_versions, shop.product_embeddings,
+                                                    shop.customer_embeddings)
+
+
+def upsert_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    version = maintenance.next_version(shop.model_versions)
+    return maintenance.upsert_product_embeddings(_store(spark, "upsert_product_embeddings"),
+                                                 shop.product_embeddings,
+                                                 text_vectors.product_tfidf_embeddings(shop.products), version)
+
+
+def upsert_customer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    version = maintenance.next_version(shop.model_versions)
+    new = maintenance.preference_for_upsert(shop.purchases, shop.product_embeddings)
+    return maintenance.upsert_customer_embeddings(_store(spark, "upsert_customer_embeddings"),
+                                                  shop.customer_embeddings, new, version)
+
+
+def log_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers a version with the interaction-matrix figures as its metrics."""
+    shop = Shop(spark, data_dir)
+    return maintenance.log_model_version(_store(spark, "log_model_version"), shop.model_versions,
+                                         "hybrid_recommender", 128, {"test": "param"},
+                                         analytics.matrix_stats(shop.purchases))
+
+
+def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return maintenance.retrain_models(_store(spark, "retrain_models"), shop.products, shop.purchases,
+                                      shop.model_versions)
+
+
+def materialize_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills an empty store with hybrid lists of five."""
+    return maintenance.materialize_recommendations(_store(spark, "materialize_recommendations"),
+                                                   _tables(spark, data_dir))
+
+
+def invalidate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores best-seller lists, then drops those of the customers in the purchase feed."""
+    shop = Shop(spark, data_dir)
+    store = _store(spark, "invalidate_recommendations")
+    maintenance.materialize_recommendations(store, _tables(spark, data_dir), "popular", 5)
+    return maintenance.invalidate_recommendations(store, catalog.requested_ids(shop.purchase_feed, "customer_id"))
