@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import (analytics, catalog, customer_vectors, neighbors, purchases as purch, quality,
-                                 recommend, text_vectors)
+from cartwise.operators import (analytics, catalog, customer_vectors, evaluation, neighbors, purchases as purch,
+                                 quality, recommend, text_vectors)
 from cartwise.plans import maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -416,3 +416,30 @@ def invalidate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "invalidate_recommendations")
     maintenance.materialize_recommendations(store, _tables(spark, data_dir), "popular", 5)
     return maintenance.invalidate_recommendations(store, catalog.requested_ids(shop.purchase_feed, "customer_id"))
+
+
+# ------------------------------------------------------------- evaluation
+
+def _accepted_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return feed.accepted_new_purchases(feed.read_feed(spark, data_dir, "purchase_feed.parquet"), shop.purchases,
+                                       shop.customers, shop.products)
+
+
+def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    history = evaluation.purchases_with_new(shop.purchases, _accepted_new(spark, data_dir))
+    return evaluation.retrain_signal(shop.model_versions, history)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-seller lists of five, scored against the purchases that arrived after the snapshot."""
+    lists = _tables(spark, data_dir).lists("popular", 5)
+    return evaluation.evaluate_recommendations(lists, _accepted_new(spark, data_dir), "popular", 5)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the collaborative lists of five."""
+    shop = Shop(spark, data_dir)
+    lists = _tables(spark, data_dir).lists("cf", 5)
+    return evaluation.recommendation_coverage(lists, shop.customers, shop.products, shop.purchases, "cf", 5)
