@@ -105,6 +105,32 @@ def _topk_kernel(query_cols: list[str], item_col: str, k: int, self_col: str | N
     return kernel
 
 
+def block_search(left: DataFrame, right: DataFrame, keys: Sequence[str], k: int, query_cols: Sequence[str],
+                 item_col: str, item_type: T.DataType, self_col: str | None = None, has_skip: bool = False,
+                 merge: bool = True) -> DataFrame:
+    """Top-``k`` nearest items per query within each group of ``keys``, merged per query.
+
+    ``left`` has ``keys``, ``query_cols``, ``_vec`` (and ``_skip`` when
+    ``has_skip``); ``right`` has ``keys``, ``item_col`` and ``_vec``.  A query
+    that meets several groups gets its groups' lists merged by a per-query
+    window unless ``merge`` is off (one group per query): then the kernel's own
+    ranks are final.
+    """
+    query_cols = list(query_cols)
+    fields = [left.schema[col] for col in query_cols] + [
+        T.StructField(item_col, item_type), T.StructField("distance", T.DoubleType())]
+    if not merge:
+        fields.append(T.StructField("rank", T.IntegerType()))
+    kernel = _topk_kernel(query_cols, item_col, int(k), self_col, has_skip, not merge)
+    if not has_skip:
+        left = left.withColumn("_skip", F.lit(None).cast(T.ArrayType(item_type)))
+    result = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+              .applyInPandas(kernel, T.StructType(fields)))
+    if not merge:
+        return result
+    return top_k(result, query_cols, [F.round("distance", TIE_DIGITS), F.col(item_col)], int(k))
+
+
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[str], item_col: str,
             skip: DataFrame | None = None, skip_cols: Sequence[str] = (), self_col: str | None = None,
             block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -131,20 +157,8 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
                  .withColumn("_cb", _block_of([item_col], n_cb))
                  .groupBy(*skip_cols, "_cb").agg(F.collect_set(item_col).alias("_skip")))
         q = q.join(skips, skip_cols + ["_cb"], "left")
-    else:
-        q = q.withColumn("_skip", F.lit(None).cast(T.ArrayType(corpus.schema[item_col].dataType)))
-    fields = [queries.schema[col] for col in query_cols] + [
-        T.StructField(item_col, corpus.schema[item_col].dataType), T.StructField("distance", T.DoubleType())]
-    single = n_cb == 1
-    if single:
-        fields.append(T.StructField("rank", T.IntegerType()))
-    kernel = _topk_kernel(query_cols, item_col, int(k), self_col, skip is not None, single)
-    keys = ["_qb", "_cb", "_dim"]
-    result = (q.groupBy(*keys).cogroup(c.groupBy(*keys))
-              .applyInPandas(kernel, T.StructType(fields)))
-    if single:
-        return result
-    return top_k(result, query_cols, [F.round("distance", TIE_DIGITS), F.col(item_col)], int(k))
+    return block_search(q, c, ["_qb", "_cb", "_dim"], k, query_cols, item_col, corpus.schema[item_col].dataType,
+                        self_col, skip is not None, merge=n_cb > 1)
 
 
 def as_vec(embedding: str = "embedding") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import (analytics, catalog, customer_vectors, evaluation, neighbors, purchases as purch,
-                                 quality, recommend, text_vectors)
+                                 ivf, quality, recommend, text_vectors)
 from cartwise.plans import maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -443,3 +443,19 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     lists = _tables(spark, data_dir).lists("cf", 5)
     return evaluation.recommendation_coverage(lists, shop.customers, shop.products, shop.purchases, "cf", 5)
+
+
+# --------------------------------------------------------------- IVF index
+
+def ivf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ivf.ivf_index_build(Shop(spark, data_dir).product_embeddings)
+
+
+def ivf_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest products per product, probing the ten nearest of 100 lists."""
+    return ivf.ivf_knn(Shop(spark, data_dir).product_embeddings, probes=10)
+
+
+def ivf_customer_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty nearest customers per customer, probing the ten nearest of 100 lists."""
+    return ivf.ivf_customer_knn(Shop(spark, data_dir).customer_embeddings, probes=10)
