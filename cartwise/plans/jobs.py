@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import (analytics, catalog, customer_vectors, evaluation, neighbors, purchases as purch,
-                                 ivf, quality, recommend, text_vectors)
+                                 ivf, quality, recommend, standardized_cf, text_vectors)
 from cartwise.plans import maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -459,3 +459,7 @@ def ivf_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def ivf_customer_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty nearest customers per customer, probing the ten nearest of 100 lists."""
     return ivf.ivf_customer_knn(Shop(spark, data_dir).customer_embeddings, probes=10)
+
+
+def cosine_cf_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardized_cf.cosine_cf_standardized(Shop(spark, data_dir).purchases)
