@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import checkpointed
+
 
 def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int | None,
           rank_col: str = "rank") -> DataFrame:
@@ -47,10 +49,9 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     both passes see the same partitions.
     """
     sorted_rows = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = (sorted_rows
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = checkpointed(sorted_rows
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mono", F.monotonically_increasing_id()))
     offsets = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -23,9 +23,11 @@ from pyspark.sql import types as T
 
 from cartwise.functions.ranking import top_k
 
-# Rows per block on each side; a block pair's distance matrix is at most
-# BLOCK_ROWS^2 doubles (128 MiB), whatever the table sizes.
+# Rows per corpus block and per query block; a block pair's distance matrix is
+# at most QUERY_BLOCK_ROWS x BLOCK_ROWS doubles (32 MiB), whatever the table
+# sizes.  Smaller query blocks spread a small corpus over more tasks.
 BLOCK_ROWS = 4096
+QUERY_BLOCK_ROWS = 1024
 # Distances equal after rounding to this many decimals tie and go to the smaller id.
 TIE_DIGITS = 9
 
@@ -105,9 +107,23 @@ def _topk_kernel(query_cols: list[str], item_col: str, k: int, self_col: str | N
     return kernel
 
 
+MAX_KERNEL_TASKS = 20000
+
+
+def spread(left: DataFrame, right: DataFrame, keys: Sequence[str], n_groups: int) -> tuple[DataFrame, DataFrame]:
+    """Hash both sides of a cogroup into one partition per group (up to a cap).
+
+    The kernels are heavy in computation but light in bytes, so adaptive
+    execution would merge their input into a few tasks; an explicit partition
+    count keeps one block pair per task.
+    """
+    n = max(1, min(int(n_groups), MAX_KERNEL_TASKS))
+    return left.repartition(n, *keys), right.repartition(n, *keys)
+
+
 def block_search(left: DataFrame, right: DataFrame, keys: Sequence[str], k: int, query_cols: Sequence[str],
                  item_col: str, item_type: T.DataType, self_col: str | None = None, has_skip: bool = False,
-                 merge: bool = True) -> DataFrame:
+                 merge: bool = True, n_groups: int = 1) -> DataFrame:
     """Top-``k`` nearest items per query within each group of ``keys``, merged per query.
 
     ``left`` has ``keys``, ``query_cols``, ``_vec`` (and ``_skip`` when
@@ -124,6 +140,7 @@ def block_search(left: DataFrame, right: DataFrame, keys: Sequence[str], k: int,
     kernel = _topk_kernel(query_cols, item_col, int(k), self_col, has_skip, not merge)
     if not has_skip:
         left = left.withColumn("_skip", F.lit(None).cast(T.ArrayType(item_type)))
+    left, right = spread(left, right, keys, n_groups)
     result = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
               .applyInPandas(kernel, T.StructType(fields)))
     if not merge:
@@ -133,7 +150,7 @@ def block_search(left: DataFrame, right: DataFrame, keys: Sequence[str], k: int,
 
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[str], item_col: str,
             skip: DataFrame | None = None, skip_cols: Sequence[str] = (), self_col: str | None = None,
-            block_rows: int = BLOCK_ROWS) -> DataFrame:
+            block_rows: int = BLOCK_ROWS, query_block_rows: int | None = None) -> DataFrame:
     """Exact ``k`` nearest corpus items of every query by Euclidean distance.
 
     ``queries`` has ``query_cols`` and ``vec``; ``corpus`` has ``item_col`` and
@@ -146,7 +163,7 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
     query_cols, skip_cols = list(query_cols), list(skip_cols)
     q = queries.select(*query_cols, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
     c = corpus.select(item_col, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
-    n_qb = _blocks(q.count(), block_rows)
+    n_qb = _blocks(q.count(), query_block_rows or min(block_rows, QUERY_BLOCK_ROWS))
     n_cb = _blocks(c.count(), block_rows)
     q = q.withColumn("_qb", _block_of(query_cols, n_qb)).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
@@ -158,7 +175,7 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
                  .groupBy(*skip_cols, "_cb").agg(F.collect_set(item_col).alias("_skip")))
         q = q.join(skips, skip_cols + ["_cb"], "left")
     return block_search(q, c, ["_qb", "_cb", "_dim"], k, query_cols, item_col, corpus.schema[item_col].dataType,
-                        self_col, skip is not None, merge=n_cb > 1)
+                        self_col, skip is not None, merge=n_cb > 1, n_groups=n_qb * n_cb)
 
 
 def as_vec(embedding: str = "embedding") -> Column:

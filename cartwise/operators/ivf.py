@@ -100,8 +100,9 @@ def search(index: IvfIndex, vectors: DataFrame, queries: DataFrame, k: int, prob
             .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.lit(n_sub - 1)))))
     right = (members.withColumn("_sub", F.pmod(F.xxhash64(item), F.lit(n_sub)).cast("int"))
              .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    n_lists = index.centroids.count()
     found = block_search(left, right, ["list_id", "_sub", "_qb"], k, ["query_id"], item,
-                         vectors.schema[item].dataType, self_col="query_id")
+                         vectors.schema[item].dataType, self_col="query_id", n_groups=n_lists * n_sub * n_qb)
     return found.select("query_id", "rank", item, "distance")
 
 

@@ -11,7 +11,7 @@ topped-up lists need not follow the score order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import top_k
@@ -19,7 +19,7 @@ from cartwise.session import checkpointed
 from cartwise.functions.vectors import TIE_DIGITS, nearest, similarity_from_distance
 from cartwise.operators.analytics import popular_products
 from cartwise.operators.neighbors import customer_knn, product_neighbors
-from cartwise.operators.purchases import interactions, purchased_product_ids
+from cartwise.operators.purchases import distinct_purchases, interactions, purchased_product_ids
 
 STRATEGIES = ("cf", "content", "hybrid", "popular")
 REC_COLUMNS = ("customer_id", "rank", "product_id", "score", "reason")
@@ -140,7 +140,7 @@ def recommend_cf(customers: DataFrame, customer_embeddings: DataFrame, purchases
 # ------------------------------------------------------------------ content
 
 def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_similarity: float = 0.1,
-                   per_seed: int = 20, slack: int = 20) -> DataFrame:
+                   per_seed: int = 20, slack: int = 8) -> DataFrame:
     """Summed similarity of unbought products to each customer's bought products.
 
     For each bought product with a vector (a seed), its ``per_seed`` nearest
@@ -148,35 +148,41 @@ def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_simi
     reaches ``min_similarity``.
 
     Exclusion must come before the limit.  Each seed's neighbour list is
-    computed once, ``per_seed + slack`` deep; a (customer, seed) pair whose
-    unbought part of that list is shorter than ``per_seed`` (a heavy buyer) is
-    searched again exactly with the customer's purchases excluded.  Either
-    way the result is exact.
+    computed once, ``per_seed + slack`` deep, and joined to the (customer,
+    seed) pairs; the rows are then partitioned by customer once, so removing
+    bought products, counting what is left and cutting each pair's list run
+    without further shuffles.  A pair with fewer than ``per_seed`` unbought
+    entries in a full list (a heavy buyer) is searched again exactly with the
+    customer's purchases excluded.  Either way the result is exact.
     """
     depth = per_seed + slack
+    parts = purchases.sparkSession.sparkContext.defaultParallelism * 2
     vecs = product_embeddings.select("product_id", F.col("embedding").alias("vec"))
     bought = purchased_product_ids(purchases)
     seeds = bought.join(vecs.select("product_id"), "product_id", "left_semi").select(
         "customer_id", F.col("product_id").alias("seed"))
-    lists = product_neighbors(product_embeddings, depth).select(
-        F.col("query_id").alias("seed"), F.col("rank").alias("nrank"), "product_id", "distance")
-    lists = checkpointed(lists)
-    list_len = lists.groupBy("seed").agg(F.count(F.lit(1)).alias("list_len"))
-    unbought = (seeds.join(lists, "seed")
-                .join(bought, ["customer_id", "product_id"], "left_anti"))
-    remaining = unbought.groupBy("customer_id", "seed").agg(F.count(F.lit(1)).alias("remaining"))
-    status = (seeds.join(list_len, "seed", "left").join(remaining, ["customer_id", "seed"], "left")
-              .withColumn("ok", (F.coalesce("list_len", F.lit(0)) < F.lit(depth))
-                          | (F.coalesce("remaining", F.lit(0)) >= F.lit(per_seed))))
-    fast = top_k(unbought.join(status.where("ok").select("customer_id", "seed"), ["customer_id", "seed"],
-                               "left_semi"),
-                 ["customer_id", "seed"], [F.col("nrank")], per_seed).select(
-        "customer_id", "seed", "product_id", "distance")
-    redo = status.where(~F.col("ok")).select("customer_id", "seed")
+    lists = checkpointed(product_neighbors(product_embeddings, depth).select(
+        F.col("query_id").alias("seed"), F.col("rank").alias("nrank"), "product_id", "distance"))
+    lengths = lists.groupBy("seed").agg(F.count(F.lit(1)).alias("list_len"))
+    lists = lists.join(lengths, "seed")
+    by_customer = seeds.join(lists, "seed").repartition(parts, "customer_id")
+    unbought = by_customer.join(bought.repartition(parts, "customer_id"), ["customer_id", "product_id"],
+                                "left_anti")
+    pair = Window.partitionBy("customer_id", "seed")
+    cut = checkpointed(
+        unbought
+        .withColumn("_left", F.count(F.lit(1)).over(pair))
+        .withColumn("_pos", F.row_number().over(pair.orderBy("nrank")))
+        .where((F.col("_pos") <= F.lit(per_seed))
+               & ((F.col("_left") >= F.lit(per_seed)) | (F.col("list_len") < F.lit(depth))))
+        .select("customer_id", "seed", "product_id", "distance"))
+    full_lists = lengths.where(F.col("list_len") >= F.lit(depth)).select("seed")
+    redo = (seeds.join(full_lists, "seed", "left_semi")
+            .join(cut.select("customer_id", "seed").distinct(), ["customer_id", "seed"], "left_anti"))
     redo_queries = redo.join(vecs.withColumnRenamed("product_id", "seed"), "seed")
     slow = nearest(redo_queries, vecs, per_seed, ["customer_id", "seed"], "product_id",
                    skip=bought, skip_cols=["customer_id"]).select("customer_id", "seed", "product_id", "distance")
-    sims = fast.unionByName(slow).withColumn("sim", similarity_from_distance(F.col("distance")))
+    sims = cut.unionByName(slow).withColumn("sim", similarity_from_distance(F.col("distance")))
     return (sims.where(F.col("sim") >= F.lit(min_similarity))
             .groupBy("customer_id", "product_id").agg(F.sum("sim").alias("score")))
 
@@ -237,7 +243,10 @@ class ScoreTables:
                  min_similarity: float = 0.1, materialize: bool = False):
         self.customers = customers
         self.customer_embeddings = customer_embeddings
-        self.purchases = purchases
+        # Every strategy reads the purchases several times: de-duplicate them
+        # once and cut the lineage there.  The copy stays hash-partitioned by
+        # purchase id, so later de-duplication needs no shuffle.
+        self.purchases = checkpointed(distinct_purchases(purchases))
         self.product_embeddings = product_embeddings
         self.products = products
         self.k = k_similar_customers

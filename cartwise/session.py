@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
@@ -74,4 +75,9 @@ def checkpointed(df):
     then rereads the files instead of recomputing the plan.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes an unpersisted plan, so keep the rows
+    # while they are counted and written, then let them go.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
