@@ -240,7 +240,7 @@ class ScoreTables:
 
     def __init__(self, customers: DataFrame, customer_embeddings: DataFrame, purchases: DataFrame,
                  product_embeddings: DataFrame, products: DataFrame, k_similar_customers: int = 20,
-                 min_similarity: float = 0.1, materialize: bool = False):
+                 min_similarity: float = 0.1, materialize: bool = True):
         self.customers = customers
         self.customer_embeddings = customer_embeddings
         # Every strategy reads the purchases several times: de-duplicate them

@@ -198,7 +198,7 @@ def neighbor_product_quantities(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ------------------------------------------------------------- recommenders
 
-def _tables(spark: SparkSession, data_dir: str, materialize: bool = False) -> recommend.ScoreTables:
+def _tables(spark: SparkSession, data_dir: str, materialize: bool = True) -> recommend.ScoreTables:
     shop = Shop(spark, data_dir)
     return recommend.ScoreTables(shop.customers, shop.customer_embeddings, shop.purchases,
                                  shop.product_embeddings, shop.products, materialize=materialize)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
@@ -69,15 +68,13 @@ def local_path(path: str) -> str:
 
 
 def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
-    Used where a costly intermediate is read several times; a lost executor
-    then rereads the files instead of recomputing the plan.
+    Used where a costly intermediate is read several times or feeds a count:
+    the plan runs once, and a lost executor rereads the files instead of
+    recomputing the lineage.
     """
-    checkpoint_root(df.sparkSession)
-    # Writing a checkpoint recomputes an unpersisted plan, so keep the rows
-    # while they are counted and written, then let them go.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cartwise/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
