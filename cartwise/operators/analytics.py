@@ -125,11 +125,20 @@ def top_product_names(products: DataFrame, purchases: DataFrame, limit: int = 5)
 
 # ----------------------------------------------------------- customer features
 
-def favorite_category(products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per buyer, the category with the most purchase rows; ties to the smallest string."""
-    per_product = (distinct_purchases(purchases).groupBy("customer_id", "product_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    per_category = (per_product.join(products.select("product_id", "category"), "product_id")
+def pair_stats(purchases: DataFrame) -> DataFrame:
+    """Per (customer, product): purchase rows, spend and first and last dated purchase.
+
+    The customer-level reports all start from this one aggregate, so the
+    purchase table is de-duplicated and shuffled once per plan.
+    """
+    return (distinct_purchases(purchases).groupBy("customer_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("spent"),
+                 F.min("purchase_date").alias("first_date"), F.max("purchase_date").alias("last_date")))
+
+
+def _favorite_from_pairs(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    per_category = (pairs.select("customer_id", "product_id", "n")
+                    .join(products.select("product_id", "category"), "product_id")
                     .groupBy("customer_id", "category").agg(F.sum("n").alias("n")))
     best = per_category.groupBy("customer_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("category").alias("category"))).alias("best"))
@@ -137,6 +146,11 @@ def favorite_category(products: DataFrame, purchases: DataFrame) -> DataFrame:
                        (-F.col("best.neg_n")).cast("long").alias("purchase_count"))
 
 
+def favorite_category(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per buyer, the category with the most purchase rows; ties to the smallest string."""
+    return _favorite_from_pairs(products, pair_stats(purchases))
+
+
 def purchase_frequency(purchases: DataFrame) -> DataFrame:
     """Purchases per 30-day month over each buyer's dated span (at least one month)."""
     stats = (distinct_purchases(purchases).groupBy("customer_id")
@@ -148,19 +162,19 @@ def purchase_frequency(purchases: DataFrame) -> DataFrame:
                                      F.col("last_purchase_date")).alias("purchase_frequency"))
 
 
-def _customer_stats(purchases: DataFrame) -> DataFrame:
-    return (distinct_purchases(purchases).groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("total_amount").alias("spent"),
-                 F.min("purchase_date").alias("first_date"),
-                 F.max("purchase_date").alias("last_date")))
+def _customer_stats(purchases: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    pairs = pair_stats(purchases) if pairs is None else pairs
+    return (pairs.groupBy("customer_id")
+            .agg(F.sum("n").alias("n"), F.sum("spent").alias("spent"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
 
 
 def customer_features(customers: DataFrame, products: DataFrame, purchases: DataFrame,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The feature row of every customer, rebuilt from the whole purchase history."""
-    stats = _customer_stats(purchases)
-    fav = favorite_category(products, purchases).select("customer_id", "favorite_category")
+    pairs = pair_stats(purchases)
+    stats = _customer_stats(purchases, pairs)
+    fav = _favorite_from_pairs(products, pairs).select("customer_id", "favorite_category")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return (customers.select("customer_id")
             .join(stats, "customer_id", "left")
