@@ -34,12 +34,6 @@ def global_top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_col: st
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
-def rounded(col: str | Column, digits: int = 9) -> Column:
-    """Distances or scores rounded for tie detection."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, digits)
-
-
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Number every row 1..n in ``order_by`` order without a single-partition window.
 

@@ -176,7 +176,3 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
         q = q.join(skips, skip_cols + ["_cb"], "left")
     return block_search(q, c, ["_qb", "_cb", "_dim"], k, query_cols, item_col, corpus.schema[item_col].dataType,
                         self_col, skip is not None, merge=n_cb > 1, n_groups=n_qb * n_cb)
-
-
-def as_vec(embedding: str = "embedding") -> Column:
-    return F.col(embedding).alias("vec")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.functions.frames import attach
-from cartwise.functions.times import utc
+from cartwise.functions.ranking import with_position
+from cartwise.functions.times import ntz, utc
 from cartwise.operators import quality
 from cartwise.operators.analytics import customer_features, matrix_stats
 from cartwise.operators.customer_vectors import (preference_embeddings, purchase_embeddings_cf,
@@ -24,7 +25,7 @@ from cartwise.operators.customer_vectors import (preference_embeddings, purchase
 from cartwise.operators.purchases import interactions
 from cartwise.operators.recommend import ScoreTables
 from cartwise.operators.text_vectors import DEFAULT_DIM, DEFAULT_MAX_FEATURES, product_tfidf_embeddings
-from cartwise.sources.schemas import MODEL_VERSIONS
+from cartwise.sources.schemas import MODEL_VERSIONS, PRIMARY_KEYS, TABLES
 from cartwise.sources.store import Store
 
 DEFAULT_AS_OF_UTC = dt.datetime(2025, 10, 1)
@@ -262,6 +263,53 @@ def preference_for_upsert(purchases: DataFrame, product_embeddings: DataFrame) -
     return preference_embeddings(purchases, product_embeddings, weight_by_quantity=True)
 
 
+# ------------------------------------------------------------- appending
+
+# Column defaults of the source schema, applied to rows that leave a column out.
+COLUMN_DEFAULTS = {
+    "products": {"stock_quantity": 0},
+    "customers": {"is_active": True},
+}
+# Columns stamped with the time of the append when left out.
+STAMPED = {
+    "products": ("created_at", "updated_at"),
+    "customers": ("created_at",),
+    "purchases": ("purchase_date",),
+}
+
+
+def append_rows(store: Store, table: str, existing: DataFrame, rows: DataFrame,
+                as_of: dt.datetime = DEFAULT_AS_OF_UTC) -> DataFrame:
+    """Append rows to a table with its column defaults and new serial ids; publish the result.
+
+    Absent columns take the schema default (stock 0, active true), times take
+    ``as_of``, and rows without an id get ``max(id) + position``, numbered in
+    a distributed way (per-partition counts, no single-task window).
+    """
+    schema = TABLES[table]
+    key = PRIMARY_KEYS[table]
+    filled = rows
+    for field in schema.fields:
+        if field.name in filled.columns:
+            continue
+        if field.name in COLUMN_DEFAULTS.get(table, {}):
+            value = F.lit(COLUMN_DEFAULTS[table][field.name])
+        elif field.name in STAMPED.get(table, ()):
+            value = ntz(as_of)
+        else:
+            value = F.lit(None)
+        filled = filled.withColumn(field.name, value.cast(field.dataType))
+    filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    missing = filled.where(F.col(key).isNull()).drop(key).withColumn("_order", F.monotonically_increasing_id())
+    numbered = attach(with_position(missing, ["_order"], "_pos"), top).withColumn(
+        key, (F.col("_top") + F.col("_pos")).cast("long"))
+    new = filled.where(F.col(key).isNotNull()).unionByName(numbered.select(*schema.fieldNames()))
+    path = store.write(table, existing.select(*schema.fieldNames()).unionByName(new))
+    store.publish({table: path})
+    return store.read(table)
+
+
 # --------------------------------------------------------------- reference SQL
 
 def _removal_counts_sql(table: str, keep: str) -> str:

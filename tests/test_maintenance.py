@@ -88,3 +88,18 @@ def test_materialize_keeps_fresh_lists(spark, sf_dir, tmp_path):
     later = M.materialize_recommendations(store, tables, "popular", 3, dt.datetime(2025, 10, 1, 1))
     assert {r.created_at for r in later.collect()} == {dt.datetime(2025, 10, 1, 1)}
     assert M.invalidate_recommendations(store).count() == 0
+
+
+def test_append_rows_fills_defaults_and_ids(spark, tmp_path):
+    import datetime as dt
+    from cartwise.sources import schemas
+    store = Store(spark, str(tmp_path / "store"))
+    existing = spark.createDataFrame([(7, "a@example.com", "A", None, None, True)], schemas.CUSTOMERS)
+    # made-up accounts for the test
+    rows = spark.createDataFrame([(None, "b@example.com", "B"), (None, "c@example.com", "C"),
+                                  (20, "d@example.com", "D")], "customer_id bigint, email string, name string")
+    out = {r.customer_id: r for r in M.append_rows(store, "customers", existing, rows,
+                                                   dt.datetime(2025, 1, 1)).collect()}
+    assert sorted(out) == [7, 8, 9, 20]
+    assert {out[8].email, out[9].email} == {"b@example.com", "c@example.com"}
+    assert out[8].is_active is True and out[20].created_at == dt.datetime(2025, 1, 1)
