@@ -316,7 +316,7 @@ def cold_start_report(customers: DataFrame, products: DataFrame, purchases: Data
                                "orphan_product_vectors"))
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as DuckDB SQL
 
 _DP = "(SELECT DISTINCT * FROM purchases)"
 

@@ -99,7 +99,7 @@ def recency_weighted_preference_embeddings(purchases: DataFrame, product_embeddi
     return weighted_mean_vectors(weights, product_embeddings, version)
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as DuckDB SQL
 
 PURCHASE_EMBEDDINGS_CF_SQL = """
 WITH i AS (SELECT customer_id, product_id, sum(quantity) AS q FROM (SELECT DISTINCT * FROM purchases)

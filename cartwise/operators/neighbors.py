@@ -75,7 +75,7 @@ def neighbor_product_quantities(customer_embeddings: DataFrame, purchases: DataF
             .groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("long").alias("quantity")))
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as DuckDB SQL
 
 def knn_sql(query_table: str, query_key: str, item_table: str, item_key: str, k: int,
             self_join: bool, skip_bought: bool = False) -> str:

@@ -168,7 +168,7 @@ def check_snapshot(products: DataFrame, customers: DataFrame, purchases: DataFra
     }
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as DuckDB SQL
 
 def _violations_sql() -> str:
     parts = []

@@ -344,7 +344,7 @@ def product_page_recommendations(tables: ScoreTables, limit: int = 5) -> DataFra
         "image_url", "stock_quantity", "created_at", "updated_at")
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as DuckDB SQL
 # Brute force in DuckDB: every pair is ranked, no shortcuts.
 
 _BOUGHT = "(SELECT DISTINCT customer_id, product_id FROM purchases)"
