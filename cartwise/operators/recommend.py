@@ -51,14 +51,25 @@ def for_each_customer(customers: DataFrame, pop: DataFrame, top_n: int, score) -
 
 # ------------------------------------------------------------ collaborative
 
-def cf_scores(customer_embeddings: DataFrame, purchases: DataFrame, k_similar_customers: int = 20) -> DataFrame:
+def cf_scores(customer_embeddings: DataFrame, purchases: DataFrame, k_similar_customers: int = 20,
+              neighbor_search: str = "exact", probes: int = 10, lists: int = 100) -> DataFrame:
     """Products bought by a customer's nearest neighbours and never by the customer.
 
     ``score = sum over neighbours v of quantity(v, p) / (d(u, v) + 0.001)``.
     Neighbour edges are joined to the neighbours' interactions; adaptive skew
-    splitting covers a neighbour who appears on many lists.
+    splitting covers a neighbour who appears on many lists.  With
+    ``neighbor_search="ivf"`` the neighbours come from the IVF index (``probes``
+    of ``lists`` lists searched, exact distances), which bounds the work per
+    customer when the customer table is too large for exact search.
     """
-    edges = customer_knn(customer_embeddings, k_similar_customers).select(
+    if neighbor_search == "exact":
+        knn = customer_knn(customer_embeddings, k_similar_customers)
+    elif neighbor_search == "ivf":
+        from cartwise.operators.ivf import ivf_customer_knn
+        knn = ivf_customer_knn(customer_embeddings, probes=probes, k=k_similar_customers, lists=lists)
+    else:
+        raise ValueError(f"neighbor_search must be 'exact' or 'ivf', got {neighbor_search!r}")
+    edges = knn.select(
         F.col("query_id").alias("customer_id"), F.col("customer_id").alias("neighbor_id"), "distance")
     inter = interactions(purchases)
     bought = inter.select("customer_id", "product_id")
@@ -240,7 +251,7 @@ class ScoreTables:
 
     def __init__(self, customers: DataFrame, customer_embeddings: DataFrame, purchases: DataFrame,
                  product_embeddings: DataFrame, products: DataFrame, k_similar_customers: int = 20,
-                 min_similarity: float = 0.1, materialize: bool = True):
+                 min_similarity: float = 0.1, materialize: bool = True, neighbor_search: str = "exact"):
         self.customers = customers
         self.customer_embeddings = customer_embeddings
         # Every strategy reads the purchases several times: de-duplicate them
@@ -252,13 +263,14 @@ class ScoreTables:
         self.k = k_similar_customers
         self.min_similarity = min_similarity
         self.materialize = materialize
+        self.neighbor_search = neighbor_search
         self._cf = None
         self._content = None
 
     @property
     def cf(self) -> DataFrame:
         if self._cf is None:
-            self._cf = cf_scores(self.customer_embeddings, self.purchases, self.k)
+            self._cf = cf_scores(self.customer_embeddings, self.purchases, self.k, self.neighbor_search)
             if self.materialize:
                 self._cf = checkpointed(self._cf)
         return self._cf

@@ -44,3 +44,28 @@ def test_request_is_checked():
         R.check_request("best", 5)
     with pytest.raises(ValueError):
         R.check_request("cf", 21)
+
+
+def test_ivf_neighbours_for_cf_agree_with_exact_when_every_list_is_probed(spark, sf_dir):
+    from cartwise.sources.tables import Shop
+    shop = Shop(spark, sf_dir)
+    vectors = shop.customer_embeddings.where("size(embedding) = 128")
+    exact = R.cf_scores(vectors, shop.purchases)
+    approx = R.cf_scores(vectors, shop.purchases, neighbor_search="ivf", probes=20, lists=20)
+    a = {(r.customer_id, r.product_id): r.score for r in exact.collect()}
+    b = {(r.customer_id, r.product_id): r.score for r in approx.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(tuple(r) for r in jobs.recommend_hybrid(spark, sf_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in jobs.recommend_hybrid(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r[:3] + r[4:] for r in one] == [r[:3] + r[4:] for r in many]
+    assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(one, many))
