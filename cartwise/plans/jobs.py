@@ -445,6 +445,13 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recommendation_coverage(lists, shop.customers, shop.products, shop.purchases, "cf", 5)
 
 
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spread of the collaborative lists of five."""
+    shop = Shop(spark, data_dir)
+    lists = _tables(spark, data_dir).lists("cf", 5)
+    return evaluation.recommendation_diversity(lists, shop.customers, shop.products, "cf", 5)
+
+
 # --------------------------------------------------------------- IVF index
 
 def ivf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
