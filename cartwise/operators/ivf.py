@@ -27,6 +27,8 @@ from cartwise.session import checkpointed
 
 DEFAULT_LISTS = 100
 MAX_STEPS = 100
+# Spark ML k-means iterations for the starting centroids; Lloyd steps finish the job exactly.
+KMEANS_ITER = 20
 
 
 @dataclass
@@ -59,7 +61,7 @@ def build_index(vectors: DataFrame, item_col: str, lists: int = DEFAULT_LISTS, d
     spark = vectors.sparkSession
     vecs = vectors.where(F.size("vec") == F.lit(int(dim))).select(item_col, F.col("vec").cast("array<double>"))
     vecs = checkpointed(vecs)
-    model = KMeans(k=int(lists), seed=seed, featuresCol="features", maxIter=20).fit(
+    model = KMeans(k=int(lists), seed=seed, featuresCol="features", maxIter=KMEANS_ITER).fit(
         vecs.select(array_to_vector("vec").alias("features")))
     centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     centroids = checkpointed(spark.createDataFrame(centers, "list_id int, vec array<double>"))
