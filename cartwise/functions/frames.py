@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _fields(one_row: DataFrame) -> list[Column]:
+    """The columns of a one-row aggregate as scalar-subquery expressions.
+
+    One struct-valued subquery carries all columns; Spark plans it once and
+    reuses it for every field, and no join is needed to attach it.
+    """
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
+    return [packed.getField(c).alias(c) for c in one_row.columns]
+
+
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``."""
-    key = "_attach_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
+    return df.select("*", *_fields(one_row))
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Combine one-row aggregates into one row."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = attach(out, frame)
-    return out
+    cols = [col for frame in frames for col in _fields(frame)]
+    return frames[0].sparkSession.range(1).select(*cols)
