@@ -99,6 +99,29 @@ def recency_weighted_preference_embeddings(purchases: DataFrame, product_embeddi
     return weighted_mean_vectors(weights, product_embeddings, version)
 
 
+def customer_vector_drift(customer_embeddings: DataFrame, purchases: DataFrame, product_embeddings: DataFrame,
+                          threshold: float = 0.05) -> DataFrame:
+    """How far each stored customer vector is from one recomputed from the current history.
+
+    The fresh vector is the quantity-weighted preference vector over the
+    newest product vectors.  ``drift`` is the Euclidean distance between the
+    two when their lengths match (NULL otherwise); customers whose stored
+    vector has no fresh counterpart, or drifts by more than ``threshold``, are
+    marked ``stale``.  A refresh can then rewrite only the stale rows.
+    """
+    fresh = preference_embeddings(purchases, product_embeddings, weight_by_quantity=True).select(
+        "customer_id", F.col("embedding").alias("fresh"), F.col("model_version_id").alias("fresh_version"))
+    stored = customer_embeddings.select("customer_id", F.col("embedding").alias("stored"),
+                                        F.col("model_version_id").alias("stored_version"))
+    same = F.size("stored") == F.size("fresh")
+    drift = F.when(same, F.sqrt(F.aggregate(
+        F.zip_with("stored", "fresh", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
+        F.lit(0.0), lambda acc, x: acc + x)))
+    return stored.join(fresh, "customer_id", "left").select(
+        "customer_id", "stored_version", "fresh_version", drift.alias("drift"),
+        (F.col("fresh").isNull() | ~same | (drift > F.lit(float(threshold)))).alias("stale"))
+
+
 # ------------------------------------------------- the same results as DuckDB SQL
 
 PURCHASE_EMBEDDINGS_CF_SQL = """
@@ -127,3 +150,13 @@ FROM s JOIN n USING (customer_id) GROUP BY s.customer_id
 
 
 PREFERENCE_EMBEDDINGS_SQL = preference_embeddings_sql()
+
+CUSTOMER_VECTOR_DRIFT_SQL = f"""
+WITH fresh AS ({preference_embeddings_sql(True)})
+SELECT c.customer_id, c.model_version_id AS stored_version, f.model_version_id AS fresh_version,
+       CASE WHEN len(c.embedding) = len(f.embedding)
+            THEN list_distance(CAST(c.embedding AS DOUBLE[]), f.embedding) END AS drift,
+       f.embedding IS NULL OR len(c.embedding) <> len(f.embedding)
+         OR list_distance(CAST(c.embedding AS DOUBLE[]), f.embedding) > 0.05 AS stale
+FROM customer_embeddings c LEFT JOIN fresh f USING (customer_id)
+"""

@@ -290,6 +290,11 @@ def preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_vectors.preference_embeddings(shop.purchases, shop.product_embeddings)
 
 
+def customer_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return customer_vectors.customer_vector_drift(shop.customer_embeddings, shop.purchases, shop.product_embeddings)
+
+
 def recency_weighted_preference_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return customer_vectors.recency_weighted_preference_embeddings(shop.purchases, shop.product_embeddings)

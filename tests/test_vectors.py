@@ -17,6 +17,7 @@ CASES = [
     (jobs.product_tfidf_embeddings, T.PRODUCT_TFIDF_EMBEDDINGS_SQL),
     (jobs.purchase_embeddings_cf, V.PURCHASE_EMBEDDINGS_CF_SQL),
     (jobs.preference_embeddings, V.PREFERENCE_EMBEDDINGS_SQL),
+    (jobs.customer_vector_drift, V.CUSTOMER_VECTOR_DRIFT_SQL),
 ]
 
 
