@@ -163,8 +163,10 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
     query_cols, skip_cols = list(query_cols), list(skip_cols)
     q = queries.select(*query_cols, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
     c = corpus.select(item_col, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
-    n_qb = _blocks(q.count(), query_block_rows or min(block_rows, QUERY_BLOCK_ROWS))
-    n_cb = _blocks(c.count(), block_rows)
+    sizes = dict(q.select(F.lit("q").alias("side")).unionByName(c.select(F.lit("c").alias("side")))
+                 .groupBy("side").count().collect())
+    n_qb = _blocks(sizes.get("q", 0), query_block_rows or min(block_rows, QUERY_BLOCK_ROWS))
+    n_cb = _blocks(sizes.get("c", 0), block_rows)
     q = q.withColumn("_qb", _block_of(query_cols, n_qb)).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
     c = c.withColumn("_cb", _block_of([item_col], n_cb)).withColumn(

@@ -82,4 +82,4 @@ def checkpointed(df):
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/cartwise/stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
