@@ -113,3 +113,17 @@ def test_recency_weighting_favours_recent_purchases(spark):
     vec = V.recency_weighted_preference_embeddings(purchases, emb).first().embedding
     assert vec[0] > vec[1] > 0
     assert sum(x * x for x in vec) == pytest.approx(1.0)
+
+
+def test_recency_weighted_laws_on_the_shop_tables(spark, sf_dir):
+    rows = jobs.recency_weighted_preference_embeddings(spark, sf_dir).collect()
+    lengths = {r.model_version_id: None for r in rows}
+    stored = spark.read.parquet(f"{sf_dir}/product_embeddings.parquet")
+    for version in lengths:
+        lengths[version] = stored.where(F.col("model_version_id") == version).select(
+            F.size("embedding")).distinct().collect()[0][0]
+    assert rows
+    for r in rows:
+        norm = sum(x * x for x in r.embedding)
+        assert abs(norm - 1.0) < 1e-9 or norm == 0.0
+        assert len(r.embedding) == lengths[r.model_version_id]
