@@ -59,3 +59,11 @@ def test_ten_probes_recall(spark, sf_dir):
     exact_c = customer_knn(ce.where(F.size("embedding") == 128), 20)
     assert _recall(approx_c, exact_c, "customer_id") >= 0.9
     assert approx_c.where(F.col("query_id") == F.col("customer_id")).count() == 0
+
+
+def test_index_job_assigns_every_full_length_vector_once(spark, sf_dir):
+    from cartwise.plans import jobs
+    rows = jobs.ivf_index_build(spark, sf_dir).collect()
+    pe = spark.read.parquet(f"{sf_dir}/product_embeddings.parquet").where(F.size("embedding") == 128)
+    assert sorted(r.product_id for r in rows) == sorted(r.product_id for r in pe.select("product_id").collect())
+    assert all(0 <= r.list_id < 100 and r.centroid_distance >= 0 for r in rows)
