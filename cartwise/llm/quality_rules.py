@@ -102,12 +102,12 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> RuleModel:
     return fit(checkpointed(rows), names, "quality")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1), the probability that a document is good."""
+def score_quality(docs: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
+    """``docs`` with the probability that a document is good, 0 to 1, in ``column``, which is replaced if there."""
     model = quality_model(docs, labels)
-    statistics = text_statistics(F.col("text"))
-    measured = docs.select(F.struct(*docs.columns).alias("_row"), *(c.alias(n) for n, c in statistics.items()))
-    return measured.withColumn("_score", model.score()).select("_row.*", F.col("_score").alias("score"))
+    row = F.struct(*[name for name in docs.columns if name != column]).alias("_row")
+    measured = docs.select(row, *(c.alias(n) for n, c in text_statistics(F.col("text")).items()))
+    return measured.select("_row.*", model.score().alias(column))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
