@@ -56,6 +56,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("high", "best")).distinct()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` over all shuffle partitions, for work that is heavy for its few bytes.
+
+    Adaptive execution sizes tasks by bytes and would put such rows into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def tiles(rows: DataFrame, keys: list[str], item: Column, rows_per_tile: int) -> DataFrame:
     """Bring the rows of each group together in tiles of bounded size.
 

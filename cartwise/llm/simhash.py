@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.grouping import components, tiles
+from cartwise.llm.grouping import components, spread, tiles
 from cartwise.session import checkpointed
 
 BITS = 64
@@ -175,7 +175,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int, ma
     keyed = distinct.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), max_bits, blocks)).alias("key"))
     met = tiles(keyed.select("fingerprint", "key.choice", "key.bits"), ["choice", "bits"], F.col("fingerprint"),
                 ROWS_PER_TILE)
-    links = met.select("left", "right").distinct().mapInArrow(_links(max_bits), "a long, b long")
+    links = spread(met.select("left", "right").distinct()).mapInArrow(_links(max_bits), "a long, b long")
     return marked.join(components(links), F.col("fingerprint") == F.col("node"), "left").select(
         "doc_id", "content", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.grouping import components, tiles
+from cartwise.llm.grouping import components, spread, tiles
 from cartwise.llm.simhash import forest
 from cartwise.session import checkpointed
 
@@ -109,7 +109,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         .withColumn("node", F.monotonically_increasing_id()))
     item = F.struct("node", "copies", F.col("embedding").alias("vector"))
     met = tiles(distinct.withColumn("length", F.size("embedding")), ["label", "length"], item, ROWS_PER_TILE)
-    found = checkpointed(met.select("left", "right").mapInArrow(_links(threshold), "a long, b long, links long"))
+    found = checkpointed(spread(met.select("left", "right")).mapInArrow(_links(threshold), "a long, b long, links long"))
     degree = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     member = (
         distinct.drop("length").join(components(found.select("a", "b")), "node", "left").join(degree, "node", "left")
