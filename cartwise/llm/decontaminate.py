@@ -9,7 +9,6 @@ of it is left, the end of the passage, where the answer stands, must be there.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass
 
@@ -21,26 +20,28 @@ from pyspark.sql import functions as F
 
 from cartwise.session import checkpointed
 
-WORD = re.compile(r"\w+")
+SIGNS = ".,;:!?()[]{}<>|\"'`*#$%&"
 BUCKETS = 1 << 16
-RANK = 64
+RANK = 32
 # The latent space is fitted on the passages of at most so many documents, chosen by a hash of their id.
 FIT_DOCUMENTS = 1500
 FIT_WORDS = 48
-MIN_COSINE = 0.6
+MIN_COSINE = 0.5
 MIN_SHARED = 0.8
 MIN_SHARED_WITH_ANSWER = 0.6
 ANSWER_SHARE = 0.25
-LONGEST_PASSAGE = 64
+# Window lengths in words; a passage is compared with windows of the nearest length, a third apart.
+WINDOWS = [8, 12, 16, 21, 28, 37, 49, 64]
+LONGEST_PASSAGE = WINDOWS[-1]
 WORDS_AT_ONCE = 20000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 class Buckets(dict):
-    """The hash bucket of a word; a bounded number is kept."""
+    """The hash bucket of a word without the signs around it; a bounded number is kept."""
 
     def __missing__(self, word: str) -> int:
-        bucket = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
+        bucket = zlib.crc32(word.strip(SIGNS).encode("utf-8", "surrogatepass")) % BUCKETS
         if len(self) < CACHED_WORDS:
             self[word] = bucket
         return bucket
@@ -53,7 +54,8 @@ BUCKET = Buckets()
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """The blank-separated words of a text, lower-cased, with the signs around them."""
+    return (text or "").lower().split()
 
 
 def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
@@ -62,7 +64,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
         counts, rows = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
             for text in batch["text"].to_pylist():
-                counts[np.unique(BUCKET.of(list(set(words_of(text)))))] += 1
+                counts[list(set(map(BUCKET.__getitem__, set(words_of(text)))))] += 1
                 rows += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], rows))],
@@ -80,16 +82,20 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class Space:
-    """A latent space: the coordinates of each bucket, weighted, and their mean over running text."""
+    """A latent space: the weighted coordinates of each bucket, with mean 0 over running text."""
 
     coordinates: np.ndarray
-    mean: np.ndarray
 
-    def windows(self, buckets: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """Unit vectors of the windows of ``length`` words at ``starts``, by differences of running sums."""
-        sums = np.zeros((len(buckets) + 1, self.coordinates.shape[1]), np.float32)
-        np.cumsum(self.coordinates[buckets] - self.mean, axis=0, out=sums[1:])
-        return unit(sums[np.minimum(starts + length, len(buckets))] - sums[starts])
+    def running_sums(self, buckets: np.ndarray) -> np.ndarray:
+        """Row k is the sum over the first k words, from which any window follows by a difference.
+
+        The last sum is repeated, for windows that reach over the end.
+        """
+        size = len(buckets)
+        sums = np.zeros((size + 1 + 2 * LONGEST_PASSAGE, self.coordinates.shape[1]), np.float32)
+        np.cumsum(self.coordinates[buckets], axis=0, out=sums[1:size + 1])
+        sums[size + 1:] = sums[size]
+        return sums
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -138,7 +144,7 @@ def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     weights = np.log((total + 1) / (frequency + 1)) + 0.1
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
     texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")  # FIT_DOCUMENTS ids
-    sample = checkpointed(texts.unionByName(items.select("text")).repartition(4))
+    sample = checkpointed(texts.unionByName(items.select("text")).repartition(4)).coalesce(4)
     basis = np.random.default_rng(0).standard_normal((BUCKETS, rank)).astype(np.float32)
     for _ in range(2):
         product, _ = _gram_product(sample, weights, basis)
@@ -148,37 +154,37 @@ def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     scale = np.sqrt(np.maximum(values, max(values.max(), 1e-12) * 1e-6))
     coordinates = (weights[:, None] * (basis @ (turn / scale))).astype(np.float32)
     share = frequency / max(frequency.sum(), 1)
-    return Space(coordinates, (share @ coordinates).astype(np.float32))
+    return Space(coordinates - (share @ coordinates).astype(np.float32))
 
 
 class Passage:
-    """A benchmark passage ready for longest-common-subsequence checks: one bit per word."""
-
-    def __init__(self, item_id: int, words: list[str]):
-        self.item_id, self.words = item_id, words
-        self.bits: dict[str, int] = {}
-        for k, word in enumerate(words):
-            self.bits[word] = self.bits.get(word, 0) | 1 << k
-        self.answer = max(1, round(len(words) * ANSWER_SHARE))
-
-    def shared(self, words: list[str]) -> tuple[float, float]:
-        """The share of the passage, and of its end, in the longest common subsequence with ``words``."""
-        full = (1 << len(self.words)) - 1
+    """A benchmark passage, as buckets, ready for longest-common-subsequence checks with one bit per word."""
+
+    def __init__(self, item_id: int, buckets: list[int]):
+        self.item_id, self.size = item_id, len(buckets)
+        self.bits: dict[int, int] = {}
+        for k, bucket in enumerate(buckets):
+            self.bits[bucket] = self.bits.get(bucket, 0) | 1 << k
+        self.words = frozenset(buckets)
+        self.answer = max(1, round(self.size * ANSWER_SHARE))
+
+    def is_in(self, buckets: list[int]) -> float | None:
+        """The share of the passage in its longest common subsequence with ``buckets``, if that proves a copy.
+
+        Words that are missing altogether bound the share, which settles most cases.
+        """
+        absent = len(self.words) - len(self.words.intersection(buckets))
+        if self.size - absent < MIN_SHARED_WITH_ANSWER * self.size:
+            return None
+        full = (1 << self.size) - 1
         row = full
-        for word in words:
-            if match := self.bits.get(word):
+        for bucket in buckets:
+            if match := self.bits.get(bucket):
                 both = row & match
                 row = (row + both | row - both) & full
-        missing = row.bit_count()
-        end = (row >> (len(self.words) - self.answer)).bit_count()
-        return 1 - missing / len(self.words), 1 - end / self.answer
-
-    def is_in(self, words: list[str]) -> float | None:
-        """The shared part if it proves that the passage was copied."""
-        part, answer = self.shared(words)
-        if part >= MIN_SHARED or part >= MIN_SHARED_WITH_ANSWER and answer == 1:
-            return part
-        return None
+        share = 1 - row.bit_count() / self.size
+        answered = row >> (self.size - self.answer) == 0
+        return share if share >= MIN_SHARED or share >= MIN_SHARED_WITH_ANSWER and answered else None
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -194,32 +200,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = []
     for item_id, text in items.collect():
-        words = words_of(text)
-        number = max(1, -(-len(words) // LONGEST_PASSAGE))
-        size = -(-len(words) // number)
-        parts += [Passage(item_id, words[at:at + size]) for at in range(0, len(words), size or 1) if len(words) >= 5]
+        buckets = BUCKET.of(words_of(text)).tolist()
+        size = -(-len(buckets) // max(1, -(-len(buckets) // LONGEST_PASSAGE)))
+        if len(buckets) >= 5:
+            parts += [Passage(item_id, buckets[at:at + size]) for at in range(0, len(buckets), size)]
     space = fit_space(docs, items)
     by_length: dict[int, list[Passage]] = {}
     for part in parts:
-        by_length.setdefault(max(8, -(-len(part.words) // 8) * 8), []).append(part)
+        by_length.setdefault(min(WINDOWS, key=lambda n: max(n / part.size, part.size / n)), []).append(part)
     groups = []
     for length, group in sorted(by_length.items()):
-        vectors = [space.windows(BUCKET.of(p.words), np.array([0]), len(p.words)) for p in group]
-        groups.append((length, group, np.concatenate(vectors).T.copy()))
+        sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in group]
+        groups.append((length, group, unit(np.stack(sums)).T.copy()))
     shared = docs.sparkSession.sparkContext.broadcast((space, groups))
 
-    def search(words: list[str], found: dict[int, tuple[float, int]], offset: int) -> None:
+    def search(buckets: np.ndarray, found: dict[int, tuple[float, int]], offset: int) -> None:
         latent, queries = shared.value
-        buckets = BUCKET.of(words)
-        sums = np.zeros((len(words) + 1, latent.coordinates.shape[1]), np.float32)
-        np.cumsum(latent.coordinates[buckets] - latent.mean, axis=0, out=sums[1:])
+        sums, sequence = latent.running_sums(buckets), buckets.tolist()
         for length, group, vectors in queries:
-            step = length // 4
-            starts = np.arange(0, max(1, len(words) - length + step), step)
-            windows = unit(sums[np.minimum(starts + length, len(words))] - sums[starts])
-            for row, column in zip(*np.nonzero(windows @ vectors >= MIN_COSINE)):
-                begin = max(0, int(starts[row]) - step)
-                part = group[column].is_in(words[begin:int(starts[row]) + length + step])
+            step = length // 3
+            end = max(1, len(sequence) - length + step)
+            windows = sums[length:length + end:step] - sums[:end:step]
+            limits = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))
+            for row, column in zip(*(at.tolist() for at in np.nonzero(windows @ vectors > limits[:, None]))):
+                begin = max(0, row * step - step)
+                part = group[column].is_in(sequence[begin:(row + 1) * step + length])
                 if part is not None and part > found.get(group[column].item_id, (0, 0))[0]:
                     found[group[column].item_id] = part, offset + begin
 
@@ -227,9 +232,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                words, found = words_of(text), {}
-                for at in range(0, len(words), WORDS_AT_ONCE):
-                    search(words[at:at + WORDS_AT_ONCE + 2 * LONGEST_PASSAGE], found, at)
+                buckets, found = BUCKET.of(words_of(text)), {}
+                for at in range(0, len(buckets), WORDS_AT_ONCE):
+                    search(buckets[at:at + WORDS_AT_ONCE + 2 * LONGEST_PASSAGE], found, at)
                 rows += [(doc_id, item_id, part, word) for item_id, (part, word) in found.items()]
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
