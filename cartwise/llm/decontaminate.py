@@ -82,9 +82,10 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class Space:
-    """A latent space: the weighted coordinates of each bucket, with mean 0 over running text."""
+    """A latent space: the weighted coordinates of each bucket, with mean 0 over running text, and the weights."""
 
     coordinates: np.ndarray
+    weights: np.ndarray
 
     def running_sums(self, buckets: np.ndarray) -> np.ndarray:
         """Row k is the sum over the first k words, from which any window follows by a difference.
@@ -154,27 +155,30 @@ def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     scale = np.sqrt(np.maximum(values, max(values.max(), 1e-12) * 1e-6))
     coordinates = (weights[:, None] * (basis @ (turn / scale))).astype(np.float32)
     share = frequency / max(frequency.sum(), 1)
-    return Space(coordinates - (share @ coordinates).astype(np.float32))
+    return Space(coordinates - (share @ coordinates).astype(np.float32), weights)
 
 
 class Passage:
     """A benchmark passage, as buckets, ready for longest-common-subsequence checks with one bit per word."""
 
-    def __init__(self, item_id: int, buckets: list[int]):
+    def __init__(self, item_id: int, buckets: list[int], weights: np.ndarray):
         self.item_id, self.size = item_id, len(buckets)
+        # A copy may miss so many words, so it holds at least ``needed`` of the rarer half.
+        by_rarity = sorted(buckets, key=lambda bucket: (-weights[bucket], bucket))
+        self.rare = frozenset(by_rarity[:-(-self.size // 2)])
+        may_miss = int((1 - MIN_SHARED_WITH_ANSWER) * self.size + 1e-9)
+        self.needed = max(1, -(-self.size // 2) - may_miss)
         self.bits: dict[int, int] = {}
         for k, bucket in enumerate(buckets):
             self.bits[bucket] = self.bits.get(bucket, 0) | 1 << k
-        self.words = frozenset(buckets)
         self.answer = max(1, round(self.size * ANSWER_SHARE))
 
     def is_in(self, buckets: list[int]) -> float | None:
         """The share of the passage in its longest common subsequence with ``buckets``, if that proves a copy.
 
-        Words that are missing altogether bound the share, which settles most cases.
+        Most cases are settled by the passage's rarer words.
         """
-        absent = len(self.words) - len(self.words.intersection(buckets))
-        if self.size - absent < MIN_SHARED_WITH_ANSWER * self.size:
+        if sum(map(self.rare.__contains__, buckets)) < self.needed:
             return None
         full = (1 << self.size) - 1
         row = full
@@ -198,13 +202,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    space = fit_space(docs, items)
     parts = []
     for item_id, text in items.collect():
         buckets = BUCKET.of(words_of(text)).tolist()
         size = -(-len(buckets) // max(1, -(-len(buckets) // LONGEST_PASSAGE)))
         if len(buckets) >= 5:
-            parts += [Passage(item_id, buckets[at:at + size]) for at in range(0, len(buckets), size)]
-    space = fit_space(docs, items)
+            parts += [Passage(item_id, buckets[at:at + size], space.weights) for at in range(0, len(buckets), size)]
     by_length: dict[int, list[Passage]] = {}
     for part in parts:
         by_length.setdefault(min(WINDOWS, key=lambda n: max(n / part.size, part.size / n)), []).append(part)
@@ -212,19 +216,30 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for length, group in sorted(by_length.items()):
         sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in group]
         groups.append((length, group, unit(np.stack(sums)).T.copy()))
-    shared = docs.sparkSession.sparkContext.broadcast((space, groups))
+    rare = np.zeros(BUCKETS, bool)
+    rare[[bucket for part in parts for bucket in part.rare]] = True
+    shared = docs.sparkSession.sparkContext.broadcast((space, groups, rare))
 
     def search(buckets: np.ndarray, found: dict[int, tuple[float, int]], offset: int) -> None:
-        latent, queries = shared.value
-        sums, sequence = latent.running_sums(buckets), buckets.tolist()
+        latent, queries, rare = shared.value
+        size, sums, sequence = len(buckets), None, None
+        rare_before = np.concatenate([[0], np.cumsum(rare[buckets])])
         for length, group, vectors in queries:
+            # A window is read with one step more on either side; without enough rare words it holds no passage.
             step = length // 3
-            end = max(1, len(sequence) - length + step)
-            windows = sums[length:length + end:step] - sums[:end:step]
+            starts = np.arange(0, max(1, size - length + step), step)
+            held = (rare_before[np.minimum(starts + length + step, size)] - rare_before[np.maximum(starts - step, 0)])
+            starts = starts[held >= min(part.needed for part in group)]
+            if not len(starts):
+                continue
+            if sums is None:
+                sums, sequence = latent.running_sums(buckets), buckets.tolist()
+            windows = sums[starts + length] - sums[starts]
             limits = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))
-            for row, column in zip(*(at.tolist() for at in np.nonzero(windows @ vectors > limits[:, None]))):
-                begin = max(0, row * step - step)
-                part = group[column].is_in(sequence[begin:(row + 1) * step + length])
+            rows, columns = np.nonzero(windows @ vectors > limits[:, None])
+            for start, column in zip(starts[rows].tolist(), columns.tolist()):
+                begin = max(0, start - step)
+                part = group[column].is_in(sequence[begin:start + length + step])
                 if part is not None and part > found.get(group[column].item_id, (0, 0))[0]:
                     found[group[column].item_id] = part, offset + begin
 
