@@ -54,8 +54,8 @@ def unchunked(body: bytes) -> bytes | None:
 
 
 def record_id(page_id: int | None, url: str | None, digest: bytes) -> str:
-    """The same page gets the same id on every run."""
-    name = f"{page_id}\n{url}\n{digest.hex()}"
+    """The same page gets the same id on every run; a page without an id is known by its address."""
+    name = f"{url if page_id is None else page_id}\n{digest.hex()}"
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
@@ -64,15 +64,16 @@ def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def page_records(page_id, url, payload: bytes, origin: tuple | None, date: str, segment_bytes: int) -> list[bytes]:
-    """The records of one page; ``origin`` is the (page_id, url) it repeats, if any."""
+def page_records(page_id: int | None, url: str | None, payload: bytes, origin: int | None, date: str,
+                 segment_bytes: int) -> list[bytes]:
+    """The records of one page; ``origin`` is the page_id of the page it repeats, if any."""
     digest = hashlib.sha1(payload).digest()
     name = record_id(page_id, url, digest)
     target = None if url is None else "".join(url.split())
     fields = {"WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": target, "WARC-Page-ID": page_id,
               "WARC-Payload-Digest": "sha1:" + base64.b32encode(digest).decode()}
     if origin is not None:
-        return [_record("revisit", fields | {"WARC-Profile": SAME_CONTENT, "WARC-Refers-To": record_id(*origin, digest)}, b"")]
+        return [_record("revisit", fields | {"WARC-Profile": SAME_CONTENT, "WARC-Refers-To": record_id(origin, None, digest)}, b"")]
     block = HTTP_HEAD + chunked(payload)
     if len(block) <= segment_bytes:
         return [_record("response", fields, block)]
@@ -90,7 +91,7 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, se
     """Write ``pages`` (page_id, url, html) to compressed archives in the new folder ``path``.
 
     Of pages with equal content of at least ``min_revisit_bytes``, the one with the largest page_id
-    (then url) keeps it and the others refer to it; equal rows all keep it.  A null html is
+    keeps it and the others refer to it; repeated rows of that page all keep it.  A null html is
     written as an empty page.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -98,11 +99,10 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, se
     long = F.octet_length("payload") >= min_revisit_bytes
     origins = checkpointed(
         rows.where(long).groupBy(digest.alias("digest"))
-        .agg(F.max(F.struct("page_id", "url")).alias("origin"), F.count("*").alias("pages")).where("pages > 1"))
+        .agg(F.max("page_id").alias("origin"), F.count("*").alias("pages")).where("pages > 1"))
     marked = (
         rows.withColumn("digest", F.when(long, digest)).join(origins, "digest", "left")
-        .select("page_id", "url", "payload", F.when(~F.struct("page_id", "url").eqNullSafe(F.col("origin")),
-                                                    F.col("origin")).alias("origin")))
+        .select("page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("origin")), F.col("origin")).alias("origin")))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
@@ -111,12 +111,12 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, se
                 part = batch.slice(row, 200)
                 records = [
                     record for page_id, url, payload, origin in zip(*(part[c].to_pylist() for c in part.schema.names))
-                    for record in page_records(page_id, url, payload, origin and tuple(origin.values()), date, segment_bytes)]
+                    for record in page_records(page_id, url, payload, origin, date, segment_bytes)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
 
     # A record is one line of a text file whose line end is the end of a WARC record.
     marked.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option(
-        "lineSep", RECORD_END).option("compression", "gzip").text(path)
+        "lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _parsed(batches):
