@@ -106,7 +106,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, column: str = "score") ->
     """``docs`` with the probability that a document is good, 0 to 1, in ``column``, which is replaced if there."""
     model = quality_model(docs, labels)
     row = F.struct(*[name for name in docs.columns if name != column]).alias("_row")
-    measured = docs.select(row, *(c.alias(n) for n, c in text_statistics(F.col("text")).items()))
+    # The row number keeps Spark from copying the statistics into every rule that uses them.
+    measured = docs.select(row, *(c.alias(n) for n, c in text_statistics(F.col("text")).items()),
+                           F.monotonically_increasing_id().alias("_number"))
     return measured.select("_row.*", model.score().alias(column))
 
 
