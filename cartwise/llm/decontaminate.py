@@ -131,6 +131,7 @@ def _gram_product(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) ->
     for row in sample.mapInArrow(run, "total binary, small binary").toLocalIterator():
         total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
         small += np.frombuffer(row["small"]).reshape(small.shape)
+    shared.destroy()
     return total, small
 
 

@@ -19,7 +19,7 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # A field: label, separator, value.
-FIELD = r"""(?<![\p{L}\d_-])([\p{L}_][\p{L}\d_-]{1,40}+)( ?[:=] ?["']?)([^\s"',;]*+(?<![.:!?)]))"""
+FIELD = r"""(?<![\p{L}\d_-])([\p{L}_][\p{L}\d_-]{1,40}+)( ?[:=] ?["']?)([^\s"',;]*(?<![.:!?)]))"""
 HEX_KEY = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
 ROUNDS = 4
 MIN_SEEDS = 3
