@@ -32,18 +32,6 @@ QUERY_BLOCK_ROWS = 1024
 TIE_DIGITS = 9
 
 
-def l2_normalize(vec: Column) -> Column:
-    """Divide by the Euclidean norm; an all-zero vector stays all zeros."""
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when(norm > 0, F.transform(vec, lambda x: x.cast("double") / norm)).otherwise(
-        F.transform(vec, lambda x: F.lit(0.0)))
-
-
-def pad_or_cut(vec: Column, dim: int) -> Column:
-    """Zero-pad or truncate to ``dim`` entries."""
-    return F.slice(F.concat(vec, F.array_repeat(F.lit(0.0), dim)), 1, dim)
-
-
 def similarity_from_distance(distance: Column) -> Column:
     """Display score of a Euclidean distance: ``max(0, 1 - d / 2)``."""
     return F.greatest(F.lit(0.0), F.lit(1.0) - distance / 2.0)

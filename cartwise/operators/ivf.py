@@ -26,7 +26,6 @@ from cartwise.functions.vectors import BLOCK_ROWS, block_search, nearest
 from cartwise.session import checkpointed
 
 DEFAULT_LISTS = 100
-MAX_STEPS = 100
 # Spark ML k-means iterations for the starting centroids; Lloyd steps finish the job exactly.
 KMEANS_ITER = 20
 
@@ -57,7 +56,11 @@ def _assign(vectors: DataFrame, centroids: DataFrame, item_col: str) -> DataFram
 
 def build_index(vectors: DataFrame, item_col: str, lists: int = DEFAULT_LISTS, dim: int = 128,
                 seed: int = 42) -> IvfIndex:
-    """Partition the ``dim``-long vectors of ``vectors`` (item_col, vec) into ``lists`` lists."""
+    """Partition the ``dim``-long vectors of ``vectors`` (item_col, vec) into ``lists`` lists.
+
+    Steps go on until no vector moves.  An assignment that comes back after others could only
+    repeat for ever, so it raises an error.
+    """
     spark = vectors.sparkSession
     vecs = vectors.where(F.size("vec") == F.lit(int(dim))).select(item_col, F.col("vec").cast("array<double>"))
     vecs = checkpointed(vecs)
@@ -66,8 +69,8 @@ def build_index(vectors: DataFrame, item_col: str, lists: int = DEFAULT_LISTS, d
     centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     centroids = checkpointed(spark.createDataFrame(centers, "list_id int, vec array<double>"))
     assignments = checkpointed(_assign(vecs, centroids, item_col))
-    steps = 0
-    while steps < MAX_STEPS:
+    steps, seen, changed = 0, set(), None
+    while changed != 0:
         steps += 1
         means = _means(vecs, assignments, item_col)
         centroids = checkpointed(centroids.join(means.withColumnRenamed("vec", "_mean"), "list_id", "left")
@@ -76,8 +79,10 @@ def build_index(vectors: DataFrame, item_col: str, lists: int = DEFAULT_LISTS, d
         changed = (moved.join(assignments.select(item_col, F.col("list_id").alias("_old")), item_col)
                    .where(F.col("list_id") != F.col("_old")).count())
         assignments = moved
-        if changed == 0:
-            break
+        state = moved.agg(F.expr(f"bit_xor(xxhash64({item_col}, list_id))")).first()[0]
+        if changed and state in seen:
+            raise RuntimeError(f"k-means assignments repeat after {steps} steps without a fixed point")
+        seen.add(state)
     return IvfIndex(assignments, centroids, item_col, steps)
 
 

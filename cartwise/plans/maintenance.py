@@ -283,8 +283,8 @@ def append_rows(store: Store, table: str, existing: DataFrame, rows: DataFrame,
     """Append rows to a table with its column defaults and new serial ids; publish the result.
 
     Absent columns take the schema default (stock 0, active true), times take
-    ``as_of``, and rows without an id get ``max(id) + position``, numbered in
-    a distributed way (per-partition counts, no single-task window).
+    ``as_of``, and rows without an id are numbered above every stored and given id,
+    in a distributed way (per-partition counts, no single-task window).
     """
     schema = TABLES[table]
     key = PRIMARY_KEYS[table]
@@ -300,7 +300,8 @@ def append_rows(store: Store, table: str, existing: DataFrame, rows: DataFrame,
             value = F.lit(None)
         filled = filled.withColumn(field.name, value.cast(field.dataType))
     filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    taken = existing.select(key).unionByName(filled.select(key))
+    top = taken.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
     missing = filled.where(F.col(key).isNull()).drop(key).withColumn("_order", F.monotonically_increasing_id())
     numbered = attach(with_position(missing, ["_order"], "_pos"), top).withColumn(
         key, (F.col("_top") + F.col("_pos")).cast("long"))

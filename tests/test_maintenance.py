@@ -100,6 +100,7 @@ def test_append_rows_fills_defaults_and_ids(spark, tmp_path):
                                   (20, "d@example.com", "D")], "customer_id bigint, email string, name string")
     out = {r.customer_id: r for r in M.append_rows(store, "customers", existing, rows,
                                                    dt.datetime(2025, 1, 1)).collect()}
-    assert sorted(out) == [7, 8, 9, 20]
-    assert {out[8].email, out[9].email} == {"b@example.com", "c@example.com"}
-    assert out[8].is_active is True and out[20].created_at == dt.datetime(2025, 1, 1)
+    # New ids start above the stored id 7 and the given id 20, so none is given out twice.
+    assert sorted(out) == [7, 20, 21, 22]
+    assert {out[21].email, out[22].email} == {"b@example.com", "c@example.com"}
+    assert out[21].is_active is True and out[20].created_at == dt.datetime(2025, 1, 1)
