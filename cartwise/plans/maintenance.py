@@ -284,7 +284,8 @@ def append_rows(store: Store, table: str, existing: DataFrame, rows: DataFrame,
 
     Absent columns take the schema default (stock 0, active true), times take
     ``as_of``, and rows without an id are numbered above every stored and given id,
-    in a distributed way (per-partition counts, no single-task window).
+    in a distributed way (per-partition counts, no single-task window).  A given id that is
+    stored already or given twice raises an error before anything is written.
     """
     schema = TABLES[table]
     key = PRIMARY_KEYS[table]
@@ -300,6 +301,10 @@ def append_rows(store: Store, table: str, existing: DataFrame, rows: DataFrame,
             value = F.lit(None)
         filled = filled.withColumn(field.name, value.cast(field.dataType))
     filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    given = filled.select(key).where(F.col(key).isNotNull())
+    repeated = given.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.unionByName(given.join(existing.select(key), key, "left_semi")).isEmpty():
+        raise ValueError(f"a given {key} is already stored or given twice; nothing was added")
     taken = existing.select(key).unionByName(filled.select(key))
     top = taken.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
     missing = filled.where(F.col(key).isNull()).drop(key).withColumn("_order", F.monotonically_increasing_id())

@@ -104,3 +104,5 @@ def test_append_rows_fills_defaults_and_ids(spark, tmp_path):
     assert sorted(out) == [7, 20, 21, 22]
     assert {out[21].email, out[22].email} == {"b@example.com", "c@example.com"}
     assert out[21].is_active is True and out[20].created_at == dt.datetime(2025, 1, 1)
+    with pytest.raises(ValueError):
+        M.append_rows(store, "customers", existing, rows.withColumn("customer_id", F.lit(7).cast("long")))
