@@ -143,4 +143,4 @@ def test_quality_rules_hold_on_unseen_documents(spark):
     found = {r.doc_id: r.score for r in quality_rules.score_quality(docs, labels).collect()}
     assert all((found[k] >= 0.3) == (k % 3 > 0) for k in found)
     unlabelled = quality_rules.score_quality(docs, labels.limit(0))
-    assert [r.score for r in unlabelled.distinct().collect()] == [pytest.approx(0.5)]
+    assert [r.score for r in unlabelled.select("score").distinct().collect()] == [pytest.approx(0.5)]
