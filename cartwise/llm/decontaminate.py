@@ -34,6 +34,7 @@ ANSWER_SHARE = 0.25
 WINDOWS = [8, 12, 16, 21, 28, 37, 49, 64]
 LONGEST_PASSAGE = WINDOWS[-1]
 WORDS_AT_ONCE = 20000
+CHECKED_AT_ONCE = 20000
 CACHED_WORDS = 600_000
 
 
@@ -88,14 +89,9 @@ class Space:
     weights: np.ndarray
 
     def running_sums(self, buckets: np.ndarray) -> np.ndarray:
-        """Row k is the sum over the first k words, from which any window follows by a difference.
-
-        The last sum is repeated, for windows that reach over the end.
-        """
-        size = len(buckets)
-        sums = np.zeros((size + 1 + 2 * LONGEST_PASSAGE, self.coordinates.shape[1]), np.float32)
-        np.cumsum(self.coordinates[buckets], axis=0, out=sums[1:size + 1])
-        sums[size + 1:] = sums[size]
+        """Row k is the sum over the first k words, from which any window follows by a difference."""
+        sums = np.zeros((len(buckets) + 1, self.coordinates.shape[1]), np.float32)
+        np.cumsum(self.coordinates[buckets], axis=0, out=sums[1:])
         return sums
 
 
@@ -166,7 +162,7 @@ class Passage:
         self.item_id, self.size = item_id, len(buckets)
         # A copy may miss so many words, so it holds at least ``needed`` of the rarer half.
         by_rarity = sorted(buckets, key=lambda bucket: (-weights[bucket], bucket))
-        self.rare = frozenset(by_rarity[:-(-self.size // 2)])
+        self.rare = sorted(set(by_rarity[:-(-self.size // 2)]))
         may_miss = int((1 - MIN_SHARED_WITH_ANSWER) * self.size + 1e-9)
         self.needed = max(1, -(-self.size // 2) - may_miss)
         self.bits: dict[int, int] = {}
@@ -175,12 +171,7 @@ class Passage:
         self.answer = max(1, round(self.size * ANSWER_SHARE))
 
     def is_in(self, buckets: list[int]) -> float | None:
-        """The share of the passage in its longest common subsequence with ``buckets``, if that proves a copy.
-
-        Most cases are settled by the passage's rarer words.
-        """
-        if sum(map(self.rare.__contains__, buckets)) < self.needed:
-            return None
+        """The share of the passage in its longest common subsequence with ``buckets``, if that proves a copy."""
         full = (1 << self.size) - 1
         row = full
         for bucket in buckets:
@@ -192,6 +183,101 @@ class Passage:
         return share if share >= MIN_SHARED or share >= MIN_SHARED_WITH_ANSWER and answered else None
 
 
+class Group:
+    """The passages that are compared with windows of one length."""
+
+    def __init__(self, length: int, parts: list[Passage], space: Space):
+        self.length, self.step, self.parts = length, length // 3, parts
+        sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in parts]
+        self.vectors = unit(np.stack(sums)).T.copy()
+        self.needed = np.array([part.needed for part in parts])
+        # Row 0 stands for all words that are rare in none of the passages.
+        words = sorted({bucket for part in parts for bucket in part.rare})
+        self.codes = np.zeros(BUCKETS, np.int32)
+        self.codes[words] = np.arange(1, len(words) + 1)
+        self.rare = np.zeros((len(words) + 1, len(parts)), bool)
+        for column, part in enumerate(parts):
+            self.rare[self.codes[part.rare], column] = True
+
+    def candidates(self, buckets: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
+        """Windows near a passage in the latent space that also hold enough of its rarer words.
+
+        ``buckets`` holds pieces of text of the given ``sizes`` one after another; windows stay within
+        a piece.  Yields the piece, the bounds of the words to verify, and the passage.
+        """
+        length, step = self.length, self.step
+        ends = np.cumsum(sizes)
+        counts = -(-np.maximum(1, sizes - length + step) // step)
+        piece = np.repeat(np.arange(len(sizes)), counts)
+        starts = (np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)) * step + (ends - sizes)[piece]
+        # A window is verified with one step more on either side.
+        low = np.maximum(starts - step, (ends - sizes)[piece])
+        high = np.minimum(starts + length + step, ends[piece])
+        codes = self.codes[buckets]
+        rare_before = np.concatenate([[0], np.cumsum(codes > 0)])
+        kept = np.flatnonzero(rare_before[high] - rare_before[low] >= self.needed.min())
+        piece, starts, low, high = piece[kept], starts[kept], low[kept], high[kept]
+        windows = sums[np.minimum(starts + length, ends[piece])] - sums[starts]
+        limits = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))
+        rows, columns = np.nonzero(windows @ self.vectors > limits[:, None])
+        reach = np.arange(length + 2 * step)
+        for at in range(0, len(rows), CHECKED_AT_ONCE):
+            row, column = rows[at:at + CHECKED_AT_ONCE], columns[at:at + CHECKED_AT_ONCE]
+            places = low[row, None] + reach
+            words = np.where(places < high[row, None], codes[np.minimum(places, len(codes) - 1)], 0)
+            enough = np.flatnonzero(self.rare[words, column[:, None]].sum(axis=1) >= self.needed[column])
+            for r, c in zip(row[enough].tolist(), column[enough].tolist()):
+                yield int(piece[r]), int(low[r]), int(high[r]), self.parts[c]
+
+
+def passage_groups(items: list[tuple[int, str]], space: Space) -> list[Group]:
+    """The passages by window length; long ones are cut into parts of equal size."""
+    by_length: dict[int, list[Passage]] = {}
+    for item_id, text in items:
+        buckets = BUCKET.of(words_of(text)).tolist()
+        size = -(-len(buckets) // max(1, -(-len(buckets) // LONGEST_PASSAGE)))
+        if len(buckets) >= 5:
+            for at in range(0, len(buckets), size):
+                part = Passage(item_id, buckets[at:at + size], space.weights)
+                nearest = min(WINDOWS, key=lambda n: max(n / part.size, part.size / n))
+                by_length.setdefault(nearest, []).append(part)
+    return [Group(length, parts, space) for length, parts in sorted(by_length.items())]
+
+
+def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[tuple[int, int, float, int]]:
+    """The passages in ``texts``: position of the text, item_id, share found and first word of the best window.
+
+    Texts are searched together in blocks of about WORDS_AT_ONCE words; longer ones are cut with an overlap.
+    """
+    found: dict[tuple[int, int], tuple[float, int]] = {}
+    block: list[tuple[int, int, np.ndarray]] = []
+
+    def finish() -> None:
+        sizes = np.array([len(piece) for _, _, piece in block])
+        buckets = np.concatenate([piece for _, _, piece in block])
+        sums, begins = space.running_sums(buckets), np.cumsum(sizes) - sizes
+        for group in groups:
+            for number, low, high, part in group.candidates(buckets, sums, sizes):
+                text, offset, _ = block[number]
+                share = part.is_in(buckets[low:high].tolist())
+                if share is not None and share > found.get((text, part.item_id), (0, 0))[0]:
+                    found[text, part.item_id] = share, offset + low - int(begins[number])
+        block.clear()
+
+    waiting = 0
+    for number, text in enumerate(texts):
+        buckets = BUCKET.of(words_of(text))
+        for at in range(0, len(buckets), WORDS_AT_ONCE):
+            block.append((number, at, buckets[at:at + WORDS_AT_ONCE + 2 * LONGEST_PASSAGE]))
+            waiting += len(block[-1][2])
+            if waiting >= WORDS_AT_ONCE:
+                finish()
+                waiting = 0
+    if block:
+        finish()
+    return [(text, item_id, share, word) for (text, item_id), (share, word) in found.items()]
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark passage that a document contains.
 
@@ -204,54 +290,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     space = fit_space(docs, items)
-    parts = []
-    for item_id, text in items.collect():
-        buckets = BUCKET.of(words_of(text)).tolist()
-        size = -(-len(buckets) // max(1, -(-len(buckets) // LONGEST_PASSAGE)))
-        if len(buckets) >= 5:
-            parts += [Passage(item_id, buckets[at:at + size], space.weights) for at in range(0, len(buckets), size)]
-    by_length: dict[int, list[Passage]] = {}
-    for part in parts:
-        by_length.setdefault(min(WINDOWS, key=lambda n: max(n / part.size, part.size / n)), []).append(part)
-    groups = []
-    for length, group in sorted(by_length.items()):
-        sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in group]
-        groups.append((length, group, unit(np.stack(sums)).T.copy()))
-    rare = np.zeros(BUCKETS, bool)
-    rare[[bucket for part in parts for bucket in part.rare]] = True
-    shared = docs.sparkSession.sparkContext.broadcast((space, groups, rare))
-
-    def search(buckets: np.ndarray, found: dict[int, tuple[float, int]], offset: int) -> None:
-        latent, queries, rare = shared.value
-        size, sums, sequence = len(buckets), None, None
-        rare_before = np.concatenate([[0], np.cumsum(rare[buckets])])
-        for length, group, vectors in queries:
-            # A window is read with one step more on either side; without enough rare words it holds no passage.
-            step = length // 3
-            starts = np.arange(0, max(1, size - length + step), step)
-            held = (rare_before[np.minimum(starts + length + step, size)] - rare_before[np.maximum(starts - step, 0)])
-            starts = starts[held >= min(part.needed for part in group)]
-            if not len(starts):
-                continue
-            if sums is None:
-                sums, sequence = latent.running_sums(buckets), buckets.tolist()
-            windows = sums[starts + length] - sums[starts]
-            limits = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))
-            rows, columns = np.nonzero(windows @ vectors > limits[:, None])
-            for start, column in zip(starts[rows].tolist(), columns.tolist()):
-                begin = max(0, start - step)
-                part = group[column].is_in(sequence[begin:start + length + step])
-                if part is not None and part > found.get(group[column].item_id, (0, 0))[0]:
-                    found[group[column].item_id] = part, offset + begin
+    shared = docs.sparkSession.sparkContext.broadcast((space, passage_groups(items.collect(), space)))
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                buckets, found = BUCKET.of(words_of(text)), {}
-                for at in range(0, len(buckets), WORDS_AT_ONCE):
-                    search(buckets[at:at + WORDS_AT_ONCE + 2 * LONGEST_PASSAGE], found, at)
-                rows += [(doc_id, item_id, part, word) for item_id, (part, word) in found.items()]
+            ids = batch["doc_id"].to_pylist()
+            rows = [(ids[text], *rest) for text, *rest in search(batch["text"].to_pylist(), *shared.value)]
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
