@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.frames import side_by_side
@@ -54,6 +55,37 @@ def popular_products_revenue(products: DataFrame, purchases: DataFrame, limit_co
     return top.select("rank", "product_id", "product_name", "category", "purchase_count", "total_revenue")
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again later, and what they spend.
+
+    One row per ``cohort_month`` and number of calendar months since it in which one of its customers
+    bought.  Undated purchases are left out.  Rows are first summed per customer and month, so
+    the windows see months, not purchases.
+    """
+    monthly = (distinct_purchases(purchases).where("purchase_date is not null")
+               .groupBy("customer_id", F.trunc("purchase_date", "month").alias("month"))
+               .agg(F.sum("total_amount").alias("spent")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (monthly.withColumn("cohort_month", first).groupBy("cohort_month", since.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("spent").cast(MONEY).alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", size).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "revenue")
+
+
+COHORT_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases WHERE purchase_date IS NOT NULL),
+f AS (SELECT customer_id, CAST(date_trunc('month', min(purchase_date)) AS DATE) AS cohort_month FROM p GROUP BY customer_id),
+n AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, purchase_date) AS INTEGER) AS months_since, cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_customers AS retention,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue
+FROM p JOIN f USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, months_since, cohort_customers
+"""
+
+
 def product_analytics(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per catalog product: purchase rows, units, revenue and mean line value."""
     sales = (distinct_purchases(purchases).groupBy("product_id")

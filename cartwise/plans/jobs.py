@@ -66,6 +66,10 @@ def category_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_sales_report(shop.products, shop.purchases)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(Shop(spark, data_dir).purchases)
+
+
 def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.products_per_category(Shop(spark, data_dir).products)
 
@@ -371,6 +375,20 @@ def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 shop.purchases, shop.customer_embeddings)
 
 
+def cascade_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes the products that are out of stock (NULL is not out of stock)."""
+    shop = Shop(spark, data_dir)
+    keys = shop.products.where("stock_quantity = 0").select("product_id")
+    return maintenance.cascade_delete_products(_store(spark, "cascade_delete_products"), keys, shop.products,
+                                               shop.purchases, shop.product_embeddings)
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return maintenance.merge_duplicate_accounts(_store(spark, "merge_duplicate_accounts"), shop.customers,
+                                                shop.purchases, shop.customer_embeddings)
+
+
 def cascade_delete_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes model version 3 and its vectors."""
     shop = Shop(spark, data_dir)

@@ -22,9 +22,10 @@ from cartwise.operators import quality
 from cartwise.operators.analytics import customer_features, matrix_stats
 from cartwise.operators.customer_vectors import (preference_embeddings, purchase_embeddings_cf,
                                                  weighted_mean_vectors)
-from cartwise.operators.purchases import interactions
+from cartwise.operators.purchases import distinct_purchases, interactions
 from cartwise.operators.recommend import ScoreTables
 from cartwise.operators.text_vectors import DEFAULT_DIM, DEFAULT_MAX_FEATURES, product_tfidf_embeddings
+from cartwise.session import checkpointed
 from cartwise.sources.schemas import MODEL_VERSIONS, PRIMARY_KEYS, TABLES
 from cartwise.sources.store import Store
 
@@ -82,6 +83,15 @@ def cascade_delete_customers(store: Store, keys: DataFrame, customers: DataFrame
     return _publish_and_count(store, before, after)
 
 
+def cascade_delete_products(store: Store, keys: DataFrame, products: DataFrame, purchases: DataFrame,
+                            product_embeddings: DataFrame) -> DataFrame:
+    """Remove products with their purchases and stored vectors; report rows per table."""
+    keys = keys.select("product_id").distinct()
+    before = {"products": products, "purchases": purchases, "product_embeddings": product_embeddings}
+    after = {name: df.join(keys, "product_id", "left_anti") for name, df in before.items()}
+    return _publish_and_count(store, before, after)
+
+
 def cascade_delete_model_version(store: Store, version: int, model_versions: DataFrame,
                                  product_embeddings: DataFrame, customer_embeddings: DataFrame) -> DataFrame:
     """Remove a registry row and every stored vector trained under it."""
@@ -97,6 +107,38 @@ def cascade_delete_model_version(store: Store, version: int, model_versions: Dat
     return _publish_and_count(store, before, after)
 
 
+# --------------------------------------------------------------- accounts
+
+def merge_duplicate_accounts(store: Store, customers: DataFrame, purchases: DataFrame,
+                             customer_embeddings: DataFrame) -> DataFrame:
+    """Merge accounts with the same email address into the one with the smallest id.
+
+    Addresses are compared, and stored, without white space around them and in lower case; accounts
+    with an empty or missing address stay alone.  Purchases move to the remaining account, vectors of
+    merged-away accounts go.  Returns the remaining accounts with ``merged_accounts`` (accounts in
+    the group) and ``purchase_rows`` (distinct purchases of the group).
+    """
+    cleaned = customers.withColumn("email", F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")))
+    known = cleaned.where("email <> ''")
+    groups = known.groupBy("email").agg(F.min("customer_id").alias("kept_id"), F.count(F.lit(1)).alias("merged_accounts"))
+    groups = groups.where("merged_accounts > 1")
+    moved = checkpointed(known.join(groups, "email").where("customer_id <> kept_id").select("customer_id", "kept_id"))
+    remaining = cleaned.join(moved, "customer_id", "left_anti").select(*customers.columns)
+    owner = F.coalesce("kept_id", "customer_id").alias("customer_id")
+    paths = {
+        "customers": store.write("customers", remaining),
+        "purchases": store.write("purchases", purchases.join(moved, "customer_id", "left").select(
+            *[owner if name == "customer_id" else F.col(name) for name in purchases.columns])),
+        "customer_embeddings": store.write("customer_embeddings", customer_embeddings.join(moved, "customer_id", "left_anti")),
+    }
+    store.publish(paths)
+    sizes = moved.groupBy(F.col("kept_id").alias("customer_id")).agg((F.count(F.lit(1)) + 1).alias("merged_accounts"))
+    bought = distinct_purchases(store.read("purchases")).groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchase_rows"))
+    return (store.read("customers").join(sizes, "customer_id", "left").join(bought, "customer_id", "left")
+            .select(*customers.columns, F.coalesce("merged_accounts", F.lit(1)).cast("long").alias("merged_accounts"),
+                    F.coalesce("purchase_rows", F.lit(0)).cast("long").alias("purchase_rows")))
+
+
 # ---------------------------------------------------------------- upserts
 
 def next_version(model_versions: DataFrame) -> int:
@@ -168,8 +210,8 @@ def retrain_models(store: Store, products: DataFrame, purchases: DataFrame, mode
 
     Snapshots are tagged with the version, so a run that stopped part-way is
     completed by a rerun (which picks the same version, because the registry
-    row is appended last).  Stored recommendation lists are cleared after the
-    version is published.
+    row is appended last).  Vectors, registry and cleared recommendation lists
+    are published together, so no list of an older model outlives it.
     """
     spark = store.spark
     version = next_version(model_versions)
@@ -188,16 +230,14 @@ def retrain_models(store: Store, products: DataFrame, purchases: DataFrame, mode
         utc(as_of).alias("updated_at"))
     paths["customer_embeddings"] = store.write("customer_embeddings", preference, tag)
     stats = matrix_stats(purchases).first()
-    params = {"content_based": {"tfidf_max_features": max_features, "ngram_range": [1, 2], "dimension": dim},
-              "collaborative_filtering": {"purchase_space_width": stats["sold_products"],
-                                          "normalization": "l2"}}
+    params = {"text_terms": max_features, "longest_term_words": 2, "text_vector_length": dim,
+              "purchase_vector_length": stats["sold_products"], "vector_norm": "l2"}
     metrics = {k: stats[k] for k in ("buyers", "sold_products", "pairs", "sparsity")}
     registry = model_versions.select(*MODEL_VERSIONS.fieldNames()).unionByName(
         registry_row(spark, version, "hybrid_recommender", dim, params, metrics, None, as_of))
     paths["model_versions"] = store.write("model_versions", registry, tag)
+    paths["recommendations"] = store.write("recommendations", spark.createDataFrame([], STORE_SCHEMA), tag)
     store.publish(paths, {"model_version_id": version})
-    store.publish({"recommendations": store.write("recommendations", spark.createDataFrame([], STORE_SCHEMA),
-                                                  f"cleared-{tag}")})
     out = attach(attach(
         spark.read.parquet(paths["product_embeddings"]).agg(F.count(F.lit(1)).alias("product_vectors")),
         spark.read.parquet(paths["customer_purchase_vectors"]).agg(
@@ -226,6 +266,8 @@ def materialize_recommendations(store: Store, tables: ScoreTables, strategy: str
     fresh = current.where(mine & (F.col("expires_at") > utc(as_of)))
     stale = tables.customers.select("customer_id").join(fresh.select("customer_id").distinct(), "customer_id",
                                                          "left_anti")
+    if stale.isEmpty():
+        return current
     recomputed = (tables.lists(strategy, limit).join(stale, "customer_id", "left_semi")
                   .select(F.lit(strategy).alias("strategy"), F.lit(int(limit)).alias("limit"),
                           "customer_id", "rank", "product_id", "score", "reason",
@@ -334,6 +376,20 @@ CASCADE_DELETE_MODEL_VERSION_SQL = "\nUNION ALL\n".join([
     _removal_counts_sql("product_embeddings", "model_version_id <> 3"),
     _removal_counts_sql("customer_embeddings", "model_version_id <> 3")])
 
+_SOLD_OUT = "(SELECT product_id FROM products WHERE stock_quantity = 0)"
+CASCADE_DELETE_PRODUCTS_SQL = "\nUNION ALL\n".join(
+    _removal_counts_sql(t, f"product_id NOT IN {_SOLD_OUT}") for t in ("products", "purchases", "product_embeddings"))
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = r"""
+WITH c AS (SELECT *, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e FROM customers),
+g AS (SELECT *, min(customer_id) OVER same AS kept, count(*) OVER same AS n FROM c
+      WINDOW same AS (PARTITION BY e, CASE WHEN e = '' THEN customer_id END)),
+b AS (SELECT kept, count(DISTINCT purchase_id) AS rows FROM purchases JOIN g USING (customer_id) GROUP BY kept)
+SELECT customer_id, e AS email, name, created_at, last_login, is_active, n AS merged_accounts,
+       coalesce(b.rows, 0) AS purchase_rows
+FROM g LEFT JOIN b USING (kept) WHERE customer_id = kept
+"""
+
 _NEXT_VERSION = "(SELECT coalesce(max(id), 0) + 1 FROM model_versions)"
 _AS_OF_UTC = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
 

@@ -2,10 +2,9 @@
 
 Parquet has no transactions, so every write goes to a fresh snapshot folder
 that nothing reads yet, and a *manifest* (a small JSON file naming one
-snapshot per table) makes a set of snapshots current at once.  Manifests are
-numbered and created with "fail if it exists", so a publish either happens
-completely or not at all and two writers cannot both claim a number.  A
-snapshot that is being read is never overwritten.
+snapshot per table) makes a set of snapshots current at once.  A manifest is
+written under another name and then renamed to its number, so readers never see
+half of one.  A snapshot that was ever published is never overwritten.
 """
 
 from __future__ import annotations
@@ -41,6 +40,8 @@ class Store:
         step rewrites its own unpublished snapshot instead of adding another.
         """
         path = self.snapshot_path(name, tag)
+        if tag and any(path in self._manifest(n)["tables"].values() for n in self._manifest_numbers()):
+            raise FileExistsError(f"snapshot {tag} of {name} is published already")
         writer = df.write.mode("overwrite" if tag else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -66,9 +67,10 @@ class Store:
     def current(self) -> dict:
         """The latest published manifest: ``{"tables": {name: path}, ...}``; empty before the first."""
         numbers = self._manifest_numbers()
-        if not numbers:
-            return {"version": 0, "tables": {}}
-        stream = self._fs.open(self._path_cls(f"{self.root}/{MANIFESTS}/{numbers[-1]:08d}.json"))
+        return self._manifest(numbers[-1]) if numbers else {"version": 0, "tables": {}}
+
+    def _manifest(self, number: int) -> dict:
+        stream = self._fs.open(self._path_cls(f"{self.root}/{MANIFESTS}/{number:08d}.json"))
         try:
             data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
@@ -82,11 +84,15 @@ class Store:
         merged.update(tables)
         number = manifest.get("version", 0) + 1
         body = json.dumps({"version": number, "tables": merged, "info": info or {}}, sort_keys=True)
-        out = self._fs.create(self._path_cls(f"{self.root}/{MANIFESTS}/{number:08d}.json"), False)
+        final = self._path_cls(f"{self.root}/{MANIFESTS}/{number:08d}.json")
+        draft = self._path_cls(f"{self.root}/{MANIFESTS}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"another writer published version {number}")
         return number
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

@@ -17,6 +17,9 @@ CASES = [
     (jobs.constraint_violations, Q.CONSTRAINT_VIOLATIONS_SQL),
     (jobs.ingest_snapshot, Q.INGEST_SNAPSHOT_SQL),
     (jobs.cascade_delete_customers, M.CASCADE_DELETE_CUSTOMERS_SQL),
+    (jobs.cascade_delete_products, M.CASCADE_DELETE_PRODUCTS_SQL),
+    (jobs.merge_duplicate_accounts, M.MERGE_DUPLICATE_ACCOUNTS_SQL),
+    (jobs.cohort_retention, A.COHORT_RETENTION_SQL),
     (jobs.cascade_delete_model_version, M.CASCADE_DELETE_MODEL_VERSION_SQL),
     (jobs.upsert_product_embeddings, M.UPSERT_PRODUCT_EMBEDDINGS_SQL),
     (jobs.upsert_customer_embeddings, M.UPSERT_CUSTOMER_EMBEDDINGS_SQL),
@@ -69,6 +72,21 @@ def test_publish_is_all_or_nothing_and_numbered(spark, tmp_path):
     assert store.read("t").count() == 5 and store.read("u").count() == 3
 
 
+def test_retraining_stopped_before_publishing_completes_on_a_rerun(spark, sf_dir, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"))
+    tables = [spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("products", "purchases", "model_versions")]
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            M.retrain_models(store, *tables)
+    assert store.current()["tables"] == {}
+    version = M.retrain_models(store, *tables).first().model_version_id
+    assert store.read("model_versions").agg(F.max("id")).first()[0] == version
+    assert {"product_embeddings", "customer_embeddings", "recommendations"} <= set(store.current()["tables"])
+    with pytest.raises(FileExistsError):
+        M.retrain_models(store, *tables)
+
+
 def test_upsert_twice_is_the_same(spark, sf_dir, tmp_path):
     shop_vectors = spark.read.parquet(f"{sf_dir}/product_embeddings.parquet")
     new = shop_vectors.limit(5).withColumn("embedding", F.transform("embedding", lambda x: x * 0))
