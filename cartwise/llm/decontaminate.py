@@ -10,6 +10,7 @@ of it is left, the end of the passage, where the answer stands, must be there.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +48,7 @@ class Buckets(dict):
             self[word] = bucket
         return bucket
 
-    def of(self, words: list[str]) -> np.ndarray:
+    def of(self, words: Collection[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
@@ -65,7 +66,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
         counts, rows = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
             for text in batch["text"].to_pylist():
-                counts[list(set(map(BUCKET.__getitem__, set(words_of(text)))))] += 1
+                counts[BUCKET.of(set(words_of(text)))] += 1  # a bucket given twice counts once
                 rows += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], rows))],
