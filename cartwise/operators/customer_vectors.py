@@ -5,9 +5,8 @@ unit length and kept long (one row per bought product), so its width can
 grow with the catalog.  *Preference space*: the weighted mean of the stored
 text vectors of the products a customer bought, scaled to unit length.
 
-Vector sums run in long form, ``(customer, index, value)``, so every
-aggregation is partial-then-final and no customer's purchases gather in one
-task.
+Vectors are summed position by position in one aggregation, which runs
+partial-then-final, so no customer's purchases gather in one task.
 """
 
 from __future__ import annotations
@@ -42,16 +41,6 @@ def latest_version(product_embeddings: DataFrame) -> int | None:
     return product_embeddings.agg(F.max("model_version_id")).first()[0]
 
 
-def _pack(long_form: DataFrame, key: str) -> DataFrame:
-    """(key, idx, value) sums into unit-length arrays; all-zero sums stay zero."""
-    grouped = long_form.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"),
-        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    return grouped.select(key, F.when(F.col("norm") > 0, F.transform(
-        "entries", lambda e: e["value"] / F.col("norm"))).otherwise(
-        F.transform("entries", lambda e: F.lit(0.0))).alias("embedding"))
-
-
 def weighted_mean_vectors(weights: DataFrame, product_embeddings: DataFrame, version: int) -> DataFrame:
     """Normalised weighted mean of product vectors per customer.
 
@@ -59,11 +48,16 @@ def weighted_mean_vectors(weights: DataFrame, product_embeddings: DataFrame, ver
     ``version`` are skipped, and customers left with none get no row.
     """
     vecs = product_embeddings.where(F.col("model_version_id") == F.lit(version)).select("product_id", "embedding")
-    long_form = (weights.join(vecs, "product_id")
-                 .select("customer_id", "w", F.posexplode("embedding").alias("idx", "x"))
-                 .groupBy("customer_id", "idx")
-                 .agg(F.sum(F.col("w") * F.col("x").cast("double")).alias("value")))
-    return _pack(long_form, "customer_id").withColumn("model_version_id", F.lit(version).cast("long"))
+    length = vecs.agg(F.max(F.size("embedding"))).first()[0] or 0
+    names = [f"_{i}" for i in range(length)]
+    sums = weights.join(vecs, "product_id").groupBy("customer_id").agg(F.count("*"), *[
+        F.sum(F.col("w") * F.get("embedding", F.lit(i)).cast("double")).alias(name) for i, name in enumerate(names)])
+    # Positions beyond a customer's longest product vector have no sum.
+    packed = sums.select("customer_id", F.array_compact(F.array(*names).cast("array<double>")).alias("total"))
+    norm = F.sqrt(F.aggregate("total", F.lit(0.0), lambda square, x: square + x * x))
+    return (packed.where(F.size("total") > 0).withColumn("norm", norm)
+            .select("customer_id", F.transform("total", lambda x: F.when(F.col("norm") > 0, x / F.col("norm")).otherwise(0.0))
+                    .alias("embedding"), F.lit(version).cast("long").alias("model_version_id")))
 
 
 def preference_embeddings(purchases: DataFrame, product_embeddings: DataFrame, version: int | None = None,
