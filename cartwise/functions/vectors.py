@@ -95,17 +95,14 @@ def _topk_kernel(query_cols: list[str], item_col: str, k: int, self_col: str | N
     return kernel
 
 
-MAX_KERNEL_TASKS = 20000
-
-
 def spread(left: DataFrame, right: DataFrame, keys: Sequence[str], n_groups: int) -> tuple[DataFrame, DataFrame]:
-    """Hash both sides of a cogroup into one partition per group (up to a cap).
+    """Hash both sides of a cogroup into ``n_groups`` partitions.
 
     The kernels are heavy in computation but light in bytes, so adaptive
     execution would merge their input into a few tasks; an explicit partition
-    count keeps one block pair per task.
+    count keeps about one full block pair per task.
     """
-    n = max(1, min(int(n_groups), MAX_KERNEL_TASKS))
+    n = max(1, int(n_groups))
     return left.repartition(n, *keys), right.repartition(n, *keys)
 
 

@@ -1,8 +1,9 @@
 """Exact nearest-neighbour searches over the stored customer and product vectors.
 
-All searches go through :func:`cartwise.functions.vectors.nearest`, the
-blocked kernel that never materialises a row per pair.  Distances are
-Euclidean in double precision; zero vectors take part like any other.
+All searches end in the blocked kernel of :mod:`cartwise.functions.vectors`,
+which never materialises a row per pair; searches within one table first rule
+out the vectors that are too far away.  Distances are Euclidean in double
+precision; zero vectors take part like any other.
 """
 
 from __future__ import annotations
@@ -11,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.vectors import TIE_DIGITS, nearest, similarity_from_distance
+from cartwise.operators.pruned_search import own_neighbors
 from cartwise.operators.purchases import interactions
 
 
 def customer_knn(customer_embeddings: DataFrame, k: int = 20) -> DataFrame:
     """For each customer with a vector, the ``k`` other customers nearest to it."""
-    vecs = customer_embeddings.select("customer_id", F.col("embedding").alias("vec"))
-    queries = vecs.select(F.col("customer_id").alias("query_id"), "vec")
-    found = nearest(queries, vecs, k, ["query_id"], "customer_id", self_col="query_id")
-    return found.select("query_id", "rank", "customer_id", "distance")
+    return own_neighbors(customer_embeddings.select("customer_id", F.col("embedding").alias("vec")), "customer_id", k)
 
 
 def similar_customers(customer_embeddings: DataFrame, top_n: int = 5) -> DataFrame:
@@ -44,10 +43,7 @@ def product_knn(customer_embeddings: DataFrame, product_embeddings: DataFrame, p
 
 def product_neighbors(product_embeddings: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest other products of every product vector: (query_id, rank, product_id, distance)."""
-    vecs = product_embeddings.select("product_id", F.col("embedding").alias("vec"))
-    queries = vecs.select(F.col("product_id").alias("query_id"), "vec")
-    return nearest(queries, vecs, k, ["query_id"], "product_id", self_col="query_id").select(
-        "query_id", "rank", "product_id", "distance")
+    return own_neighbors(product_embeddings.select("product_id", F.col("embedding").alias("vec")), "product_id", k)
 
 
 def similar_products(product_embeddings: DataFrame, products: DataFrame, top_n: int = 5,
