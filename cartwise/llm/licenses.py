@@ -1,6 +1,6 @@
 """Licence notices in texts.
 
-Notices are sets of five-word shingles.  A text is read in overlapping windows twice as long
+Notices are sets of five-word shingles; a shorter notice is one shingle of its own length.  A text is read in overlapping windows twice as long
 as a notice, so each occurrence lies whole in one of them and makes up half of it or more.
 Window and notice are compared by MinHash in bands of one value: with BANDS bands an exact
 notice is missed once in 2**BANDS times, one of which a fifth has changed less than once in 7,000.
@@ -30,28 +30,42 @@ NOTICES = [
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
                    "implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
+    # Notices of one family are kept so short that another version or variant has too little of them.
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL", "modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+                "version 2 of the License"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("LGPL", "licensed under the GNU Lesser General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
+    ("AGPL", "licensed under the GNU Affero General Public License"),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "under the Unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
-def shingles(text: Column) -> Column:
-    """The hashes of all runs of SHINGLE_WORDS words, in order; letters are lower-cased, signs dropped."""
-    def hashed(words: Column) -> Column:
-        last = F.size(words) - SHINGLE_WORDS + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last),
-                                            lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS))))
+def shingles(text: Column, widths: list[int]) -> Column:
+    """For each width the hashes of all runs of so many words, in order; letters are lower-cased, signs dropped."""
+    def hashed(words: Column, width: int) -> Column:
+        last = F.size(words) - width + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, width))))
 
     # As the item of an array the words are extracted once, not once per shingle.
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++"), F.lit(0))
-    return F.transform(F.array(words), hashed)[0]
+    return F.transform(F.array(words), lambda found: F.array(*[hashed(found, width) for width in widths]))[0]
 
 
 def smallest(hashes: Column, band: int, value: bool) -> Column:
@@ -63,9 +77,13 @@ def smallest(hashes: Column, band: int, value: bool) -> Column:
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """Notices with their shingles, MinHash values and, per band, the shingle that gives it."""
     table = spark.createDataFrame([(k, *notice) for k, notice in enumerate(notices)], "notice int, license string, text string")
-    hashed = table.withColumn("wanted", F.array_distinct(shingles(F.col("text")))).where("wanted is not null")
+    widths = list(range(SHINGLE_WORDS, 0, -1))
+    runs = table.withColumn("runs", shingles(F.col("text"), widths))
+    widest = F.coalesce(*[F.when(F.col("runs")[k].isNotNull(), F.lit(width)) for k, width in enumerate(widths)])
+    hashed = (runs.withColumn("width", widest).where("width is not null")
+              .withColumn("wanted", F.array_distinct(F.get("runs", SHINGLE_WORDS - F.col("width")))))
     return checkpointed(hashed.select(
-        "notice", "license", "wanted", F.size("wanted").alias("length"),
+        "notice", "license", "width", "wanted", F.size("wanted").alias("length"),
         F.array(*[smallest(F.col("wanted"), band, True) for band in range(BANDS)]).alias("signature"),
         F.array_distinct(F.array(*[smallest(F.col("wanted"), band, False) for band in range(BANDS)])).alias("anchors")))
 
@@ -77,14 +95,15 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     Returns one row per document and notice found: ``doc_id``, ``license``, ``notice`` (its position in
     the list), ``containment`` (the share of its shingles found together, MIN_CONTAINMENT or
     more) and ``word`` (where the first window that holds it begins, in words).  Texts that are
-    null or have fewer than five words have none; repeated rows of a document count once.
+    null or shorter than a notice have none; repeated rows of a document count once.
     ``notices`` is a list the caller holds in memory, which bounds what is broadcast.
     """
     table = notice_table(docs.sparkSession, NOTICES if notices is None else notices)
-    anchors = [row[0] for row in table.select(F.explode("anchors")).distinct().collect()]
+    found = table.select("width", F.explode("anchors").alias("anchor")).distinct().collect()
+    anchors, widths = [row["anchor"] for row in found], sorted({row["width"] for row in found}) or [SHINGLE_WORDS]
     # The row number keeps Spark from hashing a text again for each filter on the hashes.
-    hashed = docs.select(F.col(doc_id).alias("doc_id"), shingles(F.col(text)).alias("hashes"),
-                         F.monotonically_increasing_id().alias("row"))
+    hashed = docs.select(F.col(doc_id).alias("doc_id"), shingles(F.col(text), widths).alias("runs"),
+                         F.monotonically_increasing_id().alias("row")).select("doc_id", "row", F.explode("runs").alias("hashes"))
     at = F.filter(F.transform("hashes", lambda h, at: F.struct(at.alias("at"), h.alias("anchor"))),
                   lambda s: s["anchor"].isin(anchors))
     hits = (

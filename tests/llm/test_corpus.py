@@ -93,6 +93,30 @@ def test_licenses_need_most_of_a_notice(spark):
     assert found == {(0, 2), (3, 0)}
 
 
+def test_licenses_of_any_length_and_version(spark):
+    # Invented lines around the usual wording of each licence.
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free " \
+          "Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = [
+        ("© 2031 Example Shop. All rights reserved.", {"LicenseRef-All-Rights-Reserved"}),
+        ("All rights reserved", {"LicenseRef-All-Rights-Reserved"}), ("All rights are reserved", set()),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This program is free software; " + gnu.format("", 2), {"GPL", "GPL-2.0"}),
+        ("This program is free software: " + gnu.format("", 3), {"GPL"}),
+        ("This library is free software; " + gnu.format("Lesser ", "2.1"), {"LGPL"}),
+        ("This program is free software: " + gnu.format("Affero ", 3), {"AGPL"}),
+        ("Licensed under the ISC license", {"ISC"}), ("Released under CC0 1.0.", {"CC0-1.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+    ]
+    found = {k: set() for k in range(len(cases))}
+    for row in licenses.license_notices(documents(spark, [text for text, _ in cases])).collect():
+        found[row.doc_id].add(row.license)
+    assert list(found.values()) == [expected for _, expected in cases]
+    own = licenses.license_notices(documents(spark, ["a b house rules c", "house", None]), [("own", "House rules!"), ("none", "--")])
+    assert [(r.doc_id, r.notice, r.containment) for r in own.collect()] == [(0, 0, 1.0)]
+
+
 def test_archives_return_what_was_written(spark):
     long = "é" + words(3, 20000) + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     rows = [(1, "http://a.example/1", long), (2, "http://a.example/2", long), (3, None, None), (4, "x", "short"), (5, "y", "short")]
