@@ -2,7 +2,8 @@
 
 Passages are TF-IDF vectors over hashed words.  A randomised singular value decomposition of
 sampled passages gives a small latent space in which windows of every document are compared
-with all benchmark passages by cosine.  Candidates are confirmed by their longest common
+with all benchmark passages by cosine.  Windows that hold enough of a passage's words are
+candidates whatever their cosine.  Candidates are confirmed by their longest common
 subsequence with the passage, so changed, added and missing words are allowed for; where less
 of it is left, the end of the passage, where the answer stands, must be there.
 """
@@ -23,7 +24,7 @@ from cartwise.session import checkpointed
 
 SIGNS = ".,;:!?()[]{}<>|\"'`*#$%&"
 BUCKETS = 1 << 16
-RANK = 32
+RANK = 64
 # The latent space is fitted on the passages of at most so many documents, chosen by a hash of their id.
 FIT_DOCUMENTS = 1500
 FIT_WORDS = 48
@@ -31,11 +32,12 @@ MIN_COSINE = 0.5
 MIN_SHARED = 0.8
 MIN_SHARED_WITH_ANSWER = 0.6
 ANSWER_SHARE = 0.25
-# Window lengths in words; a passage is compared with windows of the nearest length, a third apart.
+# Window lengths in words; a passage is compared with windows of the nearest length, a quarter apart.
 WINDOWS = [8, 12, 16, 21, 28, 37, 49, 64]
 LONGEST_PASSAGE = WINDOWS[-1]
 WORDS_AT_ONCE = 20000
 CHECKED_AT_ONCE = 20000
+PASSAGES_AT_ONCE = 64
 CACHED_WORDS = 600_000
 
 
@@ -166,45 +168,56 @@ class Passage:
         self.rare = sorted(set(by_rarity[:-(-self.size // 2)]))
         may_miss = int((1 - MIN_SHARED_WITH_ANSWER) * self.size + 1e-9)
         self.needed = max(1, -(-self.size // 2) - may_miss)
+        self.needed_words = self.size - may_miss
+        # The last word has the lowest bit: read backwards, the lowest bits tell whether the end is there.
         self.bits: dict[int, int] = {}
-        for k, bucket in enumerate(buckets):
+        for k, bucket in enumerate(reversed(buckets)):
             self.bits[bucket] = self.bits.get(bucket, 0) | 1 << k
         self.answer = max(1, round(self.size * ANSWER_SHARE))
 
-    def is_in(self, buckets: list[int]) -> float | None:
-        """The share of the passage in its longest common subsequence with ``buckets``, if that proves a copy."""
-        full = (1 << self.size) - 1
-        row = full
-        for bucket in buckets:
-            if match := self.bits.get(bucket):
-                both = row & match
-                row = (row + both | row - both) & full
-        share = 1 - row.bit_count() / self.size
-        answered = row >> (self.size - self.answer) == 0
-        return share if share >= MIN_SHARED or share >= MIN_SHARED_WITH_ANSWER and answered else None
-
 
 class Group:
-    """The passages that are compared with windows of one length."""
+    """Passages that are compared with windows of one length."""
 
     def __init__(self, length: int, parts: list[Passage], space: Space):
-        self.length, self.step, self.parts = length, length // 3, parts
+        self.length, self.step, self.parts = length, length // 4, parts
         sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in parts]
         self.vectors = unit(np.stack(sums)).T.copy()
         self.needed = np.array([part.needed for part in parts])
-        # Row 0 stands for all words that are rare in none of the passages.
-        words = sorted({bucket for part in parts for bucket in part.rare})
+        self.needed_words = np.array([part.needed_words for part in parts])
+        self.sizes = np.array([part.size for part in parts])
+        self.full = np.array([(1 << part.size) - 1 for part in parts], np.uint64)
+        self.answers = np.array([(1 << part.answer) - 1 for part in parts], np.uint64)
+        # Row 0 stands for all words that are in none of the passages.
+        words = sorted({bucket for part in parts for bucket in part.bits})
         self.codes = np.zeros(BUCKETS, np.int32)
         self.codes[words] = np.arange(1, len(words) + 1)
+        self.bits = np.zeros((len(words) + 1, len(parts)), np.uint64)
         self.rare = np.zeros((len(words) + 1, len(parts)), bool)
         for column, part in enumerate(parts):
+            self.bits[self.codes[list(part.bits)], column] = list(part.bits.values())
             self.rare[self.codes[part.rare], column] = True
+        self.any_rare = self.rare.any(axis=1)
+
+    def shares(self, matches: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The share of each passage in its longest common subsequence with a window, or 0 if that proves no copy.
 
-    def candidates(self, buckets: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
-        """Windows near a passage in the latent space that also hold enough of its rarer words.
+        ``matches`` has a row per window and, for each of its words, the places in the passage as bits.
+        """
+        full = self.full[columns]
+        row = full.copy()
+        for match in matches.T[::-1]:
+            both = row & match
+            row = (row + both | row - both) & full
+        share = 1 - np.bitwise_count(row) / self.sizes[columns]
+        answered = row & self.answers[columns] == 0
+        return np.where((share >= MIN_SHARED) | (share >= MIN_SHARED_WITH_ANSWER) & answered, share, 0)
+
+    def copies(self, buckets: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
+        """Copies of the passages in windows near them in the latent space or with enough of their words.
 
         ``buckets`` holds pieces of text of the given ``sizes`` one after another; windows stay within
-        a piece.  Yields the piece, the bounds of the words to verify, and the passage.
+        a piece.  Yields the piece, where the verified words begin, the share found, and the passage.
         """
         length, step = self.length, self.step
         ends = np.cumsum(sizes)
@@ -215,20 +228,27 @@ class Group:
         low = np.maximum(starts - step, (ends - sizes)[piece])
         high = np.minimum(starts + length + step, ends[piece])
         codes = self.codes[buckets]
-        rare_before = np.concatenate([[0], np.cumsum(codes > 0)])
+        is_rare = self.any_rare[codes]
+        rare_before = np.concatenate([[0], np.cumsum(is_rare)])
         kept = np.flatnonzero(rare_before[high] - rare_before[low] >= self.needed.min())
         piece, starts, low, high = piece[kept], starts[kept], low[kept], high[kept]
+        # No copy has fewer of the rarer words.  Differences of the running counts are right even if those overflow.
+        running = np.zeros((rare_before[-1] + 1, len(self.parts)), np.uint16)
+        np.cumsum(self.rare[codes[is_rare]], axis=0, dtype=np.uint16, out=running[1:])
+        rows, columns = np.nonzero(running[rare_before[high]] - running[rare_before[low]] >= self.needed.astype(np.uint16))
         windows = sums[np.minimum(starts + length, ends[piece])] - sums[starts]
-        limits = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))
-        rows, columns = np.nonzero(windows @ self.vectors > limits[:, None])
+        near = windows @ self.vectors > MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
         reach = np.arange(length + 2 * step)
         for at in range(0, len(rows), CHECKED_AT_ONCE):
             row, column = rows[at:at + CHECKED_AT_ONCE], columns[at:at + CHECKED_AT_ONCE]
             places = low[row, None] + reach
             words = np.where(places < high[row, None], codes[np.minimum(places, len(codes) - 1)], 0)
-            enough = np.flatnonzero(self.rare[words, column[:, None]].sum(axis=1) >= self.needed[column])
-            for r, c in zip(row[enough].tolist(), column[enough].tolist()):
-                yield int(piece[r]), int(low[r]), int(high[r]), self.parts[c]
+            matches = self.bits[words, column[:, None]]
+            checked = np.flatnonzero(near[row, column] | (np.count_nonzero(matches, axis=1) >= self.needed_words[column]))
+            share = self.shares(matches[checked], column[checked])
+            for k in np.flatnonzero(share):
+                r, c = row[checked[k]], column[checked[k]]
+                yield int(piece[r]), int(low[r]), float(share[k]), self.parts[c]
 
 
 def passage_groups(items: list[tuple[int, str]], space: Space) -> list[Group]:
@@ -242,7 +262,8 @@ def passage_groups(items: list[tuple[int, str]], space: Space) -> list[Group]:
                 part = Passage(item_id, buckets[at:at + size], space.weights)
                 nearest = min(WINDOWS, key=lambda n: max(n / part.size, part.size / n))
                 by_length.setdefault(nearest, []).append(part)
-    return [Group(length, parts, space) for length, parts in sorted(by_length.items())]
+    return [Group(length, parts[at:at + PASSAGES_AT_ONCE], space) for length, parts in sorted(by_length.items())
+            for at in range(0, len(parts), PASSAGES_AT_ONCE)]
 
 
 def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[tuple[int, int, float, int]]:
@@ -258,10 +279,9 @@ def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[t
         buckets = np.concatenate([piece for _, _, piece in block])
         sums, begins = space.running_sums(buckets), np.cumsum(sizes) - sizes
         for group in groups:
-            for number, low, high, part in group.candidates(buckets, sums, sizes):
+            for number, low, share, part in group.copies(buckets, sums, sizes):
                 text, offset, _ = block[number]
-                share = part.is_in(buckets[low:high].tolist())
-                if share is not None and share > found.get((text, part.item_id), (0, 0))[0]:
+                if share > found.get((text, part.item_id), (0, 0))[0]:
                     found[text, part.item_id] = share, offset + low - int(begins[number])
         block.clear()
 

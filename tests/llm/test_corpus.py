@@ -159,6 +159,38 @@ def test_benchmark_passages_are_found_even_when_changed(spark):
     assert found == {(3, 0), (7, 1)}
 
 
+def test_no_changed_passage_is_lost():
+    def shared(passage, text):
+        """The number of words in the longest common subsequence."""
+        row = [0] * (len(text) + 1)
+        for word in passage:
+            last, row = row, [0]
+            for k, other in enumerate(text):
+                row.append(last[k] + 1 if word == other else max(last[k + 1], row[k]))
+        return row[-1]
+
+    rng = random.Random(7)
+    # Each word has a hash bucket of its own.
+    vocabulary = list({decontaminate.BUCKET[word]: word for word in words(8, 3000).split()}.values())
+    passages = [rng.choices(vocabulary, k=rng.randint(12, 60)) for _ in range(40)]
+    texts, planted = [], []
+    for k in range(400):
+        passage = passages[k % 40]
+        copy, end = list(passage), len(passage) - max(1, round(len(passage) * 0.25))
+        for at in rng.sample(range(end), int(len(passage) * rng.choice([0.2, 0.3, 0.4]))):
+            copy[at] = rng.choice(vocabulary)
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randint(0, 90)) + copy + rng.choices(vocabulary, k=50)))
+        planted.append(shared(passage, copy) >= 0.6 * len(passage))
+    # Coordinates that say nothing about the words: the result must not depend on them.
+    coordinates = np.random.default_rng(3).standard_normal((decontaminate.BUCKETS, 4)).astype(np.float32)
+    space = decontaminate.Space(coordinates, np.ones(decontaminate.BUCKETS))
+    groups = decontaminate.passage_groups([(k, " ".join(p)) for k, p in enumerate(passages)], space)
+    found = {(text, item): share for text, item, share, _ in decontaminate.search(texts, space, groups)}
+    assert all(planted) and set(found) == {(k, k % 40) for k in range(400)}
+    for (text, item), share in found.items():
+        assert share <= shared(passages[item], texts[text].split()) / len(passages[item]) + 1e-9
+
+
 def test_quality_rules_hold_on_unseen_documents(spark):
     good = [words(k, 80).capitalize() + "." for k in range(120)]
     texts = [re.sub(" ", "!! ", t.upper()) if k % 3 == 0 else t for k, t in enumerate(good)]
