@@ -22,6 +22,8 @@ from cartwise.llm.trees import condition, paths
 
 # Regions: a menu, advert, comment or the like; outside the article of a page that marks one; unmarked; the article.
 CLUTTER, OUTSIDE, UNMARKED, ARTICLE = 0, 1, 2, 3
+# An article inside an element marked as clutter, until the whole page is known.
+WRAPPED = 4
 FEATURES = ["region", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 # Labelled blocks: the features in this order, then 1 for article text.
 LABELLED_BLOCKS = [
@@ -45,12 +47,17 @@ LABELLED_BLOCKS = [
     (ARTICLE, 12, 0.6, 50, 0.0, 10, 0.0, 1), (ARTICLE, 1, 1.0, 1, 1.0, 1, 1.0, 1),
 ]
 CLUTTER_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-# Words in a class, id or role that mark clutter.
+# Whole class names, ids and roles that mark clutter.
 CLUTTER_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-body", "comment-form", "comment-list", "comments-area",
+    "comments-section", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "footer-widgets", "main-menu",
+    "main-nav", "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-signup", "page-footer", "post-navigation",
+    "related-articles", "related-posts", "share-buttons", "sharing-buttons", "side-bar", "site-footer", "site-header",
+    "site-navigation", "social-links", "social-share", "widget-area",
 }
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {
@@ -71,7 +78,9 @@ BLOCK_TYPE = "array<struct<text string, region int, words int, links double>>"
 def region_of(tag: str, attributes: str, in_article: bool) -> int | None:
     """The region that an element opens, if any."""
     if tag not in ("html", "body", "main") and "=" in attributes:
-        names = {word for value in NAMES.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
+        # Numbers at the end, as in "comment-12", are no part of the name.
+        names = {name.rstrip("-0123456789") for value in NAMES.findall(attributes)
+                 for name in value.strip("\"'").lower().replace("_", "-").split()}
         if names & CLUTTER_NAMES or "header" in names and not in_article:
             return CLUTTER
     if tag in CLUTTER_TAGS or tag == "header" and not in_article:
@@ -83,20 +92,22 @@ def text_blocks(page: str | None) -> list[dict]:
     """The text blocks of a page in order: text, region, words, and share of words in links.
 
     Inline tags and line breaks don't end a block.  Scripts, styles, comments and the title in
-    the head are skipped; an element left open ends with the page.
+    the head are skipped; an element left open ends with the page.  An article inside an element
+    marked as clutter is judged by its own marks if it is longer than what else the page marks as article.
     """
     blocks: list[dict] = []
     parts: list[str] = []
     linked = 0
     opened: list[tuple[str, int | None]] = []
     count: dict[str, int] = {}
-    depth = {CLUTTER: 0, ARTICLE: 0}
+    depth = {CLUTTER: 0, ARTICLE: 0, WRAPPED: 0}
+    around: list[int] = []  # the clutter around each wrapped article that is open
 
     def flush() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            region = CLUTTER if depth[CLUTTER] else ARTICLE if depth[ARTICLE] else UNMARKED
+            region = next((region for region in (CLUTTER, WRAPPED, ARTICLE) if depth[region]), UNMARKED)
             blocks.append({"text": " ".join(words), "region": region, "words": len(words),
                            "links": min(1.0, linked / len(words))})
         parts.clear()
@@ -116,6 +127,8 @@ def text_blocks(page: str | None) -> list[dict]:
             count[name] -= 1
             if region is not None:
                 depth[region] -= 1
+            if region == WRAPPED:
+                depth[CLUTTER] = around.pop()
             if name == tag:
                 return
 
@@ -138,14 +151,22 @@ def text_blocks(page: str | None) -> list[dict]:
                 flush()
             close(tag)
         elif tag not in VOID_TAGS:
-            region = region_of(tag, match["attributes"], depth[ARTICLE] > 0)
+            region = region_of(tag, match["attributes"], depth[ARTICLE] + depth[WRAPPED] > 0)
             if region is not None:
                 flush()
+                if region == ARTICLE and depth[CLUTTER]:
+                    region = WRAPPED
+                    around.append(depth[CLUTTER])
+                    depth[CLUTTER] = 0
                 depth[region] += 1
             opened.append((tag, region))
             count[tag] = count.get(tag, 0) + 1
     add(page[at:])
     flush()
+    length = {region: sum(block["words"] for block in blocks if block["region"] == region) for region in (ARTICLE, WRAPPED)}
+    for block in blocks:
+        if block["region"] == WRAPPED:
+            block["region"] = ARTICLE if length[WRAPPED] > length[ARTICLE] else CLUTTER
     if any(block["region"] == ARTICLE for block in blocks):
         for block in blocks:
             if block["region"] == UNMARKED:

@@ -159,6 +159,20 @@ def test_benchmark_passages_are_found_even_when_changed(spark):
     assert found == {(3, 0), (7, 1)}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>Long text here</p>{}</article></div>",
+    "<article class='post comments-open'><p>Long text here</p>{}</article>",
+    "<div class='widget'><article><p>Long text here</p>{}</article></div>",
+    "<form id=page><main><p>Long text here</p>{}</main></form>",
+    "<article><p>Long text here</p>{}</article><div class=related><article>Teaser</article></div>",
+])
+def test_an_article_is_judged_by_its_own_marks(page):
+    comments = "<div class='comments-area'><article class='comment-body'>nice</article></div>"
+    blocks = main_text.text_blocks(page.format(comments) + "<div class='site-footer'>f</div>")
+    assert [block["text"] for block in blocks if block["region"] == main_text.ARTICLE] == ["Long text here"]
+    assert {block["region"] for block in blocks} == {main_text.ARTICLE, main_text.CLUTTER}
+
+
 def test_no_changed_passage_is_lost():
     def shared(passage, text):
         """The number of words in the longest common subsequence."""
