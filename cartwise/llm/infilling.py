@@ -26,6 +26,7 @@ ARRANGEMENTS = {"psm": (0, 2, 1), "spm": (2, 0, 1)}
 PLAIN = "plain"
 
 BYTES_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 500
 LETTER = np.zeros(256, bool)
 LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
 
@@ -96,6 +97,13 @@ def sha256(pieces: list[Piece]) -> str:
     return digest.hexdigest()
 
 
+def _slices(batches):
+    """Small parts of the batches, so that few texts are copied at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def choose(text: bytes, key: str, arranged_percent: int, suffix_first_percent: int) -> tuple[int, str, list[Piece]]:
     """Cut a text at two places drawn from a hash of ``key``: its number of units, the form and prefix, middle, suffix."""
     draws = hashlib.sha256(key.encode()).digest()
@@ -124,7 +132,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, arranged_percent: int = 90, s
                         ("middle_chars", pa.int64()), ("output", pa.binary()), ("output_sha256", pa.string())])
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 drawn = f"{seed}:{'' if key is None else key}"
@@ -132,8 +140,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, arranged_percent: int = 90, s
                 sizes = [None, None] if form == PLAIN else [characters(part) for part in parts[:2]]
                 pieces = parts if form == PLAIN else arrange(parts, form)
                 rows.append((key, units, form, *sizes, joined(pieces), sha256(pieces)))
-            columns = list(zip(*rows)) or [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(run, "doc_id long, n long, form string, prefix_chars long, middle_chars long, output binary, "
@@ -148,7 +155,7 @@ def restore(examples: DataFrame) -> DataFrame:
     kept = [name for name in examples.columns if name not in ("output", "text", "restored_sha256")]
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [original(output, form) for output, form in zip(batch["_output"].to_pylist(), batch["_form"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in range(len(kept))), pa.array([joined(pieces) for pieces in found], pa.binary()),
