@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +28,8 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     """Combine one-row aggregates into one row."""
     cols = [col for frame in frames for col in _fields(frame)]
     return frames[0].sparkSession.range(1).select(*cols)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
