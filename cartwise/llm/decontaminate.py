@@ -2,14 +2,16 @@
 
 Passages are TF-IDF vectors over hashed words.  A randomised singular value decomposition of
 sampled passages gives a small latent space in which windows of every document are compared
-with all benchmark passages by cosine.  Windows that hold enough of a passage's words are
-candidates whatever their cosine.  Candidates are confirmed by their longest common
-subsequence with the passage, so changed, added and missing words are allowed for; where less
-of it is left, the end of the passage, where the answer stands, must be there.
+with all benchmark passages by cosine.  Candidates are confirmed by their longest common
+subsequence with the passage: a copy keeps most of its words in order, or fewer if the end of the
+passage, where the answer stands, is there.  A rewritten passage may keep fewer still, if it
+has its answer and lies near the passage in the latent space.  Windows with enough
+of a passage's words for a copy are candidates whatever their cosine.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -20,17 +22,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.frames import union_all
 from cartwise.session import checkpointed
 
 SIGNS = ".,;:!?()[]{}<>|\"'`*#$%&"
+# Thai, Lao, Khmer, Burmese, Japanese and Chinese are written without blanks: each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
 BUCKETS = 1 << 16
 RANK = 64
 # The latent space is fitted on the passages of at most so many documents, chosen by a hash of their id.
 FIT_DOCUMENTS = 1500
 FIT_WORDS = 48
-MIN_COSINE = 0.5
+MIN_COSINE = 0.4
 MIN_SHARED = 0.8
 MIN_SHARED_WITH_ANSWER = 0.6
+MIN_SHARED_REWRITTEN = 0.4
+# With fewer words than this, so small a share may be chance.
+MIN_WORDS_REWRITTEN = 16
 ANSWER_SHARE = 0.25
 # Window lengths in words; a passage is compared with windows of the nearest length, a quarter apart.
 WINDOWS = [8, 12, 16, 21, 28, 37, 49, 64]
@@ -39,49 +47,72 @@ WORDS_AT_ONCE = 20000
 CHECKED_AT_ONCE = 20000
 PASSAGES_AT_ONCE = 64
 CACHED_WORDS = 600_000
+# The benchmark is searched for in blocks of about so many words, each sent to every task.
+BENCHMARK_WORDS_AT_ONCE = 500_000
+# A matrix with a row per bucket is added up in Spark in so many slices.
+SLICES = 64
 
 
 class Buckets(dict):
-    """The hash bucket of a word without the signs around it; a bounded number is kept."""
+    """The hash bucket of a word without the signs around it, BUCKETS for signs alone; a bounded number is kept."""
 
     def __missing__(self, word: str) -> int:
-        bucket = zlib.crc32(word.strip(SIGNS).encode("utf-8", "surrogatepass")) % BUCKETS
+        bare = word.strip(SIGNS)
+        bucket = zlib.crc32(bare.encode("utf-8", "surrogatepass")) % BUCKETS if bare else BUCKETS
         if len(self) < CACHED_WORDS:
             self[word] = bucket
         return bucket
 
     def of(self, words: Collection[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return found[found < BUCKETS].astype(np.uint16)
 
 
 BUCKET = Buckets()
 
 
-def words_of(text: str | None) -> list[str]:
-    """The blank-separated words of a text, lower-cased, with the signs around them."""
-    return (text or "").lower().split()
+def buckets_of(text: str | None) -> np.ndarray:
+    """The buckets of the words of a text, lower-cased and without the signs around them, in order."""
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return BUCKET.of(text.lower().split())
+
+
+def coded(texts: DataFrame, key: str) -> DataFrame:
+    """The texts as ``words``, two bytes per word, beside their ``key``."""
+    def run(batches):
+        for batch in batches:
+            words = [buckets_of(text).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch[key], pa.array(words, pa.binary())], names=[key, "words"])
+
+    rows = texts.select(F.col(key).cast("long").alias(key), "text")
+    return checkpointed(rows.mapInArrow(run, f"{key} long, words binary"))
+
+
+def _words(batches):
+    for batch in batches:
+        for words in batch["words"]:
+            yield np.frombuffer(words.as_buffer(), np.uint16)
 
 
 def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     """The number of documents, and in how many of them each bucket occurs: BUCKETS numbers, whatever the corpus."""
     def run(batches):
         counts, rows = np.zeros(BUCKETS, np.int64), 0
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                counts[BUCKET.of(set(words_of(text)))] += 1  # a bucket given twice counts once
-                rows += 1
+        for words in _words(batches):
+            counts[words] += 1  # a bucket given twice counts once
+            rows += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], rows))],
                                          names=["bucket", "documents"])
 
-    found = docs.select("text").mapInArrow(run, "bucket long, documents long").groupBy("bucket").agg(F.sum("documents"))
-    out, total = np.zeros(BUCKETS), 0
-    for bucket, number in found.collect():
-        if bucket < 0:
-            total = number
-        else:
-            out[bucket] = number
-    return total, out
+    found = docs.select("words").mapInArrow(run, "bucket long, documents long").groupBy("bucket").agg(
+        F.sum("documents").alias("documents")).toArrow()
+    buckets, numbers = found["bucket"].to_numpy(), found["documents"].to_numpy()
+    out = np.zeros(BUCKETS)
+    out[buckets[buckets >= 0]] = numbers[buckets >= 0]
+    return int(numbers[buckets < 0].sum()), out
 
 
 @dataclass(frozen=True)
@@ -102,60 +133,91 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def passages(buckets: np.ndarray) -> list[np.ndarray]:
-    return [buckets[at:at + FIT_WORDS] for at in range(0, len(buckets), FIT_WORDS)]
+def _images(batches, weights: np.ndarray, basis: np.ndarray):
+    """Each sampled passage as a weighted unit vector (columns, values), and its image under the basis."""
+    for words in _words(batches):
+        for at in range(0, len(words), FIT_WORDS):
+            column, times = np.unique(words[at:at + FIT_WORDS], return_counts=True)
+            value = (times * weights[column]).astype(np.float32)
+            value /= np.linalg.norm(value) or 1
+            yield column, value, value @ basis[column]
 
 
-def _gram_product(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A'(A B) and (A B)'(A B) for the weighted passage matrix A and a basis B, summed over Spark's tasks."""
-    context = sample.sparkSession.sparkContext
-    shared = context.broadcast((weights, basis))
+def _back_product(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'(A B) for the weighted passage matrix A and a basis B; Spark adds up what its tasks find."""
+    shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
+    shape = BUCKETS // SLICES, basis.shape[1]
 
-    def run(batches):
-        weight, factors = shared.value
-        total = np.zeros((BUCKETS, factors.shape[1]), np.float32)
-        small = np.zeros((factors.shape[1], factors.shape[1]))
+    def multiply(batches):
+        total = np.zeros((BUCKETS, shape[1]), np.float32)
+        for column, value, image in _images(batches, *shared.value):
+            total[column] += value[:, None] * image
+        for k in range(SLICES):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([total[k * shape[0]:(k + 1) * shape[0]].tobytes()])],
+                                             names=["slice", "part"])
+
+    def add(batches):
+        sums = {}
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                for part in passages(BUCKET.of(words_of(text))):
-                    column, times = np.unique(part, return_counts=True)
-                    value = (times * weight[column]).astype(np.float32)
-                    value /= np.linalg.norm(value) or 1
-                    image = value @ factors[column]
-                    total[column] += value[:, None] * image
-                    small += np.outer(image, image)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([small.tobytes()])], names=["total", "small"])
-
-    total, small = np.zeros(basis.shape, np.float32), np.zeros((basis.shape[1],) * 2)
-    for row in sample.mapInArrow(run, "total binary, small binary").toLocalIterator():
-        total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
-        small += np.frombuffer(row["small"]).reshape(small.shape)
+            for k, part in zip(batch["slice"].to_pylist(), batch["part"].to_pylist()):
+                sums[k] = sums.get(k, 0) + np.frombuffer(part, np.float32)
+        for k, part in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], names=["slice", "part"])
+
+    schema = "slice long, part binary"
+    out = np.zeros(basis.shape, np.float32)
+    for row in sample.select("words").mapInArrow(multiply, schema).repartition("slice").mapInArrow(add, schema).toLocalIterator():
+        out[row["slice"] * shape[0]:(row["slice"] + 1) * shape[0]] = np.frombuffer(row["part"], np.float32).reshape(shape)
     shared.destroy()
-    return total, small
+    return out
+
+
+def _gram(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """(A B)'(A B), as small as the basis is wide."""
+    shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
+    width = basis.shape[1]
+
+    def run(batches):
+        small = np.zeros((width, width))
+        for _, _, image in _images(batches, *shared.value):
+            small += np.outer(image, image)
+        yield pa.RecordBatch.from_arrays([pa.array([small.tobytes()])], names=["small"])
+
+    parts = sample.select("words").mapInArrow(run, "small binary").toLocalIterator()
+    out = sum((np.frombuffer(row["small"]) for row in parts), np.zeros(width * width)).reshape(width, width)
+    shared.destroy()
+    return out
+
+
+def _orthonormal(rows: np.ndarray) -> np.ndarray:
+    """Columns that span the same space, by way of the small product of ``rows`` with itself."""
+    for _ in range(2):  # the second pass removes the rounding error of the first
+        values, turn = np.linalg.eigh((rows.T @ rows).astype(np.float64))
+        rows = rows @ (turn / np.sqrt(np.maximum(values, max(values.max(), 1e-30) * 1e-7))).astype(np.float32)
+    return rows
 
 
 def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     """A randomised SVD of TF-IDF passages; word statistics are those of all documents.
 
-    The matrix is multiplied twice with a random basis, in Spark; only matrices of fixed size,
-    BUCKETS by ``rank``, come back.  Coordinates are scaled by the singular values, so that
-    common words don't drown the others.
+    ``docs`` and ``items`` hold coded texts.  The matrix is multiplied twice with a random basis, in
+    Spark; only matrices of fixed size, BUCKETS by ``rank``, come back.  Coordinates are
+    scaled by the singular values, so that common words don't drown the others.
     """
     total, frequency = document_frequencies(docs)
     weights = np.log((total + 1) / (frequency + 1)) + 0.1
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
-    texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")  # FIT_DOCUMENTS ids
-    sample = checkpointed(texts.unionByName(items.select("text")).repartition(4)).coalesce(4)
-    basis = np.random.default_rng(0).standard_normal((BUCKETS, rank)).astype(np.float32)
+    texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("words")  # FIT_DOCUMENTS ids
+    sample = checkpointed(texts.unionByName(items.select("words")).repartition(4)).coalesce(4)
+    basis = np.random.default_rng(0).standard_normal((BUCKETS, rank), np.float32)
     for _ in range(2):
-        product, _ = _gram_product(sample, weights, basis)
-        basis = np.linalg.qr(product)[0].astype(np.float32)
-    _, small = _gram_product(sample, weights, basis)
-    values, turn = np.linalg.eigh(small)
+        basis = _orthonormal(_back_product(sample, weights, basis))
+    values, turn = np.linalg.eigh(_gram(sample, weights, basis))
     scale = np.sqrt(np.maximum(values, max(values.max(), 1e-12) * 1e-6))
-    coordinates = (weights[:, None] * (basis @ (turn / scale))).astype(np.float32)
-    share = frequency / max(frequency.sum(), 1)
-    return Space(coordinates - (share @ coordinates).astype(np.float32), weights)
+    coordinates = basis @ (turn / scale).astype(np.float32)
+    coordinates *= weights[:, None].astype(np.float32)
+    coordinates -= ((frequency / max(frequency.sum(), 1)) @ coordinates).astype(np.float32)
+    return Space(coordinates, weights)
 
 
 class Passage:
@@ -179,13 +241,14 @@ class Passage:
 class Group:
     """Passages that are compared with windows of one length."""
 
-    def __init__(self, length: int, parts: list[Passage], space: Space):
-        self.length, self.step, self.parts = length, length // 4, parts
+    def __init__(self, length: int, parts: list[Passage], space: Space, min_cosine: float):
+        self.length, self.step, self.parts, self.min_cosine = length, length // 4, parts, min_cosine
         sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in parts]
         self.vectors = unit(np.stack(sums)).T.copy()
         self.needed = np.array([part.needed for part in parts])
         self.needed_words = np.array([part.needed_words for part in parts])
         self.sizes = np.array([part.size for part in parts])
+        self.may_be_rewritten = self.sizes >= MIN_WORDS_REWRITTEN
         self.full = np.array([(1 << part.size) - 1 for part in parts], np.uint64)
         self.answers = np.array([(1 << part.answer) - 1 for part in parts], np.uint64)
         # Row 0 stands for all words that are in none of the passages.
@@ -199,10 +262,11 @@ class Group:
             self.rare[self.codes[part.rare], column] = True
         self.any_rare = self.rare.any(axis=1)
 
-    def shares(self, matches: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def shares(self, matches: np.ndarray, columns: np.ndarray, near: np.ndarray) -> np.ndarray:
         """The share of each passage in its longest common subsequence with a window, or 0 if that proves no copy.
 
-        ``matches`` has a row per window and, for each of its words, the places in the passage as bits.
+        ``matches`` has a row per window and, for each of its words, the places in the passage as bits;
+        ``near`` tells which windows may be rewritten passages.
         """
         full = self.full[columns]
         row = full.copy()
@@ -211,7 +275,8 @@ class Group:
             row = (row + both | row - both) & full
         share = 1 - np.bitwise_count(row) / self.sizes[columns]
         answered = row & self.answers[columns] == 0
-        return np.where((share >= MIN_SHARED) | (share >= MIN_SHARED_WITH_ANSWER) & answered, share, 0)
+        enough = np.where(near, MIN_SHARED_REWRITTEN, MIN_SHARED_WITH_ANSWER)
+        return np.where((share >= MIN_SHARED) | (share >= enough) & answered, share, 0)
 
     def copies(self, buckets: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
         """Copies of the passages in windows near them in the latent space or with enough of their words.
@@ -227,47 +292,49 @@ class Group:
         # A window is verified with one step more on either side.
         low = np.maximum(starts - step, (ends - sizes)[piece])
         high = np.minimum(starts + length + step, ends[piece])
+        windows = sums[np.minimum(starts + length, ends[piece])] - sums[starts]
+        near = windows @ self.vectors > self.min_cosine * np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
+        near &= self.may_be_rewritten
         codes = self.codes[buckets]
         is_rare = self.any_rare[codes]
         rare_before = np.concatenate([[0], np.cumsum(is_rare)])
-        kept = np.flatnonzero(rare_before[high] - rare_before[low] >= self.needed.min())
-        piece, starts, low, high = piece[kept], starts[kept], low[kept], high[kept]
         # No copy has fewer of the rarer words.  Differences of the running counts are right even if those overflow.
         running = np.zeros((rare_before[-1] + 1, len(self.parts)), np.uint16)
         np.cumsum(self.rare[codes[is_rare]], axis=0, dtype=np.uint16, out=running[1:])
-        rows, columns = np.nonzero(running[rare_before[high]] - running[rare_before[low]] >= self.needed.astype(np.uint16))
-        windows = sums[np.minimum(starts + length, ends[piece])] - sums[starts]
-        near = windows @ self.vectors > MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
+        rare = running[rare_before[high]] - running[rare_before[low]]
+        rows, columns = np.nonzero((rare >= self.needed.astype(np.uint16)) | near)
         reach = np.arange(length + 2 * step)
         for at in range(0, len(rows), CHECKED_AT_ONCE):
             row, column = rows[at:at + CHECKED_AT_ONCE], columns[at:at + CHECKED_AT_ONCE]
             places = low[row, None] + reach
             words = np.where(places < high[row, None], codes[np.minimum(places, len(codes) - 1)], 0)
             matches = self.bits[words, column[:, None]]
-            checked = np.flatnonzero(near[row, column] | (np.count_nonzero(matches, axis=1) >= self.needed_words[column]))
-            share = self.shares(matches[checked], column[checked])
+            close = near[row, column]
+            held = np.count_nonzero(matches, axis=1)
+            checked = np.flatnonzero(held >= np.where(close, MIN_SHARED_REWRITTEN * self.sizes[column], self.needed_words[column]))
+            share = self.shares(matches[checked], column[checked], close[checked])
             for k in np.flatnonzero(share):
                 r, c = row[checked[k]], column[checked[k]]
                 yield int(piece[r]), int(low[r]), float(share[k]), self.parts[c]
 
 
-def passage_groups(items: list[tuple[int, str]], space: Space) -> list[Group]:
+def passage_groups(items: list[tuple[int, np.ndarray]], space: Space, min_cosine: float = MIN_COSINE) -> list[Group]:
     """The passages by window length; long ones are cut into parts of equal size."""
     by_length: dict[int, list[Passage]] = {}
-    for item_id, text in items:
-        buckets = BUCKET.of(words_of(text)).tolist()
+    for item_id, words in items:
+        buckets = words.tolist()
         size = -(-len(buckets) // max(1, -(-len(buckets) // LONGEST_PASSAGE)))
         if len(buckets) >= 5:
             for at in range(0, len(buckets), size):
                 part = Passage(item_id, buckets[at:at + size], space.weights)
                 nearest = min(WINDOWS, key=lambda n: max(n / part.size, part.size / n))
                 by_length.setdefault(nearest, []).append(part)
-    return [Group(length, parts[at:at + PASSAGES_AT_ONCE], space) for length, parts in sorted(by_length.items())
+    return [Group(length, parts[at:at + PASSAGES_AT_ONCE], space, min_cosine) for length, parts in sorted(by_length.items())
             for at in range(0, len(parts), PASSAGES_AT_ONCE)]
 
 
-def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[tuple[int, int, float, int]]:
-    """The passages in ``texts``: position of the text, item_id, share found and first word of the best window.
+def search(texts: list[np.ndarray], space: Space, groups: list[Group]) -> list[tuple[int, int, float, int]]:
+    """The passages in coded ``texts``: position of the text, item_id, share found and first word of the best window.
 
     Texts are searched together in blocks of about WORDS_AT_ONCE words; longer ones are cut with an overlap.
     """
@@ -286,8 +353,7 @@ def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[t
         block.clear()
 
     waiting = 0
-    for number, text in enumerate(texts):
-        buckets = BUCKET.of(words_of(text))
+    for number, buckets in enumerate(texts):
         for at in range(0, len(buckets), WORDS_AT_ONCE):
             block.append((number, at, buckets[at:at + WORDS_AT_ONCE + 2 * LONGEST_PASSAGE]))
             waiting += len(block[-1][2])
@@ -299,30 +365,41 @@ def search(texts: list[str | None], space: Space, groups: list[Group]) -> list[t
     return [(text, item_id, share, word) for (text, item_id), (share, word) in found.items()]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _search_block(docs: DataFrame, items: DataFrame, space: Space, min_cosine: float) -> DataFrame:
+    """Search coded documents for the coded passages of one block of the benchmark."""
+    coded_items = [(row.item_id, np.frombuffer(row.words, np.uint16)) for row in items.collect()]
+    shared = docs.sparkSession.sparkContext.broadcast((space, passage_groups(coded_items, space, min_cosine)))
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("shared", pa.float64()), ("word", pa.int64())])
+
+    def run(batches):
+        for batch in batches:
+            ids = batch["doc_id"].to_pylist()
+            rows = [(ids[text], *rest) for text, *rest in search(list(_words([batch])), *shared.value)]
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    found = checkpointed(docs.mapInArrow(run, "doc_id long, item_id long, shared double, word long"))
+    shared.destroy()
+    return found
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Every benchmark passage that a document contains.
 
     Returns one row per document and passage: ``doc_id``, ``item_id``, ``shared`` (the part of the
     passage's words found in order) and ``word`` (where the best window begins).  Passages of
     fewer than five words can't be told from chance and are not searched; passages longer
-    than LONGEST_PASSAGE words are searched by parts.  Null texts hold nothing.  The benchmark is
-    the fixed query set: it is sent to every task, and compared in blocks.
+    than LONGEST_PASSAGE words are searched by parts.  Windows above ``min_cosine`` may be rewritten
+    passages; with 1 only copies are found.  Null texts hold nothing.  The benchmark is
+    the query set: every task gets it, in blocks of about BENCHMARK_WORDS_AT_ONCE words.
     """
-    docs = docs.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    items = coded(benchmark.select("item_id", "text").where("text is not null").distinct(), "item_id")
+    docs = coded(docs.select("doc_id", "text"), "doc_id")
     space = fit_space(docs, items)
-    shared = docs.sparkSession.sparkContext.broadcast((space, passage_groups(items.collect(), space)))
-
-    def run(batches):
-        for batch in batches:
-            ids = batch["doc_id"].to_pylist()
-            rows = [(ids[text], *rest) for text, *rest in search(batch["text"].to_pylist(), *shared.value)]
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "item_id", "shared", "word"])
-
-    return docs.mapInArrow(run, "doc_id long, item_id long, shared double, word long")
+    size = items.agg(F.coalesce(F.sum(F.length("words") / 2), F.lit(0))).first()[0]
+    blocks = max(1, -(-int(size) // BENCHMARK_WORDS_AT_ONCE))
+    block = F.pmod(F.xxhash64("words"), F.lit(blocks))
+    return union_all([_search_block(docs, items.where(block == k), space, min_cosine) for k in range(blocks)])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

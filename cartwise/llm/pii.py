@@ -3,7 +3,7 @@
 The first four have a known form.  They also serve as seeds, along with long hexadecimal
 keys: the field labels in front of seeds ("token = ", "password=") become patterns, a
 pattern is trusted by the share of its values that are trusted, and a value by its
-patterns.  After a few rounds, every value behind a trusted label is reported, whatever its form.
+patterns.  Once trust no longer changes, every value behind a trusted label is reported, whatever its form.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # A field: label, separator, value.
 FIELD = r"""(?<![\p{L}\d_-])([\p{L}_][\p{L}\d_-]{1,40}+)( ?[:=] ?["']?)([^\s"',;]*(?<![.:!?)]))"""
 HEX_KEY = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
-ROUNDS = 4
+# Trust is settled when no label gains more than this.
+TRUST_STEP = 0.001
 MIN_SEEDS = 3
 MIN_TRUST = 0.5
 MIN_VALUE_LENGTH = 6
@@ -106,38 +107,38 @@ def is_seed(value: Column) -> Column:
     return value.rlike(HEX_KEY) | known[0] | known[1] | known[2] | known[3]
 
 
-def trusted_labels(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_labels(found: DataFrame) -> DataFrame:
     """The labels whose values are personal data, from ``found`` (label, value).
 
-    Each round a label's trust is the mean trust of its distinct values, and a value that is no seed
-    gets the trust of its best label.  A label needs MIN_SEEDS different seeds, or values
-    trusted through other labels, so copies of one document don't make a pattern.
+    A label's trust is the mean trust of its distinct values, and a value that is no seed gets the
+    trust of its best label.  Both only grow, and are computed again until they settle.  A label
+    needs MIN_SEEDS different seeds, or values trusted through other labels, so copies of
+    one document don't make a pattern.
     """
     edges = checkpointed(
         found.where(F.length("value") >= MIN_VALUE_LENGTH).distinct()
         .withColumn("seed", is_seed(F.col("value")).cast("double")))
-    trust = edges.select("label", "value", F.col("seed").alias("trust"))
-    for _ in range(rounds):
-        labels = trust.groupBy("label").agg(F.avg("trust").alias("share"), F.sum("trust").alias("support"))
-        good = F.when(F.col("support") >= MIN_SEEDS, F.col("share")).otherwise(0.0)
-        labels = labels.select("label", good.alias("label_trust"))
-        values = edges.join(labels, "label").groupBy("value").agg(
-            F.greatest(F.max("seed"), F.max("label_trust")).alias("trust"))
-        trust = checkpointed(edges.select("label", "value").join(values, "value"))
-    return trust.groupBy("label").agg(F.avg("trust").alias("share"), F.sum("trust").alias("support")).where(
-        (F.col("share") >= MIN_TRUST) & (F.col("support") >= MIN_SEEDS)).select("label")
 
+    def rated(values: DataFrame, trust: str) -> DataFrame:
+        support = F.sum(trust)
+        share = F.when(support >= MIN_SEEDS, F.avg(trust)).otherwise(0.0)
+        return checkpointed(values.groupBy("label").agg(share.alias("trust")))
 
-def find(docs: DataFrame, text: str = "text", columns: list[str] | None = None) -> DataFrame:
-    """``columns`` of ``docs`` (by default all) with ``known`` and ``secret``, arrays of spans (start, kind, end).
+    labels = rated(edges, "seed")
+    while True:
+        values = edges.join(labels, "label").groupBy("value").agg(F.greatest(F.max("seed"), F.max("trust")).alias("reached"))
+        after = rated(edges.join(values, "value"), "reached")
+        gained = after.join(labels.withColumnRenamed("trust", "before"), "label").where(F.col("trust") > F.col("before") + TRUST_STEP)
+        if gained.isEmpty():
+            return after.where(F.col("trust") >= MIN_TRUST).select("label")
+        labels = after
 
-    Offsets are code points, the end exclusive; a null text counts as empty.  ``secret`` holds the values
-    found by context that don't overlap a known span.  Columns of these names are replaced.
-    """
+
+def _with_spans(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns packed in ``_doc``, beside ``known`` and ``secret``."""
     body = F.coalesce(F.col(text), F.lit(""))
-    kept = [name for name in columns or docs.columns if name not in ("known", "secret")]
     rows = checkpointed(
-        docs.select(*kept, known_spans(body).alias("known"), fields(body).alias("_fields"))
+        docs.select(F.struct(*kept).alias("_doc"), known_spans(body).alias("known"), fields(body).alias("_fields"))
         .withColumn("_row", F.monotonically_increasing_id()))
     each = rows.where(F.size("_fields") > 0).select("_row", "known", F.explode("_fields").alias("field"))
     labels = trusted_labels(each.select("field.label", "field.value"))
@@ -149,7 +150,17 @@ def find(docs: DataFrame, text: str = "text", columns: list[str] | None = None)
         .where(free & (F.length("field.value") >= MIN_VALUE_LENGTH))
         .groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("secret")))
     return rows.join(secrets, "_row", "left").select(
-        *kept, "known", F.coalesce("secret", F.array().cast(SPANS)).alias("secret"))
+        "_doc", "known", F.coalesce("secret", F.array().cast(SPANS)).alias("secret"))
+
+
+def find(docs: DataFrame, text: str = "text", columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs`` (by default all) with ``known`` and ``secret``, arrays of spans (start, kind, end).
+
+    Offsets are code points, the end exclusive; a null text counts as empty.  ``secret`` holds the values
+    found by context that don't overlap a known span.  Columns of these names are replaced.
+    """
+    kept = [name for name in columns or docs.columns if name not in ("known", "secret")]
+    return _with_spans(docs, text, kept).select("_doc.*", "known", "secret")
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -157,24 +168,25 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Columns and rows stay as they are.
     """
-    found = find(docs, text)
+    found = _with_spans(docs, text, docs.columns)
+    whole = F.col("_doc").getField(text)
     spans = F.array_sort(F.concat("known", "secret"))
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"])
+        gap = F.substring(whole, state["at"] + 1, s["start"] - state["at"])
         parts = F.concat(state["parts"], F.array(gap, F.get(names, s["kind"])))
         overlaps = s["start"] < state["at"]
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
                         F.when(overlaps, state["parts"]).otherwise(parts).alias("parts"))
 
     def finish(state: Column) -> Column:
-        rest = F.substring(F.col(text), state["at"] + 1, F.length(F.col(text)))
+        rest = F.substring(whole, state["at"] + 1, F.length(whole))
         return F.array_join(F.concat(state["parts"], F.array(rest)), "")
 
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col(text))
-    return found.withColumn(text, clean).select(*docs.columns)
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(whole)
+    return found.select(*[clean.alias(name) if name == text else F.col("_doc").getField(name).alias(name) for name in docs.columns])
 
 
 def _joined(spans: Column) -> Column:
@@ -183,11 +195,12 @@ def _joined(spans: Column) -> Column:
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the number of spans of each known kind, a digest of those, and all spans."""
+    """Per document: the number of spans of each known kind, a digest of those, all spans and their number."""
     def count(kind: str) -> Column:
         return F.size(F.filter("known", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     found = find(spark.read.parquet(f"{folder}/documents.parquet"), columns=["doc_id"])
     counts = map(count, PATTERNS)
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("known")), 256).alias("base_sha256"),
-                        _joined(F.array_sort(F.concat("known", "secret"))).alias("spans"))
+                        _joined(F.array_sort(F.concat("known", "secret"))).alias("spans"),
+                        (F.size("known") + F.size("secret")).cast("long").alias("n_spans"))

@@ -92,24 +92,37 @@ def held_out(doc_id: Column) -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> RuleModel:
     """Learn ``labels.quality`` from the texts of at most MAX_TRAINING_ROWS labelled documents.
 
-    Rows without an id or with another label than 0 or 1 are not used, nor held-out documents.
+    Rows without an id or with another label than 0 or 1 are not used, nor held-out documents;
+    of several labels of a document the lower counts.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    sample = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
+    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
+    sample = usable.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
     names = list(text_statistics(F.lit("")))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # MAX_TRAINING_ROWS short rows
     rows = texts.select("quality", *(c.alias(n) for n, c in text_statistics(F.col("text")).items()))
     return fit(checkpointed(rows), names, "quality")
 
 
+def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The statistics of each text beside ``_row``, which holds the ``kept`` columns.
+
+    ``_number`` is never negative.  A filter that names it is not moved below this projection, where
+    Spark would copy each statistic into every rule that uses it.
+    """
+    return docs.select(F.struct(*kept).alias("_row"), *(c.alias(n) for n, c in text_statistics(F.col("text")).items()),
+                       F.monotonically_increasing_id().alias("_number"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
     """``docs`` with the probability that a document is good, 0 to 1, in ``column``, which is replaced if there."""
     model = quality_model(docs, labels)
-    row = F.struct(*[name for name in docs.columns if name != column]).alias("_row")
-    # The row number keeps Spark from copying the statistics into every rule that uses them.
-    measured = docs.select(row, *(c.alias(n) for n, c in text_statistics(F.col("text")).items()),
-                           F.monotonically_increasing_id().alias("_number"))
-    return measured.select("_row.*", model.score().alias(column))
+    return _measured(docs, [name for name in docs.columns if name != column]).select("_row.*", model.score().alias(column))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, minimum: float = 0.3) -> DataFrame:
+    """The ``docs`` that are good with a probability of at least ``minimum``, with all their columns."""
+    model = quality_model(docs, labels)
+    return _measured(docs, docs.columns).where((model.score() >= minimum) & (F.col("_number") >= 0)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

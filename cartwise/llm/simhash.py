@@ -206,12 +206,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     first = checkpointed(
         member.groupBy("component", "doc_id", "content").agg(F.count("*").alias("copies"))
         .groupBy("component").agg(F.min(F.struct(rank.alias("rank"), "copies")).alias("best"))
-        .select(F.col("best.rank.doc_id").alias("_id"), F.col("best.rank.content").alias("_content"),
-                F.col("best.copies").alias("_copies")))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_content"))
-    single = docs.join(first.where("_copies = 1"), same, "left_semi")
-    repeated = docs.join(first.where("_copies > 1"), same, "left_semi").dropDuplicates([doc_id, text])
-    return single.unionByName(repeated)
+        .select(F.col("best.rank.doc_id").alias("first_id"), F.col("best.rank.content").alias("first_content"),
+                F.col("best.copies").alias("copies")))
+    # Packed, so that no column of ``docs`` can clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("content"))
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
+    single = rows.join(first.where("copies = 1"), same, "left_semi")
+    repeated = rows.join(first.where("copies > 1"), same, "left_semi").dropDuplicates(["id", "content"])
+    return single.unionByName(repeated).select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,27 @@ def test_benchmark_passages_are_found_even_when_changed(spark):
     assert found == {(3, 0), (7, 1)}
 
 
+def test_rewritten_passages_are_found_by_meaning_alone(spark):
+    rng = random.Random(11)
+    items = [words(200 + k, 40) for k in range(8)]
+    common = words(60, 400).split()
+    texts = []
+    for item in items:
+        rewritten = item.split()
+        for at in rng.sample(range(30), 20):  # half of the words, none of the answer at the end
+            rewritten[at] = rng.choice(common)
+        texts.append(" ".join(rng.choices(common, k=70) + rewritten + rng.choices(common, k=40)))
+    texts += [" ".join(rng.choices(common, k=150)) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, texts)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, benchmark).collect()} == {(k, k) for k in range(8)}
+    assert decontaminate.find_passages(docs, benchmark, min_cosine=1).count() == 0
+
+
+def test_texts_without_blanks_are_read_by_character():
+    assert len(decontaminate.buckets_of("これは 一つ | ... の試験, ok!")) == 9
+
+
 @pytest.mark.parametrize("page", [
     "<div class='content has-sidebar'><article><p>Long text here</p>{}</article></div>",
     "<article class='post comments-open'><p>Long text here</p>{}</article>",
@@ -186,6 +207,7 @@ def test_no_changed_passage_is_lost():
     rng = random.Random(7)
     # Each word has a hash bucket of its own.
     vocabulary = list({decontaminate.BUCKET[word]: word for word in words(8, 3000).split()}.values())
+    code = decontaminate.buckets_of
     passages = [rng.choices(vocabulary, k=rng.randint(12, 60)) for _ in range(40)]
     texts, planted = [], []
     for k in range(400):
@@ -198,8 +220,8 @@ def test_no_changed_passage_is_lost():
     # Coordinates that say nothing about the words: the result must not depend on them.
     coordinates = np.random.default_rng(3).standard_normal((decontaminate.BUCKETS, 4)).astype(np.float32)
     space = decontaminate.Space(coordinates, np.ones(decontaminate.BUCKETS))
-    groups = decontaminate.passage_groups([(k, " ".join(p)) for k, p in enumerate(passages)], space)
-    found = {(text, item): share for text, item, share, _ in decontaminate.search(texts, space, groups)}
+    groups = decontaminate.passage_groups([(k, code(" ".join(p))) for k, p in enumerate(passages)], space)
+    found = {(text, item): share for text, item, share, _ in decontaminate.search([code(t) for t in texts], space, groups)}
     assert all(planted) and set(found) == {(k, k % 40) for k in range(400)}
     for (text, item), share in found.items():
         assert share <= shared(passages[item], texts[text].split()) / len(passages[item]) + 1e-9
