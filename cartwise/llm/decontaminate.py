@@ -39,12 +39,15 @@ MIN_SHARED_WITH_ANSWER = 0.6
 MIN_SHARED_REWRITTEN = 0.4
 # With fewer words than this, so small a share may be chance.
 MIN_WORDS_REWRITTEN = 16
+# A rewritten passage still has so many words of its rarer half.
+MIN_RARE_REWRITTEN = 2
 ANSWER_SHARE = 0.25
 # Window lengths in words; a passage is compared with windows of the nearest length, a quarter apart.
 WINDOWS = [8, 12, 16, 21, 28, 37, 49, 64]
 LONGEST_PASSAGE = WINDOWS[-1]
 WORDS_AT_ONCE = 20000
 CHECKED_AT_ONCE = 20000
+COMPARED_AT_ONCE = 1000
 PASSAGES_AT_ONCE = 64
 CACHED_WORDS = 600_000
 # The benchmark is searched for in blocks of about so many words, each sent to every task.
@@ -122,11 +125,14 @@ class Space:
     coordinates: np.ndarray
     weights: np.ndarray
 
-    def running_sums(self, buckets: np.ndarray) -> np.ndarray:
-        """Row k is the sum over the first k words, from which any window follows by a difference."""
-        sums = np.zeros((len(buckets) + 1, self.coordinates.shape[1]), np.float32)
-        np.cumsum(self.coordinates[buckets], axis=0, out=sums[1:])
-        return sums
+    def cosines(self, windows: np.ndarray, used: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The cosine of each window (a row of buckets, of which those ``used`` count) with its row of unit ``vectors``."""
+        out = np.empty(len(windows), np.float32)
+        for at in range(0, len(windows), COMPARED_AT_ONCE):
+            part = slice(at, at + COMPARED_AT_ONCE)
+            sums = np.einsum("ijk,ij->ik", self.coordinates[windows[part]], used[part].astype(np.float32))
+            out[part] = np.einsum("ik,ik->i", unit(sums), vectors[part])
+        return out
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -244,11 +250,14 @@ class Group:
     def __init__(self, length: int, parts: list[Passage], space: Space, min_cosine: float):
         self.length, self.step, self.parts, self.min_cosine = length, length // 4, parts, min_cosine
         sums = [sum(space.coordinates[bucket] * bits.bit_count() for bucket, bits in part.bits.items()) for part in parts]
-        self.vectors = unit(np.stack(sums)).T.copy()
+        self.vectors = unit(np.stack(sums))
         self.needed = np.array([part.needed for part in parts])
         self.needed_words = np.array([part.needed_words for part in parts])
         self.sizes = np.array([part.size for part in parts])
-        self.may_be_rewritten = self.sizes >= MIN_WORDS_REWRITTEN
+        # What a window must have to be looked at more closely: rarer words, and words of the passage at all.
+        rewritten = self.sizes >= MIN_WORDS_REWRITTEN
+        self.least_rare = np.where(rewritten, np.minimum(self.needed, MIN_RARE_REWRITTEN), self.needed).astype(np.uint16)
+        self.least_words = np.where(rewritten, MIN_SHARED_REWRITTEN * self.sizes, self.needed_words)
         self.full = np.array([(1 << part.size) - 1 for part in parts], np.uint64)
         self.answers = np.array([(1 << part.answer) - 1 for part in parts], np.uint64)
         # Row 0 stands for all words that are in none of the passages.
@@ -278,11 +287,12 @@ class Group:
         enough = np.where(near, MIN_SHARED_REWRITTEN, MIN_SHARED_WITH_ANSWER)
         return np.where((share >= MIN_SHARED) | (share >= enough) & answered, share, 0)
 
-    def copies(self, buckets: np.ndarray, sums: np.ndarray, sizes: np.ndarray):
+    def copies(self, buckets: np.ndarray, space: Space, sizes: np.ndarray):
         """Copies of the passages in windows near them in the latent space or with enough of their words.
 
         ``buckets`` holds pieces of text of the given ``sizes`` one after another; windows stay within
-        a piece.  Yields the piece, where the verified words begin, the share found, and the passage.
+        a piece.  Word counts come first, as they are cheap: most windows share too little with any
+        passage.  Yields the piece, where the verified words begin, the share found, and the passage.
         """
         length, step = self.length, self.step
         ends = np.cumsum(sizes)
@@ -292,29 +302,32 @@ class Group:
         # A window is verified with one step more on either side.
         low = np.maximum(starts - step, (ends - sizes)[piece])
         high = np.minimum(starts + length + step, ends[piece])
-        windows = sums[np.minimum(starts + length, ends[piece])] - sums[starts]
-        near = windows @ self.vectors > self.min_cosine * np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
-        near &= self.may_be_rewritten
         codes = self.codes[buckets]
         is_rare = self.any_rare[codes]
         rare_before = np.concatenate([[0], np.cumsum(is_rare)])
-        # No copy has fewer of the rarer words.  Differences of the running counts are right even if those overflow.
+        kept = np.flatnonzero(rare_before[high] - rare_before[low] >= self.least_rare.min())
+        piece, starts, low, high = piece[kept], starts[kept], low[kept], high[kept]
+        # Differences of the running counts are right even if those overflow.
         running = np.zeros((rare_before[-1] + 1, len(self.parts)), np.uint16)
         np.cumsum(self.rare[codes[is_rare]], axis=0, dtype=np.uint16, out=running[1:])
         rare = running[rare_before[high]] - running[rare_before[low]]
-        rows, columns = np.nonzero((rare >= self.needed.astype(np.uint16)) | near)
+        rows, columns = np.nonzero(rare >= self.least_rare)
         reach = np.arange(length + 2 * step)
         for at in range(0, len(rows), CHECKED_AT_ONCE):
             row, column = rows[at:at + CHECKED_AT_ONCE], columns[at:at + CHECKED_AT_ONCE]
             places = low[row, None] + reach
             words = np.where(places < high[row, None], codes[np.minimum(places, len(codes) - 1)], 0)
             matches = self.bits[words, column[:, None]]
-            close = near[row, column]
             held = np.count_nonzero(matches, axis=1)
-            checked = np.flatnonzero(held >= np.where(close, MIN_SHARED_REWRITTEN * self.sizes[column], self.needed_words[column]))
-            share = self.shares(matches[checked], column[checked], close[checked])
+            checked = np.flatnonzero(held >= self.least_words[column])
+            row, column, matches, held = row[checked], column[checked], matches[checked], held[checked]
+            inside = starts[row, None] + np.arange(length)
+            used = inside < ends[piece[row], None]
+            near = space.cosines(buckets[np.minimum(inside, len(buckets) - 1)], used, self.vectors[column]) > self.min_cosine
+            near &= self.sizes[column] >= MIN_WORDS_REWRITTEN
+            share = np.where(near | (held >= self.needed_words[column]), self.shares(matches, column, near), 0)
             for k in np.flatnonzero(share):
-                r, c = row[checked[k]], column[checked[k]]
+                r, c = row[k], column[k]
                 yield int(piece[r]), int(low[r]), float(share[k]), self.parts[c]
 
 
@@ -344,9 +357,9 @@ def search(texts: list[np.ndarray], space: Space, groups: list[Group]) -> list[t
     def finish() -> None:
         sizes = np.array([len(piece) for _, _, piece in block])
         buckets = np.concatenate([piece for _, _, piece in block])
-        sums, begins = space.running_sums(buckets), np.cumsum(sizes) - sizes
+        begins = np.cumsum(sizes) - sizes
         for group in groups:
-            for number, low, share, part in group.copies(buckets, sums, sizes):
+            for number, low, share, part in group.copies(buckets, space, sizes):
                 text, offset, _ = block[number]
                 if share > found.get((text, part.item_id), (0, 0))[0]:
                     found[text, part.item_id] = share, offset + low - int(begins[number])
