@@ -211,7 +211,8 @@ def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     scaled by the singular values, so that common words don't drown the others.
     """
     total, frequency = document_frequencies(docs)
-    weights = np.log((total + 1) / (frequency + 1)) + 0.1
+    # Words that no document holds can't help to find a passage.
+    weights = np.where(frequency > 0, np.log((total + 1) / (frequency + 1)) + 0.1, 0)
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
     texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("words")  # FIT_DOCUMENTS ids
     sample = checkpointed(texts.unionByName(items.select("words")).repartition(4)).coalesce(4)
