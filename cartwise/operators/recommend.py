@@ -11,6 +11,8 @@ topped-up lists need not follow the score order.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def for_each_customer(customers: DataFrame, pop: DataFrame, top_n: int, score) -
 # ------------------------------------------------------------ collaborative
 
 def cf_scores(customer_embeddings: DataFrame, purchases: DataFrame, k_similar_customers: int = 20,
-              neighbor_search: str = "exact", probes: int = 10, lists: int = 100) -> DataFrame:
+              neighbor_search: str = "exact", probes: int = 10, lists: int = 100,
+              customers: DataFrame | None = None) -> DataFrame:
     """Products bought by a customer's nearest neighbours and never by the customer.
 
     ``score = sum over neighbours v of quantity(v, p) / (d(u, v) + 0.001)``.
@@ -60,9 +63,14 @@ def cf_scores(customer_embeddings: DataFrame, purchases: DataFrame, k_similar_cu
     splitting covers a neighbour who appears on many lists.  With
     ``neighbor_search="ivf"`` the neighbours come from the IVF index (``probes``
     of ``lists`` lists searched, exact distances), which bounds the work per
-    customer when the customer table is too large for exact search.
+    customer when the customer table is too large for exact search.  With
+    ``customers``, only their neighbours are searched, exactly.
     """
-    if neighbor_search == "exact":
+    if customers is not None:
+        vectors = customer_embeddings.select("customer_id", F.col("embedding").alias("vec"))
+        queries = vectors.join(customers, "customer_id", "left_semi").withColumnRenamed("customer_id", "query_id")
+        knn = nearest(queries, vectors, k_similar_customers, ["query_id"], "customer_id", self_col="query_id")
+    elif neighbor_search == "exact":
         knn = customer_knn(customer_embeddings, k_similar_customers)
     elif neighbor_search == "ivf":
         from cartwise.operators.ivf import ivf_customer_knn
@@ -151,7 +159,7 @@ def recommend_cf(customers: DataFrame, customer_embeddings: DataFrame, purchases
 # ------------------------------------------------------------------ content
 
 def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_similarity: float = 0.1,
-                   per_seed: int = 20, slack: int = 8) -> DataFrame:
+                   per_seed: int = 20, slack: int = 8, customers: DataFrame | None = None) -> DataFrame:
     """Summed similarity of unbought products to each customer's bought products.
 
     For each bought product with a vector (a seed), its ``per_seed`` nearest
@@ -164,15 +172,23 @@ def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_simi
     bought products, counting what is left and cutting each pair's list run
     without further shuffles.  A pair with fewer than ``per_seed`` unbought
     entries in a full list (a heavy buyer) is searched again exactly with the
-    customer's purchases excluded.  Either way the result is exact.
+    customer's purchases excluded.  Either way the result is exact.  With
+    ``customers``, only their purchases and the neighbours of those products are searched.
     """
     depth = per_seed + slack
     parts = purchases.sparkSession.sparkContext.defaultParallelism * 2
     vecs = product_embeddings.select("product_id", F.col("embedding").alias("vec"))
     bought = purchased_product_ids(purchases)
+    if customers is not None:
+        bought = checkpointed(bought.join(customers, "customer_id", "left_semi"))
     seeds = bought.join(vecs.select("product_id"), "product_id", "left_semi").select(
         "customer_id", F.col("product_id").alias("seed"))
-    lists = checkpointed(product_neighbors(product_embeddings, depth).select(
+    if customers is None:
+        neighbors = product_neighbors(product_embeddings, depth)
+    else:
+        queries = vecs.join(bought, "product_id", "left_semi").withColumnRenamed("product_id", "query_id")
+        neighbors = nearest(queries, vecs, depth, ["query_id"], "product_id", self_col="query_id")
+    lists = checkpointed(neighbors.select(
         F.col("query_id").alias("seed"), F.col("rank").alias("nrank"), "product_id", "distance"))
     lengths = lists.groupBy("seed").agg(F.count(F.lit(1)).alias("list_len"))
     lists = lists.join(lengths, "seed")
@@ -266,11 +282,19 @@ class ScoreTables:
         self.neighbor_search = neighbor_search
         self._cf = None
         self._content = None
+        self._only: DataFrame | None = None
+
+    def for_customers(self, customers: DataFrame) -> ScoreTables:
+        """The same tables with lists for the given customers alone; nobody else is scored."""
+        part = copy(self)
+        part.customers = part._only = customers.select("customer_id")
+        part._cf = part._content = None
+        return part
 
     @property
     def cf(self) -> DataFrame:
         if self._cf is None:
-            self._cf = cf_scores(self.customer_embeddings, self.purchases, self.k, self.neighbor_search)
+            self._cf = cf_scores(self.customer_embeddings, self.purchases, self.k, self.neighbor_search, customers=self._only)
             if self.materialize:
                 self._cf = checkpointed(self._cf)
         return self._cf
@@ -278,7 +302,7 @@ class ScoreTables:
     @property
     def content(self) -> DataFrame:
         if self._content is None:
-            self._content = content_scores(self.purchases, self.product_embeddings, self.min_similarity)
+            self._content = content_scores(self.purchases, self.product_embeddings, self.min_similarity, customers=self._only)
             if self.materialize:
                 self._content = checkpointed(self._content)
         return self._content

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import (analytics, catalog, customer_vectors, evaluation, neighbors, purchases as purch,
-                                 ivf, quality, recommend, standardized_cf, text_vectors)
-from cartwise.plans import maintenance
+from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, evaluation, factorization,
+                                 neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
+from cartwise.plans import daily, maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
 from cartwise.sources.store import Store
@@ -270,6 +270,16 @@ def product_page_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return recommend.product_page_recommendations(_tables(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return together.bought_together(shop.products, shop.purchases)
+
+
+def matrix_factorization_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return factorization.matrix_factorization_recommend(shop.customers, shop.purchases)
+
+
 # ------------------------------------------------------------------- vectors
 
 def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,6 +437,13 @@ def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                       shop.model_versions)
 
 
+def daily_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes in the whole purchase feed, retrains and lists five products for every customer."""
+    shop = Shop(spark, data_dir)
+    return daily.daily_recommendation_refresh(_store(spark, "daily_recommendation_refresh"), shop.products, shop.customers,
+                                              shop.purchases, shop.model_versions, data_dir, "purchase_feed.parquet")
+
+
 def materialize_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills an empty store with hybrid lists of five."""
     return maintenance.materialize_recommendations(_store(spark, "materialize_recommendations"),

@@ -208,36 +208,36 @@ def retrain_models(store: Store, products: DataFrame, purchases: DataFrame, mode
                    dim: int = DEFAULT_DIM) -> DataFrame:
     """Train product text vectors and both customer spaces under a new version, then publish.
 
-    Snapshots are tagged with the version, so a run that stopped part-way is
-    completed by a rerun (which picks the same version, because the registry
-    row is appended last).  Vectors, registry and cleared recommendation lists
+    A run that stopped part-way is completed by a rerun, which picks the same version, because the
+    registry row is appended last.  Vectors, registry and cleared recommendation lists
     are published together, so no list of an older model outlives it.
     """
     spark = store.spark
     version = next_version(model_versions)
-    tag = f"v{version}"
+    run = f"retrain-{version}"
+    if store.is_published(run):
+        raise FileExistsError(f"model version {version} is published already")
     product_vectors = product_tfidf_embeddings(products, version, max_features=max_features, dim=dim).select(
         "product_id", F.col("embedding").cast("array<float>").alias("embedding"), "model_version_id",
         utc(as_of).alias("created_at"))
-    paths = {"product_embeddings": store.write("product_embeddings", product_vectors, tag)}
+    paths = {"product_embeddings": store.write("product_embeddings", product_vectors)}
     written = spark.read.parquet(paths["product_embeddings"])
     purchase_space = purchase_embeddings_cf(purchases).withColumn("model_version_id", F.lit(version).cast("long"))
-    paths["customer_purchase_vectors"] = store.write("customer_purchase_vectors", purchase_space, tag)
+    paths["customer_purchase_vectors"] = store.write("customer_purchase_vectors", purchase_space)
     weights = interactions(purchases).select("customer_id", "product_id",
                                              F.col("quantity").cast("double").alias("w"))
     preference = weighted_mean_vectors(weights, written, version).select(
         "customer_id", F.col("embedding").cast("array<float>").alias("embedding"), "model_version_id",
         utc(as_of).alias("updated_at"))
-    paths["customer_embeddings"] = store.write("customer_embeddings", preference, tag)
+    paths["customer_embeddings"] = store.write("customer_embeddings", preference)
     stats = matrix_stats(purchases).first()
-    params = {"text_terms": max_features, "longest_term_words": 2, "text_vector_length": dim,
-              "purchase_vector_length": stats["sold_products"], "vector_norm": "l2"}
-    metrics = {k: stats[k] for k in ("buyers", "sold_products", "pairs", "sparsity")}
+    params = {"max_features": max_features, "bigrams": True, "purchase_dimension": stats["sold_products"]}
+    metrics = stats.asDict()
     registry = model_versions.select(*MODEL_VERSIONS.fieldNames()).unionByName(
         registry_row(spark, version, "hybrid_recommender", dim, params, metrics, None, as_of))
-    paths["model_versions"] = store.write("model_versions", registry, tag)
-    paths["recommendations"] = store.write("recommendations", spark.createDataFrame([], STORE_SCHEMA), tag)
-    store.publish(paths, {"model_version_id": version})
+    paths["model_versions"] = store.write("model_versions", registry)
+    paths["recommendations"] = store.write("recommendations", spark.createDataFrame([], STORE_SCHEMA))
+    store.publish(paths, run)
     out = attach(attach(
         spark.read.parquet(paths["product_embeddings"]).agg(F.count(F.lit(1)).alias("product_vectors")),
         spark.read.parquet(paths["customer_purchase_vectors"]).agg(
@@ -259,26 +259,30 @@ def stored_lists(store: Store) -> DataFrame:
 
 def materialize_recommendations(store: Store, tables: ScoreTables, strategy: str = "hybrid", limit: int = 5,
                                 as_of: dt.datetime = DEFAULT_AS_OF_UTC, ttl: int = 300) -> DataFrame:
-    """Serve fresh stored lists and recompute missing, empty or expired ones for every customer."""
+    """Serve fresh stored lists; recompute missing, empty or expired ones, and score those customers alone."""
     current = stored_lists(store)
     mine = (F.col("strategy") == F.lit(strategy)) & (F.col("limit") == F.lit(int(limit)))
     others = current.where(~mine)
     fresh = current.where(mine & (F.col("expires_at") > utc(as_of)))
-    stale = tables.customers.select("customer_id").join(fresh.select("customer_id").distinct(), "customer_id",
-                                                         "left_anti")
+    stale = checkpointed(tables.customers.select("customer_id").join(fresh.select("customer_id").distinct(), "customer_id",
+                                                                      "left_anti"))
     if stale.isEmpty():
         return current
-    recomputed = (tables.lists(strategy, limit).join(stale, "customer_id", "left_semi")
-                  .select(F.lit(strategy).alias("strategy"), F.lit(int(limit)).alias("limit"),
-                          "customer_id", "rank", "product_id", "score", "reason",
-                          utc(as_of).alias("created_at"),
-                          (utc(as_of) + F.make_dt_interval(secs=F.lit(int(ttl)))).alias("expires_at")))
-    after = others.unionByName(fresh).unionByName(recomputed).select(*STORE_COLUMNS)
-    path = store.write("recommendations", after)
+    wanted = tables if fresh.isEmpty() else tables.for_customers(stale)
+    after = others.unionByName(fresh).unionByName(stored_rows(wanted.lists(strategy, limit), strategy, limit, as_of, ttl))
+    path = store.write("recommendations", after.select(*STORE_COLUMNS))
     store.publish({"recommendations": path})
     return store.read("recommendations", STORE_SCHEMA)
 
 
+def stored_rows(lists: DataFrame, strategy: str, limit: int, as_of: dt.datetime, ttl: int) -> DataFrame:
+    """Recommendation lists as rows of the store, valid for ``ttl`` seconds from ``as_of``."""
+    return lists.select(
+        F.lit(strategy).alias("strategy"), F.lit(int(limit)).alias("limit"), "customer_id", "rank", "product_id", "score",
+        "reason", utc(as_of).alias("created_at"),
+        (utc(as_of) + F.make_dt_interval(secs=F.lit(int(ttl)))).alias("expires_at"))
+
+
 def invalidate_recommendations(store: Store, customer_ids: DataFrame | None = None) -> DataFrame:
     """Drop stored lists of the given customers (all lists when ``customer_ids`` is None)."""
     current = stored_lists(store)

@@ -1,104 +1,75 @@
-"""Versioned table snapshots with an all-or-nothing publish step.
+"""Versioned tables that are published together.
 
-Parquet has no transactions, so every write goes to a fresh snapshot folder
-that nothing reads yet, and a *manifest* (a small JSON file naming one
-snapshot per table) makes a set of snapshots current at once.  A manifest is
-written under another name and then renamed to its number, so readers never see
-half of one.  A snapshot that was ever published is never overwritten.
+Every table is written to a fresh folder that nothing reads yet.  Publishing appends one row to a
+small table of publications; it names the folder of each table, and readers take the
+latest.  A run that stops before that leaves the old tables as they were, and no folder is
+ever written twice.  One job at a time may publish.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFESTS = "_manifests"
+PUBLISHED = "number long, run string, tables map<string,string>"
+FINISHED = "run string, name string, path string"
 
 
 class Store:
-    """Tables kept under one root folder (any Hadoop-compatible file system)."""
+    """Tables kept under one root folder, on any storage that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # ----------------------------------------------------------- snapshots
-
-    def snapshot_path(self, name: str, tag: str | None = None) -> str:
-        return f"{self.root}/{name}/snapshot={tag or uuid.uuid4().hex}"
-
-    def write(self, name: str, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new snapshot of ``name`` and return its path (not yet published).
-
-        A ``tag`` names the snapshot deterministically, so a rerun of the same
-        step rewrites its own unpublished snapshot instead of adding another.
-        """
-        path = self.snapshot_path(name, tag)
-        if tag and any(path in self._manifest(n)["tables"].values() for n in self._manifest_numbers()):
-            raise FileExistsError(f"snapshot {tag} of {name} is published already")
-        writer = df.write.mode("overwrite" if tag else "errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._path_cls(path)))
 
-    # ------------------------------------------------------------ manifests
+    def _rows(self, name: str, schema: str) -> DataFrame:
+        """A small table of the store itself; empty before its first row."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _append(self, name: str, row: tuple, schema: str) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
+
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as a new version of table ``name`` and return its folder (not yet published)."""
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
 
-    def _manifest_numbers(self) -> list[int]:
-        folder = self._path_cls(f"{self.root}/{MANIFESTS}")
-        if not self._fs.exists(folder):
-            return []
-        numbers = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.endswith(".json") and name[:-5].isdigit():
-                numbers.append(int(name[:-5]))
-        return sorted(numbers)
+    def step(self, run: str, name: str, build: Callable[[], DataFrame]) -> str:
+        """The folder of table ``name`` in a named run; built only if no earlier, stopped attempt finished it."""
+        done = self._rows("_finished", FINISHED).where((F.col("run") == run) & (F.col("name") == name)).first()
+        if done:
+            return done["path"]
+        path = self.write(name, build())
+        self._append("_finished", (run, name, path), FINISHED)
+        return path
 
     def current(self) -> dict:
-        """The latest published manifest: ``{"tables": {name: path}, ...}``; empty before the first."""
-        numbers = self._manifest_numbers()
-        return self._manifest(numbers[-1]) if numbers else {"version": 0, "tables": {}}
-
-    def _manifest(self, number: int) -> dict:
-        stream = self._fs.open(self._path_cls(f"{self.root}/{MANIFESTS}/{number:08d}.json"))
-        try:
-            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-        finally:
-            stream.close()
-        return json.loads(data.decode("utf-8"))
-
-    def publish(self, tables: dict[str, str], info: dict | None = None) -> int:
-        """Make the given snapshots current together; other tables keep their snapshots."""
-        manifest = self.current()
-        merged = dict(manifest.get("tables", {}))
-        merged.update(tables)
-        number = manifest.get("version", 0) + 1
-        body = json.dumps({"version": number, "tables": merged, "info": info or {}}, sort_keys=True)
-        final = self._path_cls(f"{self.root}/{MANIFESTS}/{number:08d}.json")
-        draft = self._path_cls(f"{self.root}/{MANIFESTS}/draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"another writer published version {number}")
+        """The latest publication: ``{"number": n, "tables": {name: folder}}``; without tables before the first."""
+        latest = self._rows("_published", PUBLISHED).orderBy(F.desc("number")).first()
+        return {"number": latest["number"], "tables": latest["tables"]} if latest else {"number": 0, "tables": {}}
+
+    def is_published(self, run: str) -> bool:
+        return not self._rows("_published", PUBLISHED).where(F.col("run") == run).isEmpty()
+
+    def publish(self, tables: dict[str, str], run: str | None = None) -> int:
+        """Make the given tables current together; others keep their folders."""
+        before = self.current()
+        number = before["number"] + 1
+        self._append("_published", (number, run, before["tables"] | tables), PUBLISHED)
         return number
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The published snapshot of ``name``."""
-        path = self.current()["tables"][name]
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        """The published version of ``name``."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.current()["tables"][name])

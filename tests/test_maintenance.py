@@ -108,6 +108,33 @@ def test_materialize_keeps_fresh_lists(spark, sf_dir, tmp_path):
     assert M.invalidate_recommendations(store).count() == 0
 
 
+@pytest.mark.parametrize("strategy", ["cf", "content", "hybrid"])
+def test_only_customers_with_expired_lists_are_scored(spark, sf_dir, tmp_path, monkeypatch, strategy):
+    import datetime as dt
+    store = Store(spark, str(tmp_path / "store"))
+    tables = jobs._tables(spark, sf_dir)
+    first = M.materialize_recommendations(store, tables, strategy, 5)
+    buyer = tables.content.join(tables.cf, "customer_id").agg(F.min("customer_id")).first()[0]
+    aged = F.when(F.col("customer_id") == buyer, F.lit(dt.datetime(2025, 9, 1))).otherwise(F.col("expires_at"))
+    store.publish({"recommendations": store.write("recommendations", first.withColumn("expires_at", aged))})
+    scored = []
+    for_customers = type(tables).for_customers
+
+    def spy(self, customers):
+        scored.append(for_customers(self, customers))
+        return scored[-1]
+
+    monkeypatch.setattr(type(tables), "for_customers", spy)
+    again = M.materialize_recommendations(store, tables, strategy, 5)
+
+    def rounded(rows):
+        return sorted((r.customer_id, r.rank, r.product_id, round(r.score, 6), r.reason, r.expires_at) for r in rows.collect())
+
+    assert rounded(again) == rounded(first)
+    for scores in {"cf": [scored[0].cf], "content": [scored[0].content], "hybrid": [scored[0].cf, scored[0].content]}[strategy]:
+        assert [row[0] for row in scores.select("customer_id").distinct().collect()] == [buyer]
+
+
 def test_append_rows_fills_defaults_and_ids(spark, tmp_path):
     import datetime as dt
     from cartwise.sources import schemas
