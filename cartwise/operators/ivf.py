@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.vectors import BLOCK_ROWS, block_search, nearest
+from cartwise.functions.vectors import BLOCK_ROWS, TIE_DIGITS, block_search, nearest
 from cartwise.session import checkpointed
 
 DEFAULT_LISTS = 100
@@ -86,6 +86,48 @@ def build_index(vectors: DataFrame, item_col: str, lists: int = DEFAULT_LISTS, d
     return IvfIndex(assignments, centroids, item_col, steps)
 
 
+def update_index(index: IvfIndex, vectors: DataFrame, batch: DataFrame) -> IvfIndex:
+    """Take the vectors of ``batch`` (item_col, vec) into an index over ``vectors``; those of indexed items are replaced.
+
+    Only lists whose members changed get a new centroid.  Their members are compared with all centroids, all other
+    vectors only with the centroids that moved, until no vector changes list: the index is again an
+    exact fixed point.  An empty batch changes nothing.
+    """
+    item = index.item_col
+    new = checkpointed(batch.select(item, F.col("vec").cast("array<double>")))
+    vecs = checkpointed(vectors.select(item, F.col("vec").cast("array<double>")).join(new, item, "left_anti").unionByName(new))
+    centroids = index.centroids
+    placed = checkpointed(_assign(new, centroids, item))
+    left = index.assignments.join(new, item, "left_semi")
+    touched = [row.list_id for row in placed.select("list_id").union(left.select("list_id")).distinct().collect()]
+    assignments = checkpointed(index.assignments.join(new, item, "left_anti").unionByName(placed))
+    steps, seen = 0, set()
+    while touched:
+        steps += 1
+        changed = F.col("list_id").isin(touched)
+        members, others = assignments.where(changed), assignments.where(~changed)
+        means = _means(vecs, members, item).withColumnRenamed("vec", "_mean")
+        centroids = checkpointed(centroids.join(means, "list_id", "left").select("list_id", F.coalesce("_mean", "vec").alias("vec")))
+        again = _assign(vecs.join(members, item, "left_semi"), centroids, item)
+        drawn = _assign(vecs.join(others, item, "left_semi"), centroids.where(changed), item)
+
+        def choice(table: str):
+            distance = F.col(f"{table}.centroid_distance")
+            return F.struct(F.round(distance, TIE_DIGITS).alias("tie"), F.col(f"{table}.list_id").alias("list_id"),
+                            distance.alias("centroid_distance"))
+
+        stay = others.alias("now").join(drawn.alias("drawn"), item).select(item, F.least(choice("now"), choice("drawn")).alias("best"))
+        after = checkpointed(again.unionByName(stay.select(item, "best.list_id", "best.centroid_distance")))
+        moves = after.join(assignments.select(item, F.col("list_id").alias("_old")), item).where("list_id <> _old")
+        touched = [row[0] for row in moves.select(F.explode(F.array("list_id", "_old"))).distinct().collect()]
+        assignments = after
+        state = after.agg(F.expr(f"bit_xor(xxhash64({item}, list_id))")).first()[0]
+        if touched and state in seen:
+            raise RuntimeError(f"k-means assignments repeat after {steps} steps without a fixed point")
+        seen.add(state)
+    return IvfIndex(assignments, centroids, item, steps)
+
+
 def search(index: IvfIndex, vectors: DataFrame, queries: DataFrame, k: int, probes: int,
            block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate ``k`` nearest indexed items of each query, probing its ``probes`` nearest lists.

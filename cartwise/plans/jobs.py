@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, evaluation, factorization,
-                                 neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
+from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, diversify, evaluation,
+                                 factorization, neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
 from cartwise.plans import daily, maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -266,6 +266,12 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.compare_strategies(_tables(spark, data_dir, materialize=True))
 
 
+def diversified_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer, chosen for variety from the twenty best of the hybrid strategy."""
+    tables = _tables(spark, data_dir)
+    return diversify.diversified(tables.lists("hybrid", 20), tables.product_embeddings)
+
+
 def product_page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_page_recommendations(_tables(spark, data_dir))
 
@@ -498,6 +504,15 @@ def ivf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return ivf.ivf_index_build(Shop(spark, data_dir).product_embeddings)
 
 
+def ivf_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes an index of the stored vectors, then takes in the products that have none."""
+    shop = Shop(spark, data_dir)
+    store = _store(spark, "ivf_index_update")
+    vectors = shop.product_embeddings.select("product_id", F.col("embedding").alias("vec")).where(F.size("vec") == 128)
+    maintenance.publish_index(store, ivf.build_index(vectors, "product_id"), vectors)
+    return maintenance.index_new_products(store, shop.products)
+
+
 def ivf_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearest products per product, probing the ten nearest of 100 lists."""
     return ivf.ivf_knn(Shop(spark, data_dir).product_embeddings, probes=10)

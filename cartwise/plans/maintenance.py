@@ -22,6 +22,7 @@ from cartwise.operators import quality
 from cartwise.operators.analytics import customer_features, matrix_stats
 from cartwise.operators.customer_vectors import (preference_embeddings, purchase_embeddings_cf,
                                                  weighted_mean_vectors)
+from cartwise.operators.ivf import IvfIndex, update_index
 from cartwise.operators.purchases import distinct_purchases, interactions
 from cartwise.operators.recommend import ScoreTables
 from cartwise.operators.text_vectors import DEFAULT_DIM, DEFAULT_MAX_FEATURES, product_tfidf_embeddings
@@ -309,6 +310,33 @@ def preference_for_upsert(purchases: DataFrame, product_embeddings: DataFrame) -
     return preference_embeddings(purchases, product_embeddings, weight_by_quantity=True)
 
 
+# ---------------------------------------------------------- vector index
+
+INDEX_TABLES = ("index_lists", "index_centroids", "index_vectors")
+
+
+def publish_index(store: Store, index: IvfIndex, vectors: DataFrame) -> None:
+    """Publish an index over product ``vectors`` (product_id, vec): its lists, its centroids and the vectors."""
+    frames = dict(zip(INDEX_TABLES, (index.assignments, index.centroids, vectors)))
+    store.publish({name: store.write(name, frame) for name, frame in frames.items()})
+
+
+def index_new_products(store: Store, products: DataFrame) -> DataFrame:
+    """Take the text vectors of products that the published index lacks into it, and publish the result.
+
+    Returns ``product_id``, ``list_id``, ``centroid_distance`` and ``previous_list_id``, which is null for new products.
+    """
+    lists, centroids, vectors = map(store.read, INDEX_TABLES)
+    new = product_tfidf_embeddings(products).join(lists, "product_id", "left_anti").select(
+        "product_id", F.col("embedding").cast("array<float>").alias("vec"))
+    batch = checkpointed(new)
+    index = update_index(IvfIndex(lists, centroids, "product_id", 0), vectors, batch)
+    publish_index(store, index, vectors.join(batch, "product_id", "left_anti").unionByName(batch))
+    before = lists.select("product_id", F.col("list_id").alias("previous_list_id"))
+    return store.read("index_lists").join(before, "product_id", "left").select(
+        "product_id", "list_id", "centroid_distance", "previous_list_id")
+
+
 # ------------------------------------------------------------- appending
 
 # Column defaults of the source schema, applied to rows that leave a column out.

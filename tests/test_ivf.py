@@ -67,3 +67,46 @@ def test_index_job_assigns_every_full_length_vector_once(spark, sf_dir):
     pe = spark.read.parquet(f"{sf_dir}/product_embeddings.parquet").where(F.size("embedding") == 128)
     assert sorted(r.product_id for r in rows) == sorted(r.product_id for r in pe.select("product_id").collect())
     assert all(0 <= r.list_id < 100 and r.centroid_distance >= 0 for r in rows)
+
+
+def _check_fixed_point(rows, vectors):
+    ids = sorted(rows)
+    lists = np.array([rows[i][0] for i in ids])
+    points = np.array([vectors[i] for i in ids], float)
+    used = np.unique(lists)
+    centroids = np.array([points[lists == k].mean(axis=0) for k in used])
+    distances = np.sqrt(np.maximum(((points[:, None] - centroids[None]) ** 2).sum(axis=2), 0))
+    own = distances[np.arange(len(ids)), np.searchsorted(used, lists)]
+    assert (own <= distances.min(axis=1) + 1e-6).all()
+    assert np.allclose(own, [rows[i][1] for i in ids], atol=1e-6)
+
+
+def test_update_keeps_the_index_a_fixed_point(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((8, 16))
+    old = {k: (centres[k % 8] + rng.standard_normal(16) * 0.3).tolist() for k in range(300)}
+    # New items near two of the centres, and one indexed item that moves.
+    new = {k: (centres[k % 2] + 0.5 + rng.standard_normal(16) * 0.3).tolist() for k in range(300, 360)} | {5: centres[0].tolist()}
+    schema = "item long, vec array<double>"
+    vectors, batch = (spark.createDataFrame(sorted(v.items()), schema) for v in (old, new))
+    index = ivf.build_index(vectors, "item", lists=10, dim=16)
+
+    def listed(index):
+        return {r.item: (r.list_id, r.centroid_distance) for r in index.assignments.collect()}
+
+    updated = ivf.update_index(index, vectors, batch)
+    assert set(listed(updated)) == set(old) | set(new)
+    _check_fixed_point(listed(updated), old | new)
+    both = spark.createDataFrame(sorted((old | new).items()), schema)
+    again = listed(ivf.update_index(updated, both, batch))
+    assert {k: v[0] for k, v in again.items()} == {k: v[0] for k, v in listed(updated).items()}
+    assert listed(ivf.update_index(index, vectors, batch.limit(0))) == listed(index)
+
+
+def test_new_products_are_indexed_without_losing_any(spark, sf_dir):
+    from cartwise.plans import jobs
+    rows = jobs.ivf_index_update(spark, sf_dir).collect()
+    products = {r.product_id for r in spark.read.parquet(f"{sf_dir}/products.parquet").select("product_id").collect()}
+    stored = {r.product_id for r in spark.read.parquet(f"{sf_dir}/product_embeddings.parquet").collect() if len(r.embedding) == 128}
+    assert {r.product_id for r in rows} == products | stored and len(rows) == len(products | stored)
+    assert {r.product_id for r in rows if r.previous_list_id is not None} == stored
