@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, diversify, evaluation,
-                                 factorization, neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
+                                 explain, factorization, neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
 from cartwise.plans import daily, maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -272,6 +272,10 @@ def diversified_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     return diversify.diversified(tables.lists("hybrid", 20), tables.product_embeddings)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.explain_recommendations(_tables(spark, data_dir))
+
+
 def product_page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_page_recommendations(_tables(spark, data_dir))
 
