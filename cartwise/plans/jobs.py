@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, diversify, evaluation,
-                                 explain, factorization, neighbors, purchases as purch, ivf, quality, recommend, standardized_cf, text_vectors)
+                                 explain, factorization, neighbors, purchases as purch, ivf, quality, recommend, repurchase,
+                                 standardized_cf, text_vectors)
 from cartwise.plans import daily, maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
@@ -66,6 +67,11 @@ def category_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_sales_report(shop.products, shop.purchases)
 
 
+def predict_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return repurchase.predict_repurchase(shop.customers, shop.purchases)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cohort_retention(Shop(spark, data_dir).purchases)
 
