@@ -29,9 +29,12 @@ REC_COLUMNS = ("customer_id", "rank", "product_id", "score", "reason")
 # Distance offset that keeps an identical neighbour's weight finite (1000 per unit).
 DISTANCE_OFFSET = 0.001
 
+# How much deeper the neighbour lists get of products whose list a heavy buyer has used up.
+DEEPER = 10
 
-def _score_order():
-    return [F.round("score", TIE_DIGITS).desc(), F.col("product_id")]
+
+def _score_order(tie_digits: int):
+    return [F.round("score", tie_digits).desc(), F.col("product_id")]
 
 
 def popular_list(purchases: DataFrame, top_n: int) -> DataFrame:
@@ -93,14 +96,14 @@ def exclude_purchased(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
     return candidates.join(purchased_product_ids(purchases), ["customer_id", "product_id"], "left_anti")
 
 
-def popular_backfill(scores: DataFrame, purchases: DataFrame, top_n: int = 5) -> DataFrame:
+def popular_backfill(scores: DataFrame, purchases: DataFrame, top_n: int = 5, tie_digits: int = TIE_DIGITS) -> DataFrame:
     """Top ``top_n`` scored products per customer, topped up with best sellers.
 
     A list of ``m < top_n`` rows takes the first ``top_n - m`` best sellers,
     then drops those already listed or bought, and appends the rest: lists can
     stay short and appended scores (raw counts) can exceed those above them.
     """
-    head = top_k(scores, ["customer_id"], _score_order(), top_n).select(
+    head = top_k(scores, ["customer_id"], _score_order(tie_digits), top_n).select(
         "customer_id", "rank", "product_id", "score", F.lit("customers_like_you").alias("reason"))
     sizes = head.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("m"))
     pop = popular_list(purchases, top_n).select(F.col("rank").alias("pop_rank"), "product_id",
@@ -136,10 +139,11 @@ def enrich_recommendations(recs: DataFrame, products: DataFrame) -> DataFrame:
     return recs.join(catalog, "product_id", "left").select(*REC_COLUMNS, "name", "category", "price")
 
 
-def cf_lists(customers: DataFrame, scores: DataFrame, purchases: DataFrame, top_n: int) -> DataFrame:
+def cf_lists(customers: DataFrame, scores: DataFrame, purchases: DataFrame, top_n: int,
+             tie_digits: int = TIE_DIGITS) -> DataFrame:
     """Collaborative lists for every customer from a table of cf scores."""
     known = scores.join(customers.select("customer_id"), "customer_id", "left_semi")
-    return popular_backfill(known, purchases, top_n).unionByName(
+    return popular_backfill(known, purchases, top_n, tie_digits).unionByName(
         popular_fallback(customers, scores, purchases, top_n))
 
 
@@ -158,8 +162,32 @@ def recommend_cf(customers: DataFrame, customer_embeddings: DataFrame, purchases
 
 # ------------------------------------------------------------------ content
 
+def _unbought_neighbors(pairs: DataFrame, neighbors: DataFrame, bought: DataFrame, depth: int,
+                        per_seed: int) -> tuple[DataFrame, DataFrame]:
+    """The ``per_seed`` nearest unbought products of (customer, seed) pairs, and the pairs that need longer lists.
+
+    ``neighbors`` holds the ``depth`` nearest products of every seed.  No step groups rows by
+    customer alone, so an account with very many purchases is spread over all tasks.
+    """
+    lists = checkpointed(neighbors.select(
+        F.col("query_id").alias("seed"), F.col("rank").alias("nrank"), "product_id", "distance"))
+    full = lists.groupBy("seed").agg((F.count(F.lit(1)) >= F.lit(depth)).alias("_full"))
+    unbought = pairs.join(lists.join(full, "seed"), "seed").join(bought, ["customer_id", "product_id"], "left_anti")
+    pair = Window.partitionBy("customer_id", "seed")
+    found = checkpointed(
+        unbought
+        .withColumn("_left", F.count(F.lit(1)).over(pair))
+        .withColumn("_pos", F.row_number().over(pair.orderBy("nrank")))
+        .where((F.col("_pos") <= F.lit(per_seed)) & ((F.col("_left") >= F.lit(per_seed)) | ~F.col("_full")))
+        .select("customer_id", "seed", "product_id", "distance"))
+    short = (pairs.join(full.where("_full"), "seed", "left_semi")
+             .join(found.select("customer_id", "seed").distinct(), ["customer_id", "seed"], "left_anti"))
+    return found, checkpointed(short)
+
+
 def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_similarity: float = 0.1,
-                   per_seed: int = 20, slack: int = 8, customers: DataFrame | None = None) -> DataFrame:
+                   per_seed: int = 20, slack: int = 8, customers: DataFrame | None = None,
+                   neighbors: DataFrame | None = None) -> DataFrame:
     """Summed similarity of unbought products to each customer's bought products.
 
     For each bought product with a vector (a seed), its ``per_seed`` nearest
@@ -167,58 +195,47 @@ def content_scores(purchases: DataFrame, product_embeddings: DataFrame, min_simi
     reaches ``min_similarity``.
 
     Exclusion must come before the limit.  Each seed's neighbour list is
-    computed once, ``per_seed + slack`` deep, and joined to the (customer,
-    seed) pairs; the rows are then partitioned by customer once, so removing
-    bought products, counting what is left and cutting each pair's list run
-    without further shuffles.  A pair with fewer than ``per_seed`` unbought
-    entries in a full list (a heavy buyer) is searched again exactly with the
-    customer's purchases excluded.  Either way the result is exact.  With
-    ``customers``, only their purchases and the neighbours of those products are searched.
+    computed once, ``per_seed + slack`` deep, and shared by all customers.
+    Where a heavy buyer owns so many of them that fewer than ``per_seed`` are
+    left, the seed gets a longer list; the few pairs that even this one does
+    not serve are searched with the customer's purchases excluded.  Either way
+    the result is exact.  With ``customers``, only their purchases and the
+    neighbours of those products are searched.  ``neighbors`` gives ready
+    lists of every product's ``per_seed + slack`` nearest others.
     """
     depth = per_seed + slack
-    parts = purchases.sparkSession.sparkContext.defaultParallelism * 2
     vecs = product_embeddings.select("product_id", F.col("embedding").alias("vec"))
     bought = purchased_product_ids(purchases)
     if customers is not None:
         bought = checkpointed(bought.join(customers, "customer_id", "left_semi"))
     seeds = bought.join(vecs.select("product_id"), "product_id", "left_semi").select(
         "customer_id", F.col("product_id").alias("seed"))
-    if customers is None:
-        neighbors = product_neighbors(product_embeddings, depth)
-    else:
-        queries = vecs.join(bought, "product_id", "left_semi").withColumnRenamed("product_id", "query_id")
-        neighbors = nearest(queries, vecs, depth, ["query_id"], "product_id", self_col="query_id")
-    lists = checkpointed(neighbors.select(
-        F.col("query_id").alias("seed"), F.col("rank").alias("nrank"), "product_id", "distance"))
-    lengths = lists.groupBy("seed").agg(F.count(F.lit(1)).alias("list_len"))
-    lists = lists.join(lengths, "seed")
-    by_customer = seeds.join(lists, "seed").repartition(parts, "customer_id")
-    unbought = by_customer.join(bought.repartition(parts, "customer_id"), ["customer_id", "product_id"],
-                                "left_anti")
-    pair = Window.partitionBy("customer_id", "seed")
-    cut = checkpointed(
-        unbought
-        .withColumn("_left", F.count(F.lit(1)).over(pair))
-        .withColumn("_pos", F.row_number().over(pair.orderBy("nrank")))
-        .where((F.col("_pos") <= F.lit(per_seed))
-               & ((F.col("_left") >= F.lit(per_seed)) | (F.col("list_len") < F.lit(depth))))
-        .select("customer_id", "seed", "product_id", "distance"))
-    full_lists = lengths.where(F.col("list_len") >= F.lit(depth)).select("seed")
-    redo = (seeds.join(full_lists, "seed", "left_semi")
-            .join(cut.select("customer_id", "seed").distinct(), ["customer_id", "seed"], "left_anti"))
-    redo_queries = redo.join(vecs.withColumnRenamed("product_id", "seed"), "seed")
-    slow = nearest(redo_queries, vecs, per_seed, ["customer_id", "seed"], "product_id",
-                   skip=bought, skip_cols=["customer_id"]).select("customer_id", "seed", "product_id", "distance")
-    sims = cut.unionByName(slow).withColumn("sim", similarity_from_distance(F.col("distance")))
+
+    def search(wanted: DataFrame, k: int) -> DataFrame:
+        queries = vecs.withColumnRenamed("product_id", "query_id").join(
+            wanted.select(F.col("seed").alias("query_id")), "query_id", "left_semi")
+        return nearest(queries, vecs, k, ["query_id"], "product_id", self_col="query_id")
+
+    if neighbors is None:
+        neighbors = product_neighbors(product_embeddings, depth) if customers is None else search(seeds, depth)
+    found, short = _unbought_neighbors(seeds, neighbors, bought, depth, per_seed)
+    if not short.isEmpty():
+        more, short = _unbought_neighbors(short, search(short, depth * DEEPER), bought, depth * DEEPER, per_seed)
+        found = found.unionByName(more)
+    if not short.isEmpty():
+        queries = short.join(vecs.withColumnRenamed("product_id", "seed"), "seed")
+        found = found.unionByName(nearest(
+            queries, vecs, per_seed, ["customer_id", "seed"], "product_id", skip=bought, skip_cols=["customer_id"]).select(found.columns))
+    sims = found.withColumn("sim", similarity_from_distance(F.col("distance")))
     return (sims.where(F.col("sim") >= F.lit(min_similarity))
             .groupBy("customer_id", "product_id").agg(F.sum("sim").alias("score")))
 
 
 def content_lists(customers: DataFrame, scores: DataFrame, purchases: DataFrame, products: DataFrame,
-                  top_n: int) -> DataFrame:
+                  top_n: int, tie_digits: int = TIE_DIGITS) -> DataFrame:
     """Content lists for every customer; customers left without one get best sellers."""
     known = scores.join(customers.select("customer_id"), "customer_id", "left_semi")
-    head = top_k(known, ["customer_id"], _score_order(), top_n, "_pos")
+    head = top_k(known, ["customer_id"], _score_order(tie_digits), top_n, "_pos")
     kept = head.join(products.select("product_id"), "product_id", "left_semi")
     kept = top_k(kept, ["customer_id"], [F.col("_pos")], None).select(
         "customer_id", "rank", "product_id", "score", F.lit("content_based").alias("reason"))
@@ -247,14 +264,15 @@ def check_weights(cf_weight: float, content_weight: float) -> None:
         raise ValueError(f"weights must sum to 1, got {cf_weight + content_weight}")
 
 
-def blend(cf: DataFrame, content: DataFrame, top_n: int, cf_weight: float, content_weight: float) -> DataFrame:
+def blend(cf: DataFrame, content: DataFrame, top_n: int, cf_weight: float, content_weight: float,
+          tie_digits: int = TIE_DIGITS) -> DataFrame:
     """Weighted sum of two lists' raw scores per product (a missing side counts 0), top ``top_n``."""
     check_weights(cf_weight, content_weight)
     parts = (cf.select("customer_id", "product_id", (F.col("score") * cf_weight).alias("score"))
              .unionByName(content.select("customer_id", "product_id",
                                          (F.col("score") * content_weight).alias("score"))))
     summed = parts.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"))
-    return top_k(summed, ["customer_id"], _score_order(), top_n).select(
+    return top_k(summed, ["customer_id"], _score_order(tie_digits), top_n).select(
         "customer_id", "rank", "product_id", "score", F.lit("hybrid").alias("reason"))
 
 
@@ -267,7 +285,8 @@ class ScoreTables:
 
     def __init__(self, customers: DataFrame, customer_embeddings: DataFrame, purchases: DataFrame,
                  product_embeddings: DataFrame, products: DataFrame, k_similar_customers: int = 20,
-                 min_similarity: float = 0.1, materialize: bool = True, neighbor_search: str = "exact"):
+                 min_similarity: float = 0.1, materialize: bool = True, neighbor_search: str = "exact",
+                 product_neighbors: DataFrame | None = None, tie_digits: int = TIE_DIGITS):
         self.customers = customers
         self.customer_embeddings = customer_embeddings
         # Every strategy reads the purchases several times: de-duplicate them
@@ -280,6 +299,8 @@ class ScoreTables:
         self.min_similarity = min_similarity
         self.materialize = materialize
         self.neighbor_search = neighbor_search
+        self.product_neighbors = product_neighbors
+        self.tie_digits = tie_digits
         self._cf = None
         self._content = None
         self._only: DataFrame | None = None
@@ -291,6 +312,13 @@ class ScoreTables:
         part._cf = part._content = None
         return part
 
+    def with_history(self, purchases: DataFrame, customer_embeddings: DataFrame) -> ScoreTables:
+        """The same tables over other purchases (each given once) and other customer vectors."""
+        part = copy(self)
+        part.purchases, part.customer_embeddings = purchases, customer_embeddings
+        part._cf = part._content = None
+        return part
+
     @property
     def cf(self) -> DataFrame:
         if self._cf is None:
@@ -302,21 +330,23 @@ class ScoreTables:
     @property
     def content(self) -> DataFrame:
         if self._content is None:
-            self._content = content_scores(self.purchases, self.product_embeddings, self.min_similarity, customers=self._only)
+            self._content = content_scores(self.purchases, self.product_embeddings, self.min_similarity,
+                                           customers=self._only, neighbors=self.product_neighbors)
             if self.materialize:
                 self._content = checkpointed(self._content)
         return self._content
 
     def cf_lists(self, top_n: int) -> DataFrame:
-        return enrich_recommendations(cf_lists(self.customers, self.cf, self.purchases, top_n), self.products)
+        return enrich_recommendations(cf_lists(self.customers, self.cf, self.purchases, top_n, self.tie_digits), self.products)
 
     def content_lists(self, top_n: int) -> DataFrame:
         return enrich_recommendations(
-            content_lists(self.customers, self.content, self.purchases, self.products, top_n), self.products)
+            content_lists(self.customers, self.content, self.purchases, self.products, top_n, self.tie_digits), self.products)
 
     def hybrid_lists(self, top_n: int, cf_weight: float = 0.6, content_weight: float = 0.4) -> DataFrame:
         check_weights(cf_weight, content_weight)
-        return blend(self.cf_lists(2 * top_n), self.content_lists(2 * top_n), top_n, cf_weight, content_weight)
+        return blend(self.cf_lists(2 * top_n), self.content_lists(2 * top_n), top_n, cf_weight, content_weight,
+                     self.tie_digits)
 
     def popular_lists(self, top_n: int) -> DataFrame:
         return recommend_popular(self.customers, self.purchases, top_n)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from cartwise.operators import recommend as R
@@ -69,3 +70,23 @@ def test_results_do_not_depend_on_partition_count(spark, sf_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [r[:3] + r[4:] for r in one] == [r[:3] + r[4:] for r in many]
     assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(one, many))
+
+
+def test_heavy_buyers_get_exact_content_scores(spark):
+    # made-up vectors: customer 1 owns all but a few products, customer 2 a cluster, customer 3 one product
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(80, 3)) * 0.3
+    near = np.argsort(((vectors - vectors[0]) ** 2).sum(1))[:12].tolist()
+    owned = {1: set(range(76)), 2: set(near), 3: {5}}
+    products = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "product_id bigint, embedding array<double>")
+    purchases = spark.createDataFrame([(c, p) for c, ps in owned.items() for p in ps], "customer_id bigint, product_id bigint")
+    expected = {}
+    for customer, bought in owned.items():
+        for seed in bought:
+            distance = np.sqrt(((vectors - vectors[seed]) ** 2).sum(1))
+            free = [p for p in np.argsort(distance).tolist() if p not in bought][:3]
+            for p in free:
+                if 1 - distance[p] / 2 >= 0.1:
+                    expected[customer, p] = expected.get((customer, p), 0) + 1 - distance[p] / 2
+    found = R.content_scores(purchases, products, per_seed=3, slack=1)
+    assert {(r.customer_id, r.product_id): r.score for r in found.collect()} == pytest.approx(expected)
