@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import (analytics, bought_together as together, catalog, customer_vectors, diversify, evaluation,
                                  explain, factorization, neighbors, purchases as purch, ivf, quality, recommend, repurchase,
                                  standardized_cf, text_vectors)
-from cartwise.plans import daily, maintenance
+from cartwise.plans import backtest, daily, maintenance
 from cartwise.session import new_run_dir
 from cartwise.sources.schemas import PRIMARY_KEYS
 from cartwise.sources.store import Store
@@ -494,6 +494,12 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_recommendations(lists, _accepted_new(spark, data_dir), "popular", 5)
 
 
+def backtest_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists of five of every strategy, measured in each past quarter."""
+    shop = Shop(spark, data_dir)
+    return backtest.backtest_strategies(shop.customers, shop.products, shop.purchases)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of the collaborative lists of five."""
     shop = Shop(spark, data_dir)
