@@ -41,8 +41,8 @@ def latest_version(product_embeddings: DataFrame) -> int | None:
     return product_embeddings.agg(F.max("model_version_id")).first()[0]
 
 
-def weighted_mean_vectors(weights: DataFrame, product_embeddings: DataFrame, version: int) -> DataFrame:
-    """Normalised weighted mean of product vectors per customer.
+def weighted_sum_vectors(weights: DataFrame, product_embeddings: DataFrame, version: int) -> DataFrame:
+    """Weighted sum of product vectors per customer, as (customer_id, total).
 
     ``weights`` has (customer_id, product_id, w); products without a vector of
     ``version`` are skipped, and customers left with none get no row.
@@ -53,13 +53,22 @@ def weighted_mean_vectors(weights: DataFrame, product_embeddings: DataFrame, ver
     sums = weights.join(vecs, "product_id").groupBy("customer_id").agg(F.count("*"), *[
         F.sum(F.col("w") * F.get("embedding", F.lit(i)).cast("double")).alias(name) for i, name in enumerate(names)])
     # Positions beyond a customer's longest product vector have no sum.
-    packed = sums.select("customer_id", F.array_compact(F.array(*names).cast("array<double>")).alias("total"))
+    return sums.select("customer_id", F.array_compact(F.array(*names).cast("array<double>")).alias("total")).where(F.size("total") > 0)
+
+
+def unit_vectors(sums: DataFrame, version: int) -> DataFrame:
+    """Summed vectors scaled to unit length; zero vectors stay as they are."""
     norm = F.sqrt(F.aggregate("total", F.lit(0.0), lambda square, x: square + x * x))
-    return (packed.where(F.size("total") > 0).withColumn("norm", norm)
+    return (sums.withColumn("norm", norm)
             .select("customer_id", F.transform("total", lambda x: F.when(F.col("norm") > 0, x / F.col("norm")).otherwise(0.0))
                     .alias("embedding"), F.lit(version).cast("long").alias("model_version_id")))
 
 
+def weighted_mean_vectors(weights: DataFrame, product_embeddings: DataFrame, version: int) -> DataFrame:
+    """Normalised weighted mean of product vectors per customer; ``weights`` as in :func:`weighted_sum_vectors`."""
+    return unit_vectors(weighted_sum_vectors(weights, product_embeddings, version), version)
+
+
 def preference_embeddings(purchases: DataFrame, product_embeddings: DataFrame, version: int | None = None,
                           weight_by_quantity: bool = False) -> DataFrame:
     """Text-space customer vectors from the stored product vectors of one version.

@@ -340,6 +340,13 @@ def _feed_pipeline(spark: SparkSession, data_dir: str, job: str, follow: tuple[s
     return pipeline
 
 
+def _table_after_feed(spark: SparkSession, data_dir: str, name: str, follow: tuple[str, ...]) -> DataFrame:
+    """One of the tables that the stream leaves behind."""
+    store = _store(spark, f"{name}_after_feed")
+    _feed_pipeline(spark, data_dir, name, follow).publish(store)
+    return store.read(name)
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return feed.feed_quality_report(feed.read_feed(spark, data_dir, "purchase_feed.parquet"), shop.purchases,
@@ -347,11 +354,11 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed_pipeline(spark, data_dir, "stream_purchase_ingest", ()).purchases_after()
+    return _table_after_feed(spark, data_dir, "purchases", ())
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed_pipeline(spark, data_dir, "stream_customer_features", ("features",)).features_after()
+    return _table_after_feed(spark, data_dir, "customer_features", ("features",))
 
 
 def stream_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +369,7 @@ def stream_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed_pipeline(spark, data_dir, "stream_customer_embeddings", ("vectors",)).customer_embeddings_after()
+    return _table_after_feed(spark, data_dir, "customer_embeddings", ("vectors",))
 
 
 def stream_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
