@@ -25,6 +25,7 @@ SAME_CONTENT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 CHUNK_BYTES = 8192
 SEGMENT_BYTES = 32768
+REVISIT_PARTS = 256
 
 
 def chunked(payload: bytes) -> bytes:
@@ -197,10 +198,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     read = checkpointed(read_archive(spark, path).select(
         "record_id", "type", "page_id", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest")))
-    response = read.where("type = 'response'").dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("origin_page"),
-        F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
-    return read.join(response, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"),
-        F.col("origin_page").alias("refers_to"))
+    # Many pages may refer to one: they are dealt into parts, and that page's row is repeated for each part in use.
+    revisits = read.where("type = 'revisit'").withColumn("part", F.pmod(F.xxhash64("record_id"), F.lit(REVISIT_PARTS)))
+    response = read.where("type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("origin"))
+    wanted = revisits.select("refers_to", "part").distinct().join(response, "refers_to", "left")
+    repeated = revisits.select("page_id", "refers_to", "part").join(wanted, ["refers_to", "part"]).select(
+        "page_id", "origin.payload_bytes", "origin.payload_digest", F.lit("revisit").alias("record_type"),
+        F.col("origin.page_id").alias("refers_to"))
+    return read.where("type = 'response'").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.lit(None).cast("long").alias("refers_to")).unionByName(repeated)
