@@ -138,6 +138,46 @@ def test_url_rules_prefer_the_longest(spark):
                      ("com/de/", "block"), (None, "block"), (None, "allow"), (None, "allow")]
 
 
+@pytest.mark.parametrize("line,fits,others", [
+    ("||shop.example^", ["http://shop.example", "http://a.Shop.example/x", "http://shop.example:80/"],
+     ["http://myshop.example/", "http://shop.example.org/", "http://a.org/shop.example/"]),
+    ("/login^", ["http://a.org/login", "http://a.org/x/LOGIN/y"], ["http://a.org/logins", "http://login.org/"]),
+    ("banner*/top|", ["http://a.org/banners/x/top"], ["http://a.org/banner/top/x"]),
+    ("|https://ads.", ["http://ads.a.org/"], ["http://my.ads.org/"]),
+    ("/pop(up|under)[0-9]+/", ["http://a.org/popup12"], ["http://a.org/popup"]),
+    ("/print/*$document", ["http://a.org/print/1"], ["http://a.org/print"]),
+])
+def test_filter_list_syntax(spark, line, fits, others):
+    table = spark.createDataFrame([(u,) for u in fits + others], "url string")
+    found = {r.url: r.verdict for r in url_filter.judge(table, url_filter.filter_rules([line])).collect()}
+    assert found == dict.fromkeys(fits, "block") | dict.fromkeys(others, "allow")
+
+
+def test_filters_that_are_not_about_pages_are_left_out():
+    assert url_filter.filter_rules(["", "! note", "[Adblock Plus 2.0]", "a.org##.ad", "||a.org^$script", "*", "||"]) == []
+
+
+def test_thousands_of_filters_judge_like_running_all(spark):
+    # Invented filters and addresses over a few words, so that many of them fit.
+    rng = random.Random(12)
+    names = [f"{a}{b}" for a in ("ad", "shop", "news", "x", "top") for b in ("", "s", "1", "er", "-in", "22")]
+
+    def name():
+        return rng.choice(names)
+
+    forms = ["||{}.{}^", "/{}/{}^", "{}*{}|", "@@||{}.{}^", "-{}.{}", "|http://{}.{}", "@@/{}/*/{}/*", "/{}.?{}[0-9]/"]
+    rules = url_filter.filter_rules(rng.choice(forms).format(name(), name()) for _ in range(10000))
+    urls = sorted({f"http://{name()}.{name()}/{name()}/{name()}{rng.choice(['', '/', '.' + name()])}" for _ in range(400)})
+    compiled = [(re.compile(rule.pattern), rule) for rule in set(rules)]
+    expected = {}
+    for url in urls:
+        fitting = [rule for pattern, rule in compiled if pattern.search(url.removeprefix("http://"))]
+        expected[url] = max(fitting, key=lambda rule: rule.rank).verdict if fitting else "allow"
+    found = {r.url: r.verdict for r in url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert found == expected and set(expected.values()) == {"allow", "block"}
+    assert url_filter.judge(spark.createDataFrame([("http://a.org/",)], "url string"), []).first().verdict == "allow"
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a href=x>Home</a></nav><div class='ad'>Buy</div>"
             "<article><h1>Head &amp; line</h1><p>One<br>two <b>bold</b></p><script>var a='</p>'</script><p>x</p>"
