@@ -128,6 +128,20 @@ def test_archives_return_what_was_written(spark):
     assert [bytes(read[k].payload).decode() for k in (2, 3, 4)] == [long, "", "short"]
 
 
+def test_pages_that_repeat_another_are_described_by_it(spark, tmp_path):
+    copies, single = "é" + words(4, 400), words(5, 400)
+    html = {k: copies for k in range(600)} | {600: single, 601: None, 602: "short", 603: "short"}
+    spark.createDataFrame(list(html.items()), "page_id long, html string").selectExpr(
+        "page_id", "concat('http://a.example/', page_id) as url", "html").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: tuple(r)[1:] for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    expected = {}
+    for k, text in html.items():
+        payload = (text or "").encode()
+        repeats = k < 599
+        expected[k] = (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if repeats else "response", 599 if repeats else None)
+    assert found == expected
+
+
 def test_url_rules_prefer_the_longest(spark):
     urls = ["http://A.example.org/es/1?q", "https://example.org/en/12", "http://b.org", "http://b.org/", "http://x.com/de/1",
             "http://www.casino.net/", None, "no address"]
