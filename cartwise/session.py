@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
-# skew splitting (one product takes about a tenth of all purchase rows) and
-# Arrow transfer for the vectorised kNN kernels.
+# skew splitting (one product takes about a tenth of all purchase rows),
+# Arrow transfer for the vectorised kNN kernels, and streaming state on disk,
+# as the feed keeps sums for every customer.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
