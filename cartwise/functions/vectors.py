@@ -2,12 +2,10 @@
 
 Vectors are ``array<float>`` as stored and ``array<double>`` when computed.
 Exact k-nearest search is quadratic, so it never becomes a row per pair:
-both sides are hashed into blocks of bounded size, each (query block, corpus
-block) pair meets in one task, NumPy computes the block's distance matrix and
-the task emits only each query's best ``k`` of that block.  A per-query window
-merges the blocks.  Pairs to skip (bought products, the query itself) are
-removed inside the task before the limit, so exclusion always comes before
-the cut.
+:func:`nearest` compares packed blocks of both sides (:mod:`cartwise.functions.blocks`),
+and :func:`block_search` compares the two sides of each group.  Tasks emit only each query's best
+``k``, and a per-query window merges them.  Pairs to skip (bought products, the query itself) are
+removed inside the task before the limit, so exclusion always comes before the cut.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwise.functions.blocks import TIE_DIGITS, meet_all, pack, single_precision
 from cartwise.functions.ranking import top_k
 
 # Rows per corpus block and per query block; a block pair's distance matrix is
@@ -28,8 +27,6 @@ from cartwise.functions.ranking import top_k
 # sizes.  Smaller query blocks spread a small corpus over more tasks.
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 1024
-# Distances equal after rounding to this many decimals tie and go to the smaller id.
-TIE_DIGITS = 9
 
 
 def similarity_from_distance(distance: Column) -> Column:
@@ -146,20 +143,17 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, query_cols: Sequence[
     ``distance`` (double, from differences) and ``rank`` 1..k.
     """
     query_cols, skip_cols = list(query_cols), list(skip_cols)
-    q = queries.select(*query_cols, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
-    c = corpus.select(item_col, F.col("vec").alias("_vec")).withColumn("_dim", F.size("_vec"))
+    q, c = queries.select(*query_cols, "vec"), corpus.select(item_col, "vec")
     sizes = dict(q.select(F.lit("q").alias("side")).unionByName(c.select(F.lit("c").alias("side")))
                  .groupBy("side").count().collect())
-    n_qb = _blocks(sizes.get("q", 0), query_block_rows or min(block_rows, QUERY_BLOCK_ROWS))
-    n_cb = _blocks(sizes.get("c", 0), block_rows)
-    q = q.withColumn("_qb", _block_of(query_cols, n_qb)).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
-    c = c.withColumn("_cb", _block_of([item_col], n_cb)).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
+    query_rows = query_block_rows or min(block_rows, QUERY_BLOCK_ROWS)
+    n_qb, n_cb = _blocks(sizes.get("q", 0), query_rows), _blocks(sizes.get("c", 0), block_rows)
     if skip is not None:
-        skips = (skip.select(*skip_cols, item_col)
-                 .withColumn("_cb", _block_of([item_col], n_cb))
-                 .groupBy(*skip_cols, "_cb").agg(F.collect_set(item_col).alias("_skip")))
-        q = q.join(skips, skip_cols + ["_cb"], "left")
-    return block_search(q, c, ["_qb", "_cb", "_dim"], k, query_cols, item_col, corpus.schema[item_col].dataType,
-                        self_col, skip is not None, merge=n_cb > 1, n_groups=n_qb * n_cb)
+        skips = skip.groupBy(*skip_cols).agg(F.collect_set(item_col).alias("_skip"))
+        q = q.join(skips, skip_cols, "left")
+    # The rows are dealt evenly, so few partitions hold more than a block, and none holds two.
+    found = meet_all(
+        pack(q.repartition(n_qb), [name for name in q.columns if name != "vec"], 2 * query_rows),
+        pack(c.repartition(n_cb), [item_col], 2 * block_rows), n_qb, n_cb, query_cols=query_cols, item_col=item_col, k=int(k),
+        single=(single_precision(q), single_precision(c)), self_col=self_col, skip_col=None if skip is None else "_skip")
+    return top_k(found, query_cols, [F.round("distance", TIE_DIGITS), F.col(item_col)], int(k))

@@ -1,27 +1,27 @@
 """Exact nearest neighbours within one table of vectors, without comparing all pairs.
 
 Some of the vectors serve as pivots, and every vector belongs to the list of its nearest
-pivot.  A first search in the lists nearest to a vector gives a bound on the distance of its
-k-th neighbour.  By the triangle inequality, a list whose pivot is farther away than that
-bound plus the list's radius can't hold a neighbour, so only the other lists are searched.
+pivot.  Lists near each other are packed into the same blocks, so the vectors around a query in its own
+block give a bound on the distance of its k-th neighbour.  By the triangle inequality, a list
+whose center is farther away than that bound plus the list's radius can't hold a neighbour, so
+only the other lists are searched.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.vectors import BLOCK_ROWS, QUERY_BLOCK_ROWS, block_search, nearest
+from cartwise.functions.blocks import TIE_DIGITS, meet_all, pack, single_precision
+from cartwise.functions.ranking import top_k
+from cartwise.functions.vectors import BLOCK_ROWS, QUERY_BLOCK_ROWS, nearest
 from cartwise.session import checkpointed
 
 # Pivots are sent to every task: at most so many, about the square root of the number of vectors.
 MAX_LISTS = 4096
-MARGIN = 1e-6
 # Up to so many blocks, comparing all pairs takes less time than the jobs that rule lists out.
 FEW_BLOCKS = 8
 
@@ -30,128 +30,66 @@ def choose_pivots(vectors: DataFrame, item_col: str, lists: int) -> list[np.ndar
     """``lists`` vectors chosen by a hash of their id, and one of every length; list ``i`` belongs to pivot ``i``."""
     some = vectors.orderBy(F.xxhash64(item_col), item_col).limit(lists).select("vec")
     lengths = vectors.groupBy(F.size("vec")).agg(F.min("vec").alias("vec")).select("vec")
-    return [np.array(row["vec"], np.float64) for row in some.unionByName(lengths).distinct().collect()]
+    return in_order([np.array(row["vec"], np.float64) for row in some.unionByName(lengths).distinct().collect()])
 
 
-def distances_to(pivots: list[np.ndarray]) -> Callable[[pd.Series], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """A function that measures vectors against the pivots of their length.
+def in_order(pivots: list[np.ndarray]) -> list[np.ndarray]:
+    """``pivots`` by length, each followed by the nearest of those left, so that lists near each other share blocks."""
+    ordered = []
+    for length in sorted({len(pivot) for pivot in pivots}):
+        left = np.stack([pivot for pivot in pivots if len(pivot) == length])
+        at = 0
+        while len(left):
+            ordered.append(left[at])
+            left = np.delete(left, at, axis=0)
+            if len(left):
+                at = int(((left - ordered[-1]) ** 2).sum(1).argmin())
+    return ordered
 
-    It yields the positions of up to 1,024 vectors of one length, the lists of that length, and all their distances.
-    """
+
+def into_lists(vectors: DataFrame, item_col: str, pivots: list[np.ndarray]) -> DataFrame:
+    """``vectors`` with the number of the nearest pivot of their length."""
     numbers: dict[int, list[int]] = {}
     for number, pivot in enumerate(pivots):
         numbers.setdefault(len(pivot), []).append(number)
     by_length = {length: (np.array(own), np.stack([pivots[i] for i in own])) for length, own in numbers.items()}
 
-    def measure(vectors: pd.Series):
-        for length, rows in vectors.groupby(vectors.map(len).to_numpy()).indices.items():
-            lists, centers = by_length[length]
-            for at in range(0, len(rows), 1024):
-                part = rows[at:at + 1024]
-                own = np.stack(vectors.to_numpy()[part]).astype(np.float64)
-                squares = (own * own).sum(1)[:, None] + (centers * centers).sum(1)[None, :] - 2.0 * (own @ centers.T)
-                yield part, lists, np.sqrt(np.maximum(squares, 0.0))
-
-    return measure
-
-
-def into_lists(vectors: DataFrame, item_col: str, pivots: list[np.ndarray]) -> DataFrame:
-    """``vectors`` with their list and their distance to its pivot."""
-    measure = distances_to(pivots)
-
     def run(frames):
         for frame in frames:
-            for rows, lists, distances in measure(frame["vec"]):
-                best = distances.argmin(axis=1)
-                yield frame.iloc[rows].assign(list_id=lists[best], reach=distances[np.arange(len(rows)), best])
-
-    kind = vectors.schema[item_col].dataType.simpleString()
-    return vectors.select(item_col, "vec").mapInPandas(run, f"{item_col} {kind}, vec array<double>, list_id int, reach double")
-
+            lists = np.empty(len(frame), np.int32)
+            for length, rows in frame["vec"].groupby(frame["vec"].map(len).to_numpy()).indices.items():
+                own, centers = by_length[length]
+                for at in range(0, len(rows), 1024):
+                    part = rows[at:at + 1024]
+                    measured = np.stack(frame["vec"].to_numpy()[part]).astype(np.float64)
+                    lists[part] = own[((centers * centers).sum(1) / 2 - measured @ centers.T).argmin(axis=1)]
+            yield frame.assign(list_id=lists)
 
-def lists_to_search(queries: DataFrame, pivots: list[np.ndarray], sizes: np.ndarray, radii: np.ndarray, k: int) -> DataFrame:
-    """Pairs (query_id, list_id) for ``queries`` (query_id, vec, bound).
-
-    Without a bound, these are the nearest lists that together hold more than ``k`` vectors;
-    otherwise all that may hold a vector within the bound.
-    """
-    measure = distances_to(pivots)
-
-    def run(frames):
-        for frame in frames:
-            bounds = frame["bound"].to_numpy(np.float64)
-            for rows, lists, distances in measure(frame["vec"]):
-                order = np.argsort(distances, axis=1, kind="stable")
-                before = np.cumsum(sizes[lists][order], axis=1) - sizes[lists][order]
-                first = np.empty(distances.shape, bool)
-                np.put_along_axis(first, order, before <= k, axis=1)
-                bound = bounds[rows][:, None]
-                wanted = np.where(np.isnan(bound), first, distances - radii[lists] <= bound + MARGIN)
-                row, column = np.nonzero(wanted & (sizes[lists] > 0))
-                yield pd.DataFrame({"query_id": frame["query_id"].to_numpy()[rows[row]], "list_id": lists[column]})
-
-    kind = queries.schema["query_id"].dataType.simpleString()
-    return queries.select("query_id", "vec", "bound").mapInPandas(run, f"query_id {kind}, list_id int")
-
-
-def search_lists(listed: DataFrame, item_col: str, asked: DataFrame, asked_sizes: dict[int, int], sizes: np.ndarray,
-                 k: int, block_rows: int) -> DataFrame:
-    """The ``k`` nearest vectors of each query in the lists it asks for; large lists are split into blocks."""
-    spark = listed.sparkSession
-    splits = F.broadcast(spark.createDataFrame(  # a row per list, MAX_LISTS and a few more
-        [(i, math.ceil(int(sizes[i]) / block_rows), math.ceil(n / QUERY_BLOCK_ROWS)) for i, n in asked_sizes.items()],
-        "list_id int, item_blocks int, query_blocks int"))
-    pairs = sum(n * int(sizes[i]) for i, n in asked_sizes.items())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs / (block_rows * QUERY_BLOCK_ROWS)))
-
-    def block(name: str, number: str):
-        return F.pmod(F.xxhash64(name), F.col(number)).cast("int")
-
-    def every(number: str):
-        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
-
-    vectors = listed.select(F.col(item_col).alias("query_id"), F.col("vec").alias("_vec"))
-    left = asked.join(splits, "list_id").join(vectors, "query_id").select(
-        "list_id", "query_id", "_vec", block("query_id", "query_blocks").alias("_qb"), every("item_blocks").alias("_cb"))
-    right = listed.join(splits, "list_id").select(
-        "list_id", item_col, F.col("vec").alias("_vec"), block(item_col, "item_blocks").alias("_cb"),
-        every("query_blocks").alias("_qb"))
-    return block_search(left, right, ["list_id", "_qb", "_cb"], k, ["query_id"], item_col, listed.schema[item_col].dataType,
-                        self_col="query_id", n_groups=tasks)
+    kinds = {name: vectors.schema[name].dataType.simpleString() for name in (item_col, "vec")}
+    return vectors.select(item_col, "vec").mapInPandas(run, f"{item_col} {kinds[item_col]}, vec {kinds['vec']}, list_id int")
 
 
 def own_neighbors(vectors: DataFrame, item_col: str, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every row of ``vectors`` (item_col, vec), the ``k`` other rows nearest to it: (query_id, rank, item_col, distance).
 
     Ids are unique; only vectors of equal length are compared, and ties go to the smaller id.  All
-    pairs are compared in a table of few blocks, and where the vectors lie so evenly that more
-    than half of the pairs would be left anyway.  The result is the same either way.
+    pairs are compared in a table of few blocks, and within blocks whose vectors lie so evenly
+    that more than half of the pairs would be left anyway.  The result is the same either way.
     """
-    def plain() -> DataFrame:
+    rows = vectors.count()
+    if rows <= FEW_BLOCKS * block_rows:
         queries = vectors.select(F.col(item_col).alias("query_id"), "vec")
         return nearest(queries, vectors, k, ["query_id"], item_col, self_col="query_id", block_rows=block_rows).select(
             "query_id", "rank", item_col, "distance")
-
-    rows = vectors.count()
-    if rows <= FEW_BLOCKS * block_rows:
-        return plain()
     pivots = choose_pivots(vectors, item_col, min(MAX_LISTS, math.isqrt(rows)))
-    listed = checkpointed(into_lists(vectors, item_col, pivots))
-    sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-    for row in listed.groupBy("list_id").agg(F.count("*").alias("n"), F.max("reach").alias("radius")).collect():
-        sizes[row["list_id"]], radii[row["list_id"]] = row["n"], row["radius"]
-
-    def asked_for(queries: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-        asked = checkpointed(lists_to_search(queries, pivots, sizes, radii, k))
-        return asked, {row["list_id"]: row["count"] for row in asked.groupBy("list_id").count().collect()}
-
-    queries = listed.select(F.col(item_col).alias("query_id"), "vec")
-    near = search_lists(listed, item_col, *asked_for(queries.withColumn("bound", F.lit(None).cast("double"))), sizes, k, block_rows)
-    bounds = near.where(F.col("rank") == k).select("query_id", F.col("distance").alias("bound"))
-    # Where fewer than k others have the same length, all lists of that length are searched.
-    bounded = queries.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(math.inf)))
-    asked, asked_sizes = asked_for(bounded)
-    if 2 * sum(n * int(sizes[i]) for i, n in asked_sizes.items()) > rows * rows:
-        return plain()
-    return search_lists(listed, item_col, asked, asked_sizes, sizes, k, block_rows).select(
+    blocks = math.ceil(rows / block_rows)
+    listed = checkpointed(into_lists(vectors, item_col, pivots).repartitionByRange(blocks, "list_id", item_col)
+                          .sortWithinPartitions("list_id", item_col))
+    query_rows = min(block_rows, QUERY_BLOCK_ROWS)
+    found = meet_all(
+        pack(listed.withColumnRenamed(item_col, "query_id"), ["query_id"], query_rows),
+        pack(listed, [item_col, "list_id"], block_rows, "list_id").drop("list_id"),
+        math.ceil(rows / query_rows), blocks, query_cols=["query_id"], item_col=item_col, k=int(k),
+        single=(single_precision(listed),) * 2, self_col="query_id", same_table=True)
+    return top_k(found, ["query_id"], [F.round("distance", TIE_DIGITS), F.col(item_col)], int(k)).select(
         "query_id", "rank", item_col, "distance")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.vectors import nearest
 from cartwise.operators import neighbors as N
+from cartwise.operators.pruned_search import own_neighbors
 from cartwise.plans import jobs
 from oracle import assert_same, duck
 
@@ -50,3 +51,13 @@ def test_ties_and_zero_vectors(spark):
     assert lists[1] == [5, 2, 3]
     assert lists[2] == [3, 1, 5]
     assert 6 not in lists
+
+
+def test_vectors_are_not_copied_per_block(spark, sf_dir):
+    """A vector meets every block where it lies: no row per vector and block goes through a shuffle."""
+    vecs = (spark.read.parquet(f"{sf_dir}/customer_embeddings.parquet")
+            .select("customer_id", F.col("embedding").alias("vec")))
+    queries = vecs.select(F.col("customer_id").alias("query_id"), "vec")
+    for found in (nearest(queries, vecs, 7, ["query_id"], "customer_id", self_col="query_id", block_rows=50),
+                  own_neighbors(vecs, "customer_id", 7, block_rows=50)):
+        assert "explode(" not in found._jdf.queryExecution().executedPlan().toString()
