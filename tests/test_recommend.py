@@ -90,3 +90,18 @@ def test_heavy_buyers_get_exact_content_scores(spark):
                     expected[customer, p] = expected.get((customer, p), 0) + 1 - distance[p] / 2
     found = R.content_scores(purchases, products, per_seed=3, slack=1)
     assert {(r.customer_id, r.product_id): r.score for r in found.collect()} == pytest.approx(expected)
+
+
+def test_long_and_short_purchase_lists_score_alike(spark, monkeypatch):
+    """Comparing with a customer's list of products equals comparing candidate by candidate."""
+    rng = np.random.default_rng(5)
+    products = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 3)) * 0.3)],
+                                     "product_id bigint, embedding array<double>")
+    purchases = spark.createDataFrame([(c, int(p)) for c in range(6) for p in rng.choice(60, 4 + 8 * c)],
+                                      "customer_id bigint, product_id bigint")
+    found = []
+    for most in (0, 12, 1000):
+        monkeypatch.setattr(R, "OWN_PRODUCTS", most)
+        scores = R.content_scores(purchases, products, per_seed=4, slack=2).collect()
+        found.append({(r.customer_id, r.product_id): r.score for r in scores})
+    assert found[0] and found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
