@@ -38,10 +38,6 @@ def _blocks(n_rows: int, block_rows: int) -> int:
     return max(1, math.ceil(n_rows / block_rows))
 
 
-def _block_of(cols: Sequence[str], n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_blocks)).cast("int")
-
-
 def _topk_kernel(query_cols: list[str], item_col: str, k: int, self_col: str | None,
                  has_skip: bool, with_rank: bool):
     """Per block pair: exact top-k of each query among the block's items."""
