@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by latent semantic search and verified word by word.
 
 Passages are TF-IDF vectors over hashed words.  A randomised singular value decomposition of
-sampled passages gives a small latent space in which windows of every document are compared
+the passages of all documents gives a small latent space in which windows of every document are compared
 with all benchmark passages by cosine.  Candidates are confirmed by their longest common
 subsequence with the passage: a copy keeps most of its words in order, or fewer if the end of the
 passage, where the answer stands, is there.  A rewritten passage may keep fewer still, if it
@@ -30,9 +30,9 @@ SIGNS = ".,;:!?()[]{}<>|\"'`*#$%&"
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
 BUCKETS = 1 << 16
 RANK = 64
-# The latent space is fitted on the passages of at most so many documents, chosen by a hash of their id.
-FIT_DOCUMENTS = 1500
+# The latent space is fitted on passages of so many words, so many of them at once.
 FIT_WORDS = 48
+FIT_AT_ONCE = 512
 MIN_COSINE = 0.4
 MIN_SHARED = 0.8
 MIN_SHARED_WITH_ANSWER = 0.6
@@ -139,25 +139,58 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _images(batches, weights: np.ndarray, basis: np.ndarray):
-    """Each sampled passage as a weighted unit vector (columns, values), and its image under the basis."""
+def _passages(batches, weights: np.ndarray):
+    """The passages of all texts, FIT_AT_ONCE at a time: a row of buckets for each, and their values in its weighted unit vector."""
+    def valued(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        buckets = np.concatenate(rows)
+        sizes = np.concatenate([np.minimum(FIT_WORDS, len(words) - np.arange(0, len(words), FIT_WORDS)) for words in rows])
+        used = np.arange(FIT_WORDS) < sizes[:, None]
+        columns = np.zeros(used.shape, np.uint16)
+        columns[used] = buckets
+        values = np.where(used, weights[columns], 0).astype(np.float32)
+        # A word given twice counts twice in the vector, so each time adds twice its square.
+        times = np.zeros(used.shape, np.uint8)
+        for k in range(FIT_WORDS):
+            times += (columns == columns[:, k, None]) & used[:, k, None]
+        squares = (values * values * times).sum(axis=1)
+        return columns, values / np.sqrt(np.where(squares > 0, squares, 1))[:, None]
+
+    waiting, count = [], 0
     for words in _words(batches):
-        for at in range(0, len(words), FIT_WORDS):
-            column, times = np.unique(words[at:at + FIT_WORDS], return_counts=True)
-            value = (times * weights[column]).astype(np.float32)
-            value /= np.linalg.norm(value) or 1
-            yield column, value, value @ basis[column]
+        for at in range(0, len(words), FIT_WORDS * FIT_AT_ONCE):
+            waiting.append(words[at:at + FIT_WORDS * FIT_AT_ONCE])
+            count += -(-len(waiting[-1]) // FIT_WORDS)
+            if count >= FIT_AT_ONCE:
+                yield valued(waiting)
+                waiting, count = [], 0
+    if waiting:
+        yield valued(waiting)
 
 
-def _back_product(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _images(columns: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The image of each passage under the basis."""
+    return np.matmul(values[:, None, :], basis[columns])[:, 0]
+
+
+def _add_back(total: np.ndarray, columns: np.ndarray, values: np.ndarray, images: np.ndarray) -> None:
+    """Add each passage's image to the rows of its buckets, times their values."""
+    order = np.argsort(columns, axis=None, kind="stable")
+    buckets = columns.ravel()[order]
+    starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+    parts = images[order // FIT_WORDS]
+    parts *= values.ravel()[order, None]
+    total[buckets[starts]] += np.add.reduceat(parts, starts, axis=0)
+
+
+def _back_product(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'(A B) for the weighted passage matrix A and a basis B; Spark adds up what its tasks find."""
-    shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
+    shared = texts.sparkSession.sparkContext.broadcast((weights, basis))
     shape = BUCKETS // SLICES, basis.shape[1]
 
     def multiply(batches):
         total = np.zeros((BUCKETS, shape[1]), np.float32)
-        for column, value, image in _images(batches, *shared.value):
-            total[column] += value[:, None] * image
+        for columns, values in _passages(batches, shared.value[0]):
+            _add_back(total, columns, values, _images(columns, values, shared.value[1]))
         for k in range(SLICES):
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([total[k * shape[0]:(k + 1) * shape[0]].tobytes()])],
                                              names=["slice", "part"])
@@ -172,29 +205,12 @@ def _back_product(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) ->
 
     schema = "slice long, part binary"
     out = np.zeros(basis.shape, np.float32)
-    for row in sample.select("words").mapInArrow(multiply, schema).repartition("slice").mapInArrow(add, schema).toLocalIterator():
+    for row in texts.select("words").mapInArrow(multiply, schema).repartition("slice").mapInArrow(add, schema).toLocalIterator():
         out[row["slice"] * shape[0]:(row["slice"] + 1) * shape[0]] = np.frombuffer(row["part"], np.float32).reshape(shape)
     shared.destroy()
     return out
 
 
-def _gram(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """(A B)'(A B), as small as the basis is wide."""
-    shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
-    width = basis.shape[1]
-
-    def run(batches):
-        small = np.zeros((width, width))
-        for _, _, image in _images(batches, *shared.value):
-            small += np.outer(image, image)
-        yield pa.RecordBatch.from_arrays([pa.array([small.tobytes()])], names=["small"])
-
-    parts = sample.select("words").mapInArrow(run, "small binary").toLocalIterator()
-    out = sum((np.frombuffer(row["small"]) for row in parts), np.zeros(width * width)).reshape(width, width)
-    shared.destroy()
-    return out
-
-
 def _orthonormal(rows: np.ndarray) -> np.ndarray:
     """Columns that span the same space, by way of the small product of ``rows`` with itself."""
     for _ in range(2):  # the second pass removes the rounding error of the first
@@ -204,7 +220,7 @@ def _orthonormal(rows: np.ndarray) -> np.ndarray:
 
 
 def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
-    """A randomised SVD of TF-IDF passages; word statistics are those of all documents.
+    """A randomised SVD of the TF-IDF passages of all documents and the benchmark.
 
     ``docs`` and ``items`` hold coded texts.  The matrix is multiplied twice with a random basis, in
     Spark; only matrices of fixed size, BUCKETS by ``rank``, come back.  Coordinates are
@@ -213,15 +229,16 @@ def fit_space(docs: DataFrame, items: DataFrame, rank: int = RANK) -> Space:
     total, frequency = document_frequencies(docs)
     # Words that no document holds can't help to find a passage.
     weights = np.where(frequency > 0, np.log((total + 1) / (frequency + 1)) + 0.1, 0)
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
-    texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("words")  # FIT_DOCUMENTS ids
-    sample = checkpointed(texts.unionByName(items.select("words")).repartition(4)).coalesce(4)
+    # Each task returns a matrix of fixed size, so there are no more tasks than can run at once.
+    texts = docs.select("words").unionByName(items.select("words")).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     basis = np.random.default_rng(0).standard_normal((BUCKETS, rank), np.float32)
-    for _ in range(2):
-        basis = _orthonormal(_back_product(sample, weights, basis))
-    values, turn = np.linalg.eigh(_gram(sample, weights, basis))
-    scale = np.sqrt(np.maximum(values, max(values.max(), 1e-12) * 1e-6))
-    coordinates = basis @ (turn / scale).astype(np.float32)
+    basis = _orthonormal(_back_product(texts, weights, basis))
+    product = _back_product(texts, weights, basis)
+    # With B'(A'A B) = M, the product times the root of M's inverse is a root of A'A as far as this rank goes.
+    values, turn = np.linalg.eigh((basis.T @ product).astype(np.float64))
+    root = product @ (turn / np.sqrt(np.maximum(values, max(values.max(), 1e-12) * 1e-6))).astype(np.float32)
+    values, turn = np.linalg.eigh((root.T @ root).astype(np.float64))
+    coordinates = root @ (turn / np.maximum(values, max(values.max(), 1e-12) * 1e-6)).astype(np.float32)
     coordinates *= weights[:, None].astype(np.float32)
     coordinates -= ((frequency / max(frequency.sum(), 1)) @ coordinates).astype(np.float32)
     return Space(coordinates, weights)

@@ -230,6 +230,18 @@ def test_rewritten_passages_are_found_by_meaning_alone(spark):
     assert decontaminate.find_passages(docs, benchmark, min_cosine=1).count() == 0
 
 
+def test_the_latent_space_knows_words_of_every_document(spark):
+    pairs = [(f"left{k}", f"right{k}") for k in range(30)]  # words made up for the test; each pair has one document
+    texts = ["some plain filler"] * 6000 + [" ".join(pair) for pair in pairs]
+    benchmark = spark.createDataFrame([(1, "some plain filler")], "item_id long, text string")
+    docs = decontaminate.coded(documents(spark, texts).select("doc_id", "text"), "doc_id")
+    space = decontaminate.fit_space(docs, decontaminate.coded(benchmark, "item_id"))
+    left, right = (decontaminate.unit(space.coordinates[[decontaminate.BUCKET[pair[side]] for pair in pairs]]) for side in (0, 1))
+    cosines = left @ right.T
+    assert np.diag(cosines).min() > 0.9
+    assert (cosines - np.eye(30)).max() < 0.5
+
+
 def test_texts_without_blanks_are_read_by_character():
     assert len(decontaminate.buckets_of("これは 一つ | ... の試験, ok!")) == 9
 
