@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.list_sums import summed_lists
 from cartwise.functions.vectors import TIE_DIGITS, nearest, similarity_from_distance
 from cartwise.operators.pruned_search import own_neighbors
-from cartwise.operators.purchases import interactions
+from cartwise.operators.purchases import purchase_lists
+from cartwise.session import checkpointed
 
 
 def customer_knn(customer_embeddings: DataFrame, k: int = 20) -> DataFrame:
@@ -64,11 +66,13 @@ def similar_products(product_embeddings: DataFrame, products: DataFrame, top_n:
 
 def neighbor_product_quantities(customer_embeddings: DataFrame, purchases: DataFrame, k: int = 20) -> DataFrame:
     """Per customer, units bought of each product by their ``k`` nearest neighbours."""
-    edges = customer_knn(customer_embeddings, k).select(
-        F.col("query_id").alias("customer_id"), F.col("customer_id").alias("neighbor_id"))
-    bought = interactions(purchases).select(F.col("customer_id").alias("neighbor_id"), "product_id", "quantity")
-    return (edges.join(bought, "neighbor_id")
-            .groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("long").alias("quantity")))
+    lists = checkpointed(purchase_lists(purchases))
+    near = customer_knn(customer_embeddings, k).groupBy(F.col("query_id").alias("customer_id")).agg(
+        F.collect_list("customer_id").alias("sources"))
+    queries = checkpointed(near.select("customer_id", F.lit(0).alias("part"), F.lit(1).alias("parts"), "sources",
+                          F.transform("sources", lambda _: F.lit(1.0)).alias("weights"), F.array().cast("array<bigint>").alias("own")))
+    found = summed_lists(queries, lists.withColumnRenamed("customer_id", "source").withColumn("whole", F.lit(True)))
+    return found.select("customer_id", "product_id", F.col("score").cast("long").alias("quantity"))
 
 
 # ------------------------------------------------- the same results as DuckDB SQL
