@@ -23,7 +23,7 @@ TIE_DIGITS = 9
 # Added to limits of distance, so that ties and rounding lose nothing.
 MARGIN = 1e-6
 # A task holds so many blocks of items, and compares so many blocks of queries with them.
-ITEM_BLOCKS_PER_TASK = 16
+ITEM_BLOCKS_PER_TASK = 64
 QUERY_BLOCKS_PER_TASK = 32
 # Squares up to this size can be added in float32.
 FLOAT32_SQUARES = 1e30

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.functions.blocks import meet_all, pack
 from cartwise.functions.vectors import nearest
 from cartwise.operators.pruned_search import own_neighbors
 
@@ -48,3 +49,11 @@ def test_customer_vectors(spark, sf_dir):
 
 def test_empty_table(spark):
     assert own_neighbors(spark.createDataFrame([], "item long, vec array<double>"), "item", 3).count() == 0
+
+
+def test_each_query_is_listed_once_for_many_blocks(spark):
+    """Twenty blocks of items are searched by one task, which returns one list per query to be shuffled."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "item bigint, vec array<double>").coalesce(1)
+    queries = pack(rows.withColumnRenamed("item", "query_id"), ["query_id"], 10)
+    found = meet_all(queries, pack(rows, ["item"], 2), 4, 20, query_cols=["query_id"], item_col="item", k=1, single=(False, False))
+    assert sorted((r.query_id, r["item"]) for r in found.collect()) == [(i, i) for i in range(40)]
