@@ -32,7 +32,9 @@ BUCKETS = 1 << 16
 RANK = 64
 # The latent space is fitted on passages of so many words, so many of them at once.
 FIT_WORDS = 48
-FIT_AT_ONCE = 512
+FIT_AT_ONCE = 4096
+# Products of a sparse matrix take so many of its values at a time.
+MULTIPLIED_AT_ONCE = 4096
 MIN_COSINE = 0.4
 MIN_SHARED = 0.8
 MIN_SHARED_WITH_ANSWER = 0.6
@@ -139,21 +141,11 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _passages(batches, weights: np.ndarray):
-    """The passages of all texts, FIT_AT_ONCE at a time: a row of buckets for each, and their values in its weighted unit vector."""
-    def valued(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        buckets = np.concatenate(rows)
-        sizes = np.concatenate([np.minimum(FIT_WORDS, len(words) - np.arange(0, len(words), FIT_WORDS)) for words in rows])
-        used = np.arange(FIT_WORDS) < sizes[:, None]
-        columns = np.zeros(used.shape, np.uint16)
-        columns[used] = buckets
-        values = np.where(used, weights[columns], 0).astype(np.float32)
-        # A word given twice counts twice in the vector, so each time adds twice its square.
-        times = np.zeros(used.shape, np.uint8)
-        for k in range(FIT_WORDS):
-            times += (columns == columns[:, k, None]) & used[:, k, None]
-        squares = (values * values * times).sum(axis=1)
-        return columns, values / np.sqrt(np.where(squares > 0, squares, 1))[:, None]
+def _passages(batches):
+    """The passages of all texts, about FIT_AT_ONCE at a time: their buckets one after another, and their sizes."""
+    def together(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(texts), np.concatenate([
+            np.minimum(FIT_WORDS, len(words) - np.arange(0, len(words), FIT_WORDS)) for words in texts])
 
     waiting, count = [], 0
     for words in _words(batches):
@@ -161,25 +153,42 @@ def _passages(batches, weights: np.ndarray):
             waiting.append(words[at:at + FIT_WORDS * FIT_AT_ONCE])
             count += -(-len(waiting[-1]) // FIT_WORDS)
             if count >= FIT_AT_ONCE:
-                yield valued(waiting)
+                yield together(waiting)
                 waiting, count = [], 0
     if waiting:
-        yield valued(waiting)
+        yield together(waiting)
 
 
-def _images(columns: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The image of each passage under the basis."""
-    return np.matmul(values[:, None, :], basis[columns])[:, 0]
+def _add_products(total: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, factor: np.ndarray) -> None:
+    """Add a sparse matrix times ``factor`` to ``total``; ``rows`` ascend.
 
-
-def _add_back(total: np.ndarray, columns: np.ndarray, values: np.ndarray, images: np.ndarray) -> None:
-    """Add each passage's image to the rows of its buckets, times their values."""
-    order = np.argsort(columns, axis=None, kind="stable")
-    buckets = columns.ravel()[order]
-    starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
-    parts = images[order // FIT_WORDS]
-    parts *= values.ravel()[order, None]
-    total[buckets[starts]] += np.add.reduceat(parts, starts, axis=0)
+    Rows with equally many values are multiplied together, as one stack of small dense products.
+    """
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    sizes = np.diff(np.r_[starts, len(rows)])
+    by_size = np.argsort(sizes, kind="stable")
+    for group in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        for at in range(0, len(group), step := max(1, MULTIPLIED_AT_ONCE // sizes[group[0]])):
+            first = starts[group[at:at + step]]
+            places = first[:, None] + np.arange(sizes[group[0]])
+            total[rows[first]] += np.matmul(values[places][:, None, :], factor.take(columns[places], axis=0))[:, 0]
+
+
+def _add_back(total: np.ndarray, buckets: np.ndarray, sizes: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> None:
+    """Add A'(A B) to ``total``, where A holds the weighted unit vectors of some passages and B is the basis."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, passages = buckets[order], np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
+    # A word given twice counts twice.
+    first = np.flatnonzero(np.r_[True, (buckets[1:] != buckets[:-1]) | (passages[1:] != passages[:-1])])
+    times = np.diff(np.r_[first, len(buckets)])
+    buckets, passages = buckets[first], passages[first]
+    values = weights[buckets] * times
+    squares = np.bincount(passages, values * values, len(sizes))
+    values = (values / np.sqrt(np.where(squares > 0, squares, 1))[passages]).astype(np.float32)
+    images = np.zeros((len(sizes), basis.shape[1]), np.float32)
+    order = np.argsort(passages, kind="stable")
+    _add_products(images, passages[order], buckets[order], values[order], basis)
+    _add_products(total, buckets, passages, values, images)
 
 
 def _back_product(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -189,8 +198,8 @@ def _back_product(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> n
 
     def multiply(batches):
         total = np.zeros((BUCKETS, shape[1]), np.float32)
-        for columns, values in _passages(batches, shared.value[0]):
-            _add_back(total, columns, values, _images(columns, values, shared.value[1]))
+        for buckets, sizes in _passages(batches):
+            _add_back(total, buckets, sizes, *shared.value)
         for k in range(SLICES):
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([total[k * shape[0]:(k + 1) * shape[0]].tobytes()])],
                                              names=["slice", "part"])

@@ -213,6 +213,20 @@ def test_benchmark_passages_are_found_even_when_changed(spark):
     assert found == {(3, 0), (7, 1)}
 
 
+def test_passages_are_multiplied_like_a_dense_matrix():
+    rng = np.random.default_rng(1)
+    # Few buckets, so that passages repeat words; bucket 0 weighs nothing, and the last passage holds nothing else.
+    passages = [rng.integers(0, 9, size).astype(np.uint16) for size in (48, 48, 5, 1, 30)] + [np.zeros(3, np.uint16)]
+    weights = np.r_[0, rng.random(decontaminate.BUCKETS - 1)]
+    basis = rng.standard_normal((decontaminate.BUCKETS, 4), np.float32)
+    matrix = np.stack([np.bincount(words, minlength=9) * weights[:9] for words in passages])
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    total = np.zeros_like(basis)
+    decontaminate._add_back(total, np.concatenate(passages), np.array([len(words) for words in passages]), weights, basis)
+    np.testing.assert_allclose(total[:9], matrix.T @ (matrix @ basis[:9]), atol=1e-5)
+    assert not total[9:].any()
+
+
 def test_rewritten_passages_are_found_by_meaning_alone(spark):
     rng = random.Random(11)
     items = [words(200 + k, 40) for k in range(8)]
